@@ -1,0 +1,78 @@
+"""Typing raw text columns the way a CSV reader infers them.
+
+Raw listing files carry every value as text.  A column is typed:
+
+* bigint when every present value is an integer literal,
+* double when every present value is a decimal number,
+* string otherwise,
+
+where "present" excludes nulls and the missing-value tokens, which become
+null.  A column with no present value is typed double.
+
+Inference is one aggregate over the whole input that returns a single row
+of flags, the only row this package ever collects for typing.  The typed
+frame is then a plain projection of casts, so it stays lazy and
+pushdown-friendly.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shopfloor.functions.missing import null_if_missing
+
+# Integer literal that fits a bigint (at most 18 digits).
+INTEGER_LITERAL = r"^[+-]?[0-9]{1,18}$"
+# Decimal number, with optional exponent.
+DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def infer_text_types(df: DataFrame, keep: tuple[str, ...] = ()) -> dict[str, T.DataType]:
+    """Inferred type of every string column not listed in ``keep``."""
+    text_cols = [f.name for f in df.schema.fields
+                 if isinstance(f.dataType, T.StringType) and f.name not in keep]
+    if not text_cols:
+        return {}
+    aggs = []
+    for i, name in enumerate(text_cols):
+        v = null_if_missing(F.col(name))
+        aggs.append(F.count(v).alias(f"p{i}"))
+        aggs.append(F.count_if(v.isNotNull() & ~v.rlike(INTEGER_LITERAL)).alias(f"ni{i}"))
+        aggs.append(F.count_if(v.isNotNull() & ~v.rlike(DECIMAL_LITERAL)).alias(f"nd{i}"))
+    row = df.agg(*aggs).first()
+    types: dict[str, T.DataType] = {}
+    for i, name in enumerate(text_cols):
+        if row[f"p{i}"] == 0:
+            types[name] = T.DoubleType()
+        elif row[f"ni{i}"] == 0:
+            types[name] = T.LongType()
+        elif row[f"nd{i}"] == 0:
+            types[name] = T.DoubleType()
+        else:
+            types[name] = T.StringType()
+    return types
+
+
+def apply_text_types(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
+    """Null the missing tokens of the typed columns and cast them."""
+    cols = []
+    for f in df.schema.fields:
+        if f.name in types:
+            v = null_if_missing(F.col(f.name))
+            target = types[f.name]
+            if not isinstance(target, T.StringType):
+                v = v.try_cast(target)
+            cols.append(v.alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
+
+
+def typed_listings(raw: DataFrame, order_column: str = "line_no") -> DataFrame:
+    """Raw listing text typed column by column; ``order_column`` is kept as is."""
+    if order_column in raw.columns:
+        raw = raw.withColumn(order_column, F.col(order_column).cast("bigint"))
+    types = infer_text_types(raw, keep=(order_column,))
+    return apply_text_types(raw, types)
