@@ -1,23 +1,24 @@
 """Exact and approximate quantiles that scale past one task.
 
 Exact quantiles (linear interpolation at position ``p * (n - 1)`` of the
-sorted non-null values) are found in three distributed passes, none of
-which holds a whole column in one place:
+sorted non-null values) take two distributed passes, and neither holds a
+whole column in one place:
 
 1. one aggregate computes ``n`` and, with ``percentile_approx``, a narrow
    value bracket ``[a, b]`` around each wanted rank;
-2. one aggregate counts, per bracket, the values below ``a`` and up to
-   ``b``; the counts prove that the wanted ranks lie inside the bracket
-   (a bracket that misses is widened to the whole column, which is still
-   exact, only slower);
-3. the rows inside the brackets -- about ``6 / accuracy`` of the column per
-   bracket, with range filters pushed into the scan -- are counted per
-   distinct value, ranked by a window per bracket, and the values at the
-   two neighbouring ranks are picked.
-
-Ties collapse into one row per distinct value before the window, so a
-value repeated a billion times costs one row.  Only the picked values, at
-most two per wanted quantile, reach the driver.
+2. each value ``<= b`` is tagged with the brackets it serves; values below
+   ``a`` are replaced by a sentinel below every real value, so that after
+   a partial count per distinct value they collapse to one row per task.
+   A window per bracket then turns running counts into exact global ranks
+   and the values at the two neighbouring ranks are picked.
+
+The bracket spans about ``6 / accuracy`` of the column, so the window of a
+bracket sees a bounded slice of the data; ties collapse into one row per
+distinct value before it, so a value repeated a billion times costs one
+row.  If a bracket misses its ranks (the sketch guarantee makes this
+unexpected), pass 2 is repeated for that quantile over the whole column,
+which is still exact, only slower.  Only the picked values, at most two per
+wanted quantile, reach the driver.
 """
 
 from __future__ import annotations
@@ -34,9 +35,11 @@ DEFAULT_ACCURACY = 100_000
 # Accuracy of approximate quantiles: rank error at most n / 10000.
 APPROX_ACCURACY = 10_000
 
+_BELOW = float("-inf")
+
 
 def _value(column: str) -> Column:
-    return F.col(column).cast("double")
+    return F.col(f"`{column}`").cast("double")
 
 
 def _interpolate(lo: float, hi: float, frac: float) -> float:
@@ -45,6 +48,71 @@ def _interpolate(lo: float, hi: float, frac: float) -> float:
     return lo + (hi - lo) * frac
 
 
+class _Target:
+    """One wanted quantile of one column."""
+
+    def __init__(self, ci: int, j: int, n: int, p: float, a: float | None, b: float | None):
+        self.ci, self.j, self.n = ci, j, n
+        self.pos = p * (n - 1)
+        self.r0 = math.floor(self.pos)
+        self.r1 = min(math.ceil(self.pos), n - 1)
+        self.a, self.b = a, b
+        self.v0 = self.v1 = None
+
+    @property
+    def done(self) -> bool:
+        return self.v0 is not None and self.v1 is not None
+
+
+def _pick(df: DataFrame, columns: list[str], targets: list[_Target]) -> None:
+    """Pass 2: exact values at ranks r0 and r1 of every target."""
+    branches = []
+    for ci, c in enumerate(columns):
+        mine = [t for t in targets if t.ci == ci]
+        if not mine:
+            continue
+        v = _value(c)
+        tags = []
+        for t in mine:
+            keep = v.isNotNull() if t.b is None else (v <= F.lit(t.b))
+            shown = v if t.a is None else F.when(v < F.lit(t.a), F.lit(_BELOW)).otherwise(v)
+            tags.append(F.when(keep, F.struct(F.lit(t.j).alias("j"), shown.alias("v"))))
+        branches.append(
+            df.where(v.isNotNull())
+              .select(F.lit(ci).alias("ci"), F.explode(F.array_compact(F.array(*tags))).alias("t"))
+              .select("ci", "t.j", "t.v"))
+    tagged = branches[0]
+    for branch in branches[1:]:
+        tagged = tagged.unionByName(branch)
+
+    def lookup(attr: str) -> Column:
+        expr = None
+        for t in targets:
+            cond = (F.col("ci") == t.ci) & (F.col("j") == t.j)
+            value = F.lit(getattr(t, attr))
+            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+        return expr
+
+    w = Window.partitionBy("ci", "j").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (tagged.groupBy("ci", "j", "v").agg(F.count(F.lit(1)).alias("k"))
+              .withColumn("last_rank", F.sum("k").over(w) - 1)
+              .withColumn("first_rank", F.col("last_rank") - F.col("k") + 1)
+              .withColumn("r0", lookup("r0")).withColumn("r1", lookup("r1")))
+    picked = ranked.where(
+        F.col("r0").between(F.col("first_rank"), F.col("last_rank"))
+        | F.col("r1").between(F.col("first_rank"), F.col("last_rank"))
+    ).select("ci", "j", "v", "first_rank", "last_rank").collect()
+
+    for t in targets:
+        for row in picked:
+            if row["ci"] != t.ci or row["j"] != t.j or row["v"] == _BELOW:
+                continue
+            if row["first_rank"] <= t.r0 <= row["last_rank"]:
+                t.v0 = row["v"]
+            if row["first_rank"] <= t.r1 <= row["last_rank"]:
+                t.v1 = row["v"]
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
                     accuracy: int = DEFAULT_ACCURACY) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles of each column, as ``{column: [q_p, ...]}``.
@@ -60,7 +128,6 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequen
     for p in probs:
         bracket_ps += [max(0.0, p - spread), min(1.0, p + spread)]
 
-    # Pass 1: counts and brackets.
     aggs = []
     for i, c in enumerate(cols):
         v = _value(c)
@@ -68,101 +135,25 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequen
         aggs.append(F.percentile_approx(v, bracket_ps, accuracy).alias(f"b{i}"))
     first = df.agg(*aggs).first()
 
-    targets = []  # (ci, j, n, pos, r0, r1, a, b)
+    targets = []
     for i, _ in enumerate(cols):
         n = first[f"n{i}"]
         if not n:
             continue
         bounds = first[f"b{i}"]
         for j, p in enumerate(probs):
-            pos = p * (n - 1)
-            r0 = math.floor(pos)
-            r1 = min(math.ceil(pos), n - 1)
-            targets.append([i, j, n, pos, r0, r1, bounds[2 * j], bounds[2 * j + 1]])
+            targets.append(_Target(i, j, n, p, bounds[2 * j], bounds[2 * j + 1]))
 
     result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
-    if not targets:
-        return result
-
-    # Pass 2: ranks below and up to each bracket, verified.
-    aggs = []
-    for t in targets:
-        i, j, _, _, _, _, a, b = t
-        v = _value(cols[i])
-        aggs.append(F.count_if(v < F.lit(a)).alias(f"lo_{i}_{j}"))
-        aggs.append(F.count_if(v <= F.lit(b)).alias(f"hi_{i}_{j}"))
-    counts = df.agg(*aggs).first()
-    below: dict[tuple[int, int], int] = {}
-    bounds_of: dict[tuple[int, int], tuple[float | None, float | None]] = {}
+    if targets:
+        _pick(df, cols, targets)
+        missed = [t for t in targets if not t.done]
+        if missed:
+            for t in missed:
+                t.a = t.b = None
+            _pick(df, cols, missed)
     for t in targets:
-        i, j, n, _, r0, r1, a, b = t
-        lo_count = counts[f"lo_{i}_{j}"]
-        hi_count = counts[f"hi_{i}_{j}"]
-        if lo_count > r0:
-            a, lo_count = None, 0
-        if hi_count < r1 + 1:
-            b = None
-        below[(i, j)] = lo_count
-        bounds_of[(i, j)] = (a, b)
-
-    # Pass 3: rank the values inside each bracket and pick the wanted ones.
-    branches = []
-    for i, c in enumerate(cols):
-        v = _value(c)
-        tags, conds = [], []
-        for t in targets:
-            if t[0] != i:
-                continue
-            a, b = bounds_of[(i, t[1])]
-            cond = F.lit(True)
-            if a is not None:
-                cond = cond & (v >= F.lit(a))
-            if b is not None:
-                cond = cond & (v <= F.lit(b))
-            conds.append(cond)
-            tags.append(F.when(cond, F.lit(t[1])))
-        if not conds:
-            continue
-        any_cond = conds[0]
-        for cond in conds[1:]:
-            any_cond = any_cond | cond
-        branches.append(
-            df.where(v.isNotNull() & any_cond)
-              .select(F.lit(i).alias("ci"), F.explode(F.array_compact(F.array(*tags))).alias("j"),
-                      v.alias("v")))
-    inside = branches[0]
-    for branch in branches[1:]:
-        inside = inside.unionByName(branch)
-
-    def lookup(values: dict[tuple[int, int], int]) -> Column:
-        expr = None
-        for (i, j), value in values.items():
-            cond = (F.col("ci") == i) & (F.col("j") == j)
-            expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
-        return expr
-
-    r0s = {(t[0], t[1]): t[4] for t in targets}
-    r1s = {(t[0], t[1]): t[5] for t in targets}
-    w = Window.partitionBy("ci", "j").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (inside.groupBy("ci", "j", "v").agg(F.count(F.lit(1)).alias("k"))
-              .withColumn("last_rank", lookup(below) + F.sum("k").over(w) - 1)
-              .withColumn("first_rank", F.col("last_rank") - F.col("k") + 1)
-              .withColumn("r0", lookup(r0s)).withColumn("r1", lookup(r1s)))
-    picked = ranked.where(
-        F.col("r0").between(F.col("first_rank"), F.col("last_rank"))
-        | F.col("r1").between(F.col("first_rank"), F.col("last_rank"))
-    ).select("ci", "j", "v", "first_rank", "last_rank").collect()
-
-    for t in targets:
-        i, j, _, pos, r0, r1, _, _ = t
-        v0 = v1 = None
-        for row in picked:
-            if row["ci"] == i and row["j"] == j:
-                if row["first_rank"] <= r0 <= row["last_rank"]:
-                    v0 = row["v"]
-                if row["first_rank"] <= r1 <= row["last_rank"]:
-                    v1 = row["v"]
-        result[cols[i]][j] = _interpolate(v0, v1, pos - r0)
+        result[cols[t.ci]][t.j] = _interpolate(t.v0, t.v1, t.pos - t.r0)
     return result
 
 

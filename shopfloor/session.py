@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -78,3 +79,16 @@ def input_tag(*paths: str) -> str:
     """Short stable tag naming a set of inputs, used to key work folders."""
     digest = hashlib.sha1("\n".join(paths).encode("utf-8")).hexdigest()
     return digest[:12]
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage: later jobs read the staged files instead of
+    replaying the plan, and a lost executor loses nothing because the
+    files live on shared storage.  Each call writes a fresh folder.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "staged", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

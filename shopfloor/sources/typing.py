@@ -27,6 +27,7 @@ from shopfloor.functions.missing import null_if_missing
 INTEGER_LITERAL = r"^[+-]?[0-9]{1,18}$"
 # Decimal number, with optional exponent.
 DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER_STARTS = tuple("0123456789+-.")
 
 
 def infer_text_types(df: DataFrame, keep: tuple[str, ...] = ()) -> dict[str, T.DataType]:
@@ -38,9 +39,14 @@ def infer_text_types(df: DataFrame, keep: tuple[str, ...] = ()) -> dict[str, T.D
     aggs = []
     for i, name in enumerate(text_cols):
         v = null_if_missing(F.col(name))
+        # A number starts with a digit, a sign or a dot; testing that first
+        # keeps the regular expressions off long free text.
+        numeric_start = F.substring(v, 1, 1).isin(*_NUMBER_STARTS)
+        is_int = numeric_start & v.rlike(INTEGER_LITERAL)
+        is_dec = numeric_start & v.rlike(DECIMAL_LITERAL)
         aggs.append(F.count(v).alias(f"p{i}"))
-        aggs.append(F.count_if(v.isNotNull() & ~v.rlike(INTEGER_LITERAL)).alias(f"ni{i}"))
-        aggs.append(F.count_if(v.isNotNull() & ~v.rlike(DECIMAL_LITERAL)).alias(f"nd{i}"))
+        aggs.append(F.count_if(v.isNotNull() & ~is_int).alias(f"ni{i}"))
+        aggs.append(F.count_if(v.isNotNull() & ~is_dec).alias(f"nd{i}"))
     row = df.agg(*aggs).first()
     types: dict[str, T.DataType] = {}
     for i, name in enumerate(text_cols):
