@@ -62,7 +62,13 @@ def deduplicated_listings(typed: DataFrame, order_column: str = "line_no") -> Da
 def clean_products(typed: DataFrame, order_column: str = "line_no",
                    stage: bool = True) -> DataFrame:
     """The cleaned feature table: every input column, then the derived ones."""
-    deduped = deduplicated_listings(typed, order_column)
+    return clean_filled(fill_gaps(typed, order_column), order_column, stage)
+
+
+def clean_filled(filled: DataFrame, order_column: str = "line_no",
+                 stage: bool = True) -> DataFrame:
+    """Stages 3-7 on listings whose gaps are already filled."""
+    deduped = drop_duplicate_rows(filled, order_column)
     if stage:
         deduped = stage_table(deduped, "deduplicated_listings")
     types = {f.name: f.dataType for f in deduped.schema.fields}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions.missing import is_missing
-from shopfloor.operators.quantiles import exact_quantiles
+from shopfloor.operators.quantiles import approx_quantiles, exact_quantiles
 
 
 def _data_columns(df: DataFrame, exclude: Sequence[str]) -> list[T.StructField]:
@@ -93,16 +93,18 @@ def _exact_mean(f: T.StructField) -> Column:
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None,
-                    exclude: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max per numeric column.
+                    exclude: Sequence[str] = (), approximate: bool = False) -> DataFrame:
+    """Count, mean, sample std, min, quartiles and max per numeric column.
 
-    Quartiles interpolate linearly at ``p * (n - 1)``; see
-    :func:`shopfloor.operators.quantiles.exact_quantiles`.  A column with
+    Quartiles are exact and interpolate linearly at ``p * (n - 1)`` (see
+    :func:`shopfloor.operators.quantiles.exact_quantiles`), or with
+    ``approximate`` one-pass estimates within n/10000 ranks.  A column with
     no values gives count 0 and nulls.
     """
     names = list(columns) if columns is not None else numeric_columns(df, exclude)
     fields = {f.name: f for f in df.schema.fields}
-    quartiles = exact_quantiles(df, names, [0.25, 0.5, 0.75])
+    pick = approx_quantiles if approximate else exact_quantiles
+    quartiles = pick(df, names, [0.25, 0.5, 0.75])
     entries = []
     for name in names:
         f = fields[name]

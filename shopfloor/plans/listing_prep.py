@@ -19,13 +19,13 @@ from shopfloor.sources.typing import typed_listings
 
 # --- reference statements (DuckDB) -------------------------------------------
 
-_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+MISSING_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 _NUMERIC_SQL = ("rating",)
 _TEXT_SQL = [c for c in LISTING_DATA_COLUMNS if c not in _NUMERIC_SQL]
 
 
 def _present(c: str) -> str:
-    return f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END"
+    return f"CASE WHEN {c} IN ({MISSING_TOKENS_SQL}) THEN NULL ELSE {c} END"
 
 
 TYPED_LISTINGS_SQL = "SELECT line_no, " + ", ".join(
@@ -99,8 +99,8 @@ LISTINGS_NUMERIC_SUMMARY_SQL = " UNION ALL ".join(
     f"quantile_cont({c}, 0.75) AS q3, max({c}) AS max FROM ({TYPED_LISTINGS_SQL})" for c in _NUMERIC_SQL)
 
 LISTINGS_NULL_COUNTS_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR {c} IN ({_TOKENS_SQL})) AS null_count, "
-    f"100.0 * count(*) FILTER (WHERE {c} IS NULL OR {c} IN ({_TOKENS_SQL})) / nullif(count(*), 0) AS null_percent "
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR {c} IN ({MISSING_TOKENS_SQL})) AS null_count, "
+    f"100.0 * count(*) FILTER (WHERE {c} IS NULL OR {c} IN ({MISSING_TOKENS_SQL})) / nullif(count(*), 0) AS null_percent "
     "FROM listings" for c in LISTING_DATA_COLUMNS)
 
 LISTINGS_DUPLICATE_ROWS_SQL = (
