@@ -74,3 +74,8 @@ def rows_match(spark_rows, spark_cols, oracle_cols, oracle_rows, ordered=False,
         if not all(_close(x, y, rel) for x, y in zip(ra, rb)):
             return f"rows differ: {ra} vs {rb}"
     return None
+
+
+def canonical(rows) -> list[tuple]:
+    """Rows as tuples in a fixed order that tolerates nulls."""
+    return sorted((tuple(r) for r in rows), key=_key)

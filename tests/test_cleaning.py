@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from tests.oracle import canonical
 from shopfloor.operators import cleaning, products, profiling
 from shopfloor.sources.typing import typed_listings
 
@@ -58,7 +59,7 @@ def test_drop_duplicates_keeps_first_and_is_idempotent(spark):
     once = cleaning.drop_duplicate_rows(df)
     twice = cleaning.drop_duplicate_rows(once)
     assert sorted(r[0] for r in once.collect()) == [1, 2, 5]
-    assert sorted(once.collect()) == sorted(twice.collect())
+    assert canonical(once.collect()) == canonical(twice.collect())
     dups = profiling.duplicate_row_count(df, exclude=["line_no"]).first()[0]
     assert dups == df.count() - once.count()
 
