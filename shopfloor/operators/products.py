@@ -79,17 +79,30 @@ def clean_filled(filled: DataFrame, order_column: str = "line_no",
     price_medians = exact_medians(parsed, list(PRICE_COLUMNS))
     parsed = fill_values(parsed, price_medians, cast="double")
 
-    features = parsed.withColumn("price_difference", F.col("initial_price") - F.col("final_price"))
+    features = with_price_difference(parsed)
     for c in RATING_COLUMNS:
         features = features.withColumn(
             c, F.coalesce(plain_decimal_number(c, types[c]), F.lit(0.0)))
-    features = (features
-                .withColumn("popularity_score", F.col("rating") * F.col("ratings_count"))
-                .withColumn("quantity", F.lit(1).cast("bigint"))
-                .withColumn("total_amount", F.col("final_price") * F.col("quantity")))
+    features = with_total_amount(with_popularity_score(features), quantity=1)
     return features.select(*deduped.columns, *DERIVED_COLUMNS)
 
 
+def with_price_difference(df: DataFrame) -> DataFrame:
+    """Adds ``price_difference = initial_price - final_price`` (negative when marked up)."""
+    return df.withColumn("price_difference", F.col("initial_price") - F.col("final_price"))
+
+
+def with_popularity_score(df: DataFrame) -> DataFrame:
+    """Adds ``popularity_score = rating * ratings_count``."""
+    return df.withColumn("popularity_score", F.col("rating") * F.col("ratings_count"))
+
+
+def with_total_amount(df: DataFrame, quantity: int = 1) -> DataFrame:
+    """Adds a constant ``quantity`` and ``total_amount = final_price * quantity``."""
+    return (df.withColumn("quantity", F.lit(quantity).cast("bigint"))
+              .withColumn("total_amount", F.col("final_price") * F.col("quantity")))
+
+
 def category_avg_price(cleaned: DataFrame) -> DataFrame:
     """Mean final price per non-null category, highest first."""
     return (cleaned.where(F.col("category").isNotNull())

@@ -84,6 +84,13 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in _data_columns(df, exclude) if isinstance(f.dataType, T.NumericType)]
 
 
+def select_by_type(df: DataFrame, kind: str, exclude: Sequence[str] = ()) -> DataFrame:
+    """The numeric (``kind="numeric"``) or text (``kind="text"``) data columns."""
+    wanted = {"numeric": T.NumericType, "text": T.StringType}[kind]
+    return df.select(*[_col(f.name) for f in _data_columns(df, exclude)
+                       if isinstance(f.dataType, wanted)])
+
+
 def _exact_mean(f: T.StructField) -> Column:
     c = _col(f.name)
     if isinstance(f.dataType, (T.DecimalType, T.ByteType, T.ShortType, T.IntegerType, T.LongType)):

@@ -13,6 +13,7 @@ column into text or back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.sources.typing import typed_listings
@@ -48,6 +49,18 @@ def read_csv_text(spark: SparkSession, folder: str, multiline: bool = True,
     return reader.csv(folder)
 
 
+def with_file_order(df: DataFrame, column: str = "_row_id") -> DataFrame:
+    """Adds an orderable position for files that carry no line number.
+
+    ``(file path, position in the file's task)``: with ``multiLine`` every
+    file is read by one task in file order, so the pair orders rows by file
+    and then by line.  The task-level id alone would misorder several
+    files, hence the path in front.
+    """
+    return df.withColumn(column, F.struct(F.col("_metadata.file_path").alias("file"),
+                                          F.monotonically_increasing_id().alias("position")))
+
+
 def read_listing_csv(spark: SparkSession, folder: str, multiline: bool = True,
                      order_column: str = "line_no") -> DataFrame:
     """Listing CSV files typed column by column; ``order_column`` becomes bigint."""

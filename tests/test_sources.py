@@ -66,3 +66,24 @@ def test_table_load_replaces_content_and_checks_schema(spark, data_root):
     with pytest.raises(SchemaMismatch):
         load_table(lines.drop("loaded_at"), "shopfloor_test", "lines", ORDER_LINES_SCHEMA)
     assert spark.table("shopfloor_test.lines").count() == lines.count()
+
+
+def test_file_order_follows_files_then_lines(spark, scratch):
+    from shopfloor.sources.csv_files import with_file_order
+    a = os.path.join(scratch, "files")
+    os.makedirs(a)
+    with open(os.path.join(a, "a.csv"), "w") as fh:
+        fh.write("v\n1\n2\n")
+    with open(os.path.join(a, "b.csv"), "w") as fh:
+        fh.write("v\n" + "\n".join(str(i) for i in range(3, 200)) + "\n")
+    df = with_file_order(read_csv_text(spark, a))
+    head = [r["v"] for r in df.orderBy("_row_id").limit(2).collect()]
+    tail = [r["v"] for r in df.orderBy(F.desc("_row_id")).limit(2).collect()]
+    assert head == ["1", "2"] and tail == ["199", "198"]
+
+
+def test_select_by_type(spark):
+    from shopfloor.operators.profiling import select_by_type
+    df = spark.createDataFrame([(1, "a", 2.0, "b")], "line_no long, s string, d double, t string")
+    assert select_by_type(df, "numeric", exclude=["line_no"]).columns == ["d"]
+    assert select_by_type(df, "text").columns == ["s", "t"]
