@@ -261,3 +261,24 @@ def category_avg_price(spark: SparkSession, folder: str) -> DataFrame:
 def top_categories_by_price(spark: SparkSession, folder: str) -> DataFrame:
     """The ten categories with the highest mean cleaned final price."""
     return products.top_categories_by_price(cleaned(spark, folder), 10)
+
+
+def folded_category_avg_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean cleaned final price per category, with case, accent and spacing
+    variants of a category label merged; highest first.
+
+    Prices are summed per raw label first, so the label fold runs once per
+    distinct label; rows without a category are left out.
+    """
+    from pyspark.sql import functions as F
+    from shopfloor.functions.text import fold_text
+    per_label = (cleaned(spark, folder).where(F.col("category").isNotNull())
+                 .groupBy("category").agg(F.sum("final_price").alias("price_sum"),
+                                          F.count("final_price").alias("prices")))
+    merged = (per_label.withColumn("category_key", fold_text(F.col("category")))
+              .groupBy("category_key")
+              .agg(F.sum("price_sum").alias("price_sum"), F.sum("prices").alias("prices"),
+                   F.count(F.lit(1)).alias("spellings")))
+    return (merged.select("category_key", "spellings",
+                          F.try_divide(F.col("price_sum"), F.col("prices")).alias("average_price"))
+            .orderBy(F.desc("average_price"), F.asc("category_key")))

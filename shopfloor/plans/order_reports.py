@@ -350,3 +350,41 @@ def sales_box_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose sales lie outside the box-plot fences."""
     from shopfloor.operators.distributions import box_outliers
     return box_outliers(read_order_lines(spark, folder), "sales")
+
+
+def ship_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from order to shipment per ship mode: lines, mean, min, quartiles, max.
+
+    Repeated deliveries of a line are dropped first, since a copy is not
+    another shipment; lines whose order or ship date does not parse are
+    left out.  Quartiles are exact: a day count has few distinct values
+    (bounded by the span of the dates), so ``percentile`` keeps a small
+    value-to-count map per group.
+    """
+    from shopfloor.operators.cleaning import drop_repeated_deliveries
+    lines = drop_repeated_deliveries(read_order_lines(spark, folder), "row_id")
+    delay = F.datediff(parse_month_day_year("ship_date"), parse_month_day_year("order_date"))
+    days = lines.select("ship_mode", delay.alias("days")).where(F.col("days").isNotNull())
+    return (days.groupBy("ship_mode").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("days").alias("mean_days"),
+        F.min("days").alias("min_days"),
+        F.percentile("days", [0.25, 0.5, 0.75]).alias("q"),
+        F.max("days").alias("max_days"))
+        .select("ship_mode", "lines", "mean_days", "min_days",
+                F.col("q")[0].alias("q1_days"), F.col("q")[1].alias("median_days"),
+                F.col("q")[2].alias("q3_days"), "max_days"))
+
+
+SHIP_DELAY_BY_MODE_SQL = f"""
+WITH d AS (
+  SELECT ship_mode,
+         datediff('day', {ORDER_DAY_SQL},
+                  CASE WHEN regexp_full_match(ship_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                       THEN try_strptime(ship_date, '%m/%d/%Y')::DATE END) AS days
+  FROM (SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY row_id) = 1))
+SELECT ship_mode, count(*) AS lines, avg(days) AS mean_days, CAST(min(days) AS INTEGER) AS min_days,
+       quantile_cont(days, 0.25) AS q1_days, quantile_cont(days, 0.5) AS median_days,
+       quantile_cont(days, 0.75) AS q3_days, CAST(max(days) AS INTEGER) AS max_days
+FROM d WHERE days IS NOT NULL GROUP BY ship_mode
+"""
