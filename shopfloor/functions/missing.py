@@ -7,6 +7,8 @@ spreadsheet and data-frame CSV readers treat as "no value".
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,13 +20,21 @@ MISSING_TOKENS = (
 )
 
 
+@functools.cache
+def _token_array() -> Column:
+    # Built once from SQL text: one call into the JVM instead of one per
+    # token every time an expression is made.
+    quoted = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in MISSING_TOKENS)
+    return F.expr(f"array({quoted})")
+
+
 def is_missing(col: Column | str) -> Column:
     """True when the text value is null or a missing-value token."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | c.isin(*MISSING_TOKENS)
+    return c.isNull() | F.array_contains(_token_array(), c)
 
 
 def null_if_missing(col: Column | str) -> Column:
     """The text value, or null when it is a missing-value token."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(~c.isin(*MISSING_TOKENS), c)
+    return F.when(~F.array_contains(_token_array(), c), c)

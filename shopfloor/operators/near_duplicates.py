@@ -45,8 +45,9 @@ def near_duplicate_groups(listings: DataFrame, order_column: str = "line_no",
     """``line_no, group_id, group_size, spellings`` for lines in groups of two or more.
 
     ``group_id`` is the smallest line number of the group and
-    ``spellings`` the number of distinct raw rows in it (1 means the group
-    holds exact copies only).
+    ``spellings`` the number of distinct raw rows in it, told apart by a
+    64-bit hash of the raw values (1 means the group holds exact copies
+    only).
     """
     names = list(columns) if columns is not None else [c for c in listings.columns if c != order_column]
     key = F.struct(*[(price_amount_key(F.col(c)) if c in PRICE_COLUMNS else normalized_text(F.col(c)))
@@ -55,7 +56,7 @@ def near_duplicate_groups(listings: DataFrame, order_column: str = "line_no",
     keyed = listings.select(F.col(order_column), key.alias("near_key"), raw.alias("raw_hash"))
     groups = (keyed.groupBy("near_key")
               .agg(F.min(order_column).alias("group_id"), F.count(F.lit(1)).alias("group_size"),
-                   F.approx_count_distinct("raw_hash").alias("spellings"))
+                   F.count_distinct("raw_hash").alias("spellings"))
               .where(F.col("group_size") > 1))
     return (keyed.join(groups, "near_key")
             .select(order_column, "group_id", "group_size", "spellings"))

@@ -21,6 +21,8 @@ whole-row shuffle of step 3 runs once and later stages never replay it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,8 +51,11 @@ def fill_gaps(typed: DataFrame, order_column: str = "line_no") -> DataFrame:
     fields = _fields(typed, order_column)
     numeric = [f.name for f in fields if isinstance(f.dataType, T.NumericType)]
     text = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
-    medians = exact_medians(typed, numeric)
-    modes = column_modes(typed, text)
+    # Independent statistics: run their Spark jobs side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        medians_job = pool.submit(exact_medians, typed, numeric)
+        modes_job = pool.submit(column_modes, typed, text)
+        medians, modes = medians_job.result(), modes_job.result()
     return fill_values(fill_values(typed, medians, cast="double"), modes)
 
 

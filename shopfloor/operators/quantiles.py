@@ -16,9 +16,10 @@ The bracket spans about ``6 / accuracy`` of the column, so the window of a
 bracket sees a bounded slice of the data; ties collapse into one row per
 distinct value before it, so a value repeated a billion times costs one
 row.  If a bracket misses its ranks (the sketch guarantee makes this
-unexpected), pass 2 is repeated for that quantile over the whole column,
-which is still exact, only slower.  Only the picked values, at most two per
-wanted quantile, reach the driver.
+unexpected), both passes are repeated for that quantile with a bracket
+sixteen times wider, and only after that keeps missing over the whole
+column, which is still exact, only slower.  Only the picked values, at most
+two per wanted quantile, reach the driver.
 """
 
 from __future__ import annotations
@@ -123,38 +124,52 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequen
     probs = [float(p) for p in probabilities]
     if not cols:
         return {}
+    targets = _bracket(df, cols, probs, list(range(len(cols))), 3.0 / accuracy, accuracy)
+    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
     spread = 3.0 / accuracy
+    pending = targets
+    while pending:
+        _pick(df, cols, pending)
+        missed = [t for t in pending if not t.done]
+        if not missed:
+            break
+        spread *= 16
+        if spread >= 0.5:
+            for t in missed:
+                t.a = t.b = None
+            _pick(df, cols, missed)
+            break
+        wider = _bracket(df, cols, probs, sorted({t.ci for t in missed}), spread, accuracy)
+        bounds = {(t.ci, t.j): (t.a, t.b) for t in wider}
+        for t in missed:
+            t.a, t.b = bounds[(t.ci, t.j)]
+        pending = missed
+    for t in targets:
+        result[cols[t.ci]][t.j] = _interpolate(t.v0, t.v1, t.pos - t.r0)
+    return result
+
+
+def _bracket(df: DataFrame, cols: list[str], probs: list[float], column_ids: list[int],
+             spread: float, accuracy: int) -> list[_Target]:
+    """Pass 1: count and a sketch bracket of +-``spread`` around each wanted rank."""
     bracket_ps: list[float] = []
     for p in probs:
         bracket_ps += [max(0.0, p - spread), min(1.0, p + spread)]
-
     aggs = []
-    for i, c in enumerate(cols):
-        v = _value(c)
+    for i in column_ids:
+        v = _value(cols[i])
         aggs.append(F.count(v).alias(f"n{i}"))
         aggs.append(F.percentile_approx(v, bracket_ps, accuracy).alias(f"b{i}"))
     first = df.agg(*aggs).first()
-
     targets = []
-    for i, _ in enumerate(cols):
+    for i in column_ids:
         n = first[f"n{i}"]
         if not n:
             continue
         bounds = first[f"b{i}"]
         for j, p in enumerate(probs):
             targets.append(_Target(i, j, n, p, bounds[2 * j], bounds[2 * j + 1]))
-
-    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
-    if targets:
-        _pick(df, cols, targets)
-        missed = [t for t in targets if not t.done]
-        if missed:
-            for t in missed:
-                t.a = t.b = None
-            _pick(df, cols, missed)
-    for t in targets:
-        result[cols[t.ci]][t.j] = _interpolate(t.v0, t.v1, t.pos - t.r0)
-    return result
+    return targets
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str],

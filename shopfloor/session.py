@@ -25,12 +25,15 @@ def build_session(master: str | None = None, app_name: str = "shopfloor",
     Adaptive execution re-plans joins and coalesces small shuffle
     partitions at run time, and splits skewed ones; RocksDB keeps streaming
     state off the JVM heap so de-duplication state can grow with the data.
+    Python call-site capture is off: it costs several JVM round trips per
+    DataFrame call while plans are built.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = {
         "spark.ui.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -27,7 +27,7 @@ from shopfloor.functions.missing import null_if_missing
 INTEGER_LITERAL = r"^[+-]?[0-9]{1,18}$"
 # Decimal number, with optional exponent.
 DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NUMBER_STARTS = tuple("0123456789+-.")
+_NUMBER_START = r"^[-+.0-9]$"
 
 
 def infer_text_types(df: DataFrame, keep: tuple[str, ...] = ()) -> dict[str, T.DataType]:
@@ -41,7 +41,7 @@ def infer_text_types(df: DataFrame, keep: tuple[str, ...] = ()) -> dict[str, T.D
         v = null_if_missing(F.col(name))
         # A number starts with a digit, a sign or a dot; testing that first
         # keeps the regular expressions off long free text.
-        numeric_start = F.substring(v, 1, 1).isin(*_NUMBER_STARTS)
+        numeric_start = F.substring(v, 1, 1).rlike(_NUMBER_START)
         is_int = numeric_start & v.rlike(INTEGER_LITERAL)
         is_dec = numeric_start & v.rlike(DECIMAL_LITERAL)
         aggs.append(F.count(v).alias(f"p{i}"))

@@ -53,3 +53,25 @@ def test_approximate_quantiles_are_input_values_within_rank_error(spark):
     for p, q in zip(probs, got):
         assert q in values
         assert abs(values.index(q) - p * len(values)) <= 0.001 * len(values)
+
+
+def test_brackets_that_miss_are_widened(spark, monkeypatch):
+    from shopfloor.operators import quantiles
+    real = quantiles._bracket
+    spreads = []
+
+    def first_bracket_off_target(df, cols, probs, ids, spread, accuracy):
+        spreads.append(spread)
+        targets = real(df, cols, probs, ids, spread, accuracy)
+        if len(spreads) == 1:
+            for t in targets:
+                t.a = t.b = 1000.0
+        return targets
+
+    monkeypatch.setattr(quantiles, "_bracket", first_bracket_off_target)
+    values = [float(v) for v in range(1, 1001)]
+    probs = [0.1, 0.25, 0.5, 0.9]
+    got = exact_quantiles(_frame(spark, values), ["x"], probs)["x"]
+    want = np.quantile(np.array(values), probs, method="linear")
+    assert np.allclose(got, want)
+    assert len(spreads) == 2 and spreads[1] == 16 * spreads[0]
