@@ -62,7 +62,7 @@ def load_table(df: DataFrame, database: str, table: str,
     location = f"{database_location(spark, database)}/{table}/load-{uuid.uuid4().hex}"
     df.write.parquet(location)
     name = f"{_quote(database)}.{_quote(table)}"
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(f"{database}.{table}"):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {name}")
     else:

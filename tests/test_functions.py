@@ -71,3 +71,11 @@ def test_fold_text_runs_on_executors(spark):
     df = _one_column(spark, ["West", "west", " West", "Wést", None])
     got = [r[0] for r in df.select(fold_text("x")).collect()]
     assert got == ["west", "west", "west", "west", None]
+
+
+def test_region_filter_is_exact_unless_a_collation_is_given(spark):
+    from shopfloor.operators.filters import lines_in_region
+    df = spark.createDataFrame([("West",), ("west",), ("wést",), ("East",), (None,)], "region string")
+    assert [r[0] for r in lines_in_region(df).collect()] == ["West"]
+    loose = sorted(r[0] for r in lines_in_region(df, collation="UNICODE_CI_AI").collect())
+    assert loose == ["West", "west", "wést"]
