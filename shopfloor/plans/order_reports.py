@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import parse_month_day_year
 from shopfloor.operators import filters, grouping, profiling, quality, ranking
-from shopfloor.schemas import ORDER_LINE_COLUMNS, ORDER_LINE_MEASURES
+from shopfloor.schemas import ORDER_LINE_COLUMNS, ORDER_LINE_MEASURES, ORDER_LINES_SCHEMA
 from shopfloor.sources.tables import read_order_lines, read_region_states
 
 # --- reference statements (DuckDB) -------------------------------------------
@@ -181,6 +181,42 @@ SELECT o.* FROM order_lines o, q
 WHERE o.sales::DOUBLE < q.q1 - 1.5 * (q.q3 - q.q1) OR o.sales::DOUBLE > q.q3 + 1.5 * (q.q3 - q.q1)
 """
 
+ORDER_LINES_DESCRIBE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({pos} AS INTEGER) AS position, '{f.name}' AS column_name, "
+    f"'{f.dataType.simpleString()}' AS data_type, count({f.name}) AS non_null_count FROM order_lines"
+    for pos, f in enumerate(ORDER_LINES_SCHEMA.fields, start=1))
+
+# The folded label (decomposed, marks removed, lower case, single spaces), in DuckDB.
+def _folded_sql(column: str) -> str:
+    return f"trim(regexp_replace(lower(strip_accents({column})), '\\s+', ' ', 'g'))"
+
+
+REGION_SALES_FOLDED_SQL = f"""
+SELECT {_folded_sql('region')} AS region_key, CAST(sum(sales) AS DECIMAL(28,4)) AS total_sales
+FROM order_lines GROUP BY 1
+"""
+
+CUSTOMER_SALES_FOLDED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_sales DESC NULLS LAST,
+                                        customer_key ASC NULLS FIRST) AS INTEGER) AS rank,
+       customer_key, total_sales
+FROM (SELECT {_folded_sql('customer_name')} AS customer_key,
+             CAST(sum(sales) AS DECIMAL(28,4)) AS total_sales
+      FROM order_lines GROUP BY 1)
+ORDER BY rank LIMIT 10
+"""
+
+SALES_HISTOGRAM_SQL = """
+WITH v AS (SELECT sales::DOUBLE AS x FROM order_lines WHERE sales IS NOT NULL),
+s AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v),
+e AS (SELECT lo, (hi - lo) / 30 AS w FROM s WHERE lo IS NOT NULL),
+b AS (SELECT CAST(range AS INTEGER) AS bin, lo + range * w AS lower, lo + (range + 1) * w AS upper
+      FROM e, range(30))
+SELECT bin, lower, upper, (SELECT count(*) FROM v WHERE x >= lower AND (x < upper OR bin = 29)) AS count
+FROM b ORDER BY bin
+"""
+
 # --- queries -----------------------------------------------------------------
 
 
