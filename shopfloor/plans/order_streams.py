@@ -15,6 +15,7 @@ from shopfloor.plans.listing_prep import MISSING_TOKENS_SQL
 from shopfloor.plans.order_reports import ORDER_DAY_SQL
 from shopfloor.schemas import LISTING_COLUMNS
 from shopfloor.session import input_tag, work_path
+from shopfloor.sources.tables import table_stream_source
 from shopfloor.streaming import listings as listing_jobs
 from shopfloor.streaming import order_lines as line_jobs
 from shopfloor.streaming import sinks
@@ -30,7 +31,8 @@ def stream_locations(spark: SparkSession, job: str, folder: str) -> tuple[str, s
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return line_jobs.order_line_stream(spark, folder, "order_lines.parquet")
+    source, pattern = table_stream_source(spark, folder, "order_lines")
+    return line_jobs.order_line_stream(spark, source, pattern)
 
 
 def streaming_order_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +84,8 @@ def streaming_listings_null_counts(spark: SparkSession, folder: str) -> DataFram
     """Running missing-value counts per listing column."""
     sinks.use_rocksdb_state(spark)
     checkpoint, sink = stream_locations(spark, "listings_null_counts", folder)
-    stream = listing_jobs.listing_stream(spark, folder, "listings.parquet")
+    source, pattern = table_stream_source(spark, folder, "listings")
+    stream = listing_jobs.listing_stream(spark, source, pattern)
     sinks.run_to_end(sinks.start_keyed(listing_jobs.running_missing_counts(stream),
                                        sink, checkpoint, None))
     return listing_jobs.read_missing_counts(spark, sink)

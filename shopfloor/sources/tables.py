@@ -18,6 +18,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def table_stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """``(directory, file name filter)`` to read table ``name`` as a file stream.
+
+    A table stored as a directory of part files is streamed from that
+    directory; a table stored as one file is streamed from its folder,
+    filtered to that file's name.
+    """
+    path = table_path(folder, name)
+    if is_directory(spark, path):
+        return path, None
+    return folder, f"{name}.parquet"
+
+
 def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines: one row per delivered line, copies included."""
     return spark.read.schema(ORDER_LINES_SCHEMA).parquet(table_path(folder, "order_lines"))

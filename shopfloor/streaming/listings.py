@@ -10,10 +10,15 @@ from shopfloor.schemas import LISTING_COLUMNS, LISTINGS_SCHEMA
 from shopfloor.streaming import sinks
 
 
-def listing_stream(spark: SparkSession, folder: str, file_pattern: str = "listings*.parquet",
+def listing_stream(spark: SparkSession, folder: str, file_pattern: str | None = "listings*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Listing files arriving in ``folder``, read as a stream."""
-    reader = spark.readStream.schema(LISTINGS_SCHEMA).option("pathGlobFilter", file_pattern)
+    """Listing files arriving in ``folder``, read as a stream.
+
+    ``file_pattern`` keeps only matching file names; ``None`` reads every file.
+    """
+    reader = spark.readStream.schema(LISTINGS_SCHEMA)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

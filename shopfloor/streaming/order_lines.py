@@ -20,11 +20,15 @@ from shopfloor.streaming import sinks
 ALERT_COLUMNS = ["row_id", "order_id", "customer_id", "loaded_at"]
 
 
-def order_line_stream(spark: SparkSession, folder: str, file_pattern: str = "order_lines*.parquet",
+def order_line_stream(spark: SparkSession, folder: str, file_pattern: str | None = "order_lines*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order-line files arriving in ``folder``, read as a stream."""
-    reader = (spark.readStream.schema(ORDER_LINES_SCHEMA)
-              .option("pathGlobFilter", file_pattern))
+    """Order-line files arriving in ``folder``, read as a stream.
+
+    ``file_pattern`` keeps only matching file names; ``None`` reads every file.
+    """
+    reader = spark.readStream.schema(ORDER_LINES_SCHEMA)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -108,3 +108,13 @@ def test_listing_missing_counts_over_batches(spark, data_root, scratch):
             for r in null_counts(listings, missing_tokens=True, with_percent=False).collect()}
     got = {r["column_name"]: r["null_count"] for r in listing_jobs.read_missing_counts(spark, sink).collect()}
     assert got == want
+
+
+def test_registered_stream_reads_a_table_stored_as_a_directory(spark, data_root, scratch):
+    from shopfloor.plans import order_streams
+    folder = os.path.join(scratch, "tables")
+    lines = read_order_lines(spark, os.path.join(data_root, "sf0.001"))
+    lines.repartition(3).write.parquet(os.path.join(folder, "order_lines.parquet"))
+    got = order_streams.streaming_null_customer_alerts(spark, folder)
+    want = lines.where(F.col("customer_name").isNull()).dropDuplicates(["row_id"]).select(*jobs.ALERT_COLUMNS)
+    assert canonical(got.collect()) == canonical(want.collect())
