@@ -76,9 +76,15 @@ def apply_text_types(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
     return df.select(*cols)
 
 
-def typed_listings(raw: DataFrame, order_column: str = "line_no") -> DataFrame:
-    """Raw listing text typed column by column; ``order_column`` is kept as is."""
+def typed_listings(raw: DataFrame, order_column: str = "line_no",
+                   types: dict[str, T.DataType] | None = None) -> DataFrame:
+    """Raw listing text typed column by column; ``order_column`` becomes bigint.
+
+    Pass ``types`` (as returned by :func:`infer_text_types`) to reuse an
+    earlier inference and skip its pass over the data.
+    """
     if order_column in raw.columns:
         raw = raw.withColumn(order_column, F.col(order_column).cast("bigint"))
-    types = infer_text_types(raw, keep=(order_column,))
+    if types is None:
+        types = infer_text_types(raw, keep=(order_column,))
     return apply_text_types(raw, types)
