@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import parse_month_day_year
 from shopfloor.functions.missing import MISSING_TOKENS, is_missing, null_if_missing
