@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.operators import filters, grouping, profiling, quality, ranking
+from shopfloor.operators import filters, profiling, quality
+from shopfloor.operators.report_pass import GroupedTotals
 from shopfloor.schemas import ORDER_LINES_SCHEMA
 from shopfloor.session import input_tag, work_path
 from shopfloor.sources.catalog import LoadReport, load_table
@@ -59,26 +60,29 @@ def order_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_reports(lines: DataFrame) -> dict[str, DataFrame]:
-    """The report set over an order-line table, by report name."""
-    totals_by = grouping.sales_by
+    """The report set over an order-line table, by report name.
+
+    The grouped reports come from one grouping-sets pass
+    (:class:`shopfloor.operators.report_pass.GroupedTotals`); the row
+    filters read the table with their predicates pushed into the scan.
+    """
+    grouped = GroupedTotals(lines)
     return {
         "preview": lines.limit(10),
-        "row_count": profiling.row_count(lines),
+        "row_count": grouped.row_count(),
         "describe": profiling.column_info(lines),
-        "sales_by_region": grouping.sales_by_region(lines),
+        "sales_by_region": grouped.sales_by_region(),
         "west_region_lines": filters.lines_in_region(lines, "West"),
-        "sales_by_category": grouping.sales_by_category(lines),
+        "sales_by_category": grouped.sales_by_category(),
         "furniture_lines": filters.lines_in_category(lines, "Furniture"),
-        "avg_sales_by_category": grouping.avg_sales_by_category(lines),
+        "avg_sales_by_category": grouped.avg_sales_by_category(),
         "lines_sales_above_500": filters.lines_with_sales_above(lines, 500),
-        "top_products": ranking.top_k(totals_by(lines, ["product_name"]), 10,
-                                      ranking.by_total_then_key("total_sales", "product_name")),
-        "top_customers": ranking.top_k(totals_by(lines, ["customer_name"]), 10,
-                                       ranking.by_total_then_key("total_sales", "customer_name")),
+        "top_products": grouped.top_products(10),
+        "top_customers": grouped.top_customers(10),
         "orders_in_2016": filters.lines_in_date_range(lines, "2016-01-01", "2016-12-31"),
-        "monthly_sales": grouping.monthly_sales(lines),
-        "quantity_by_category": grouping.quantity_by_category(lines),
-        "repeated_order_ids": grouping.repeated_order_ids(lines),
+        "monthly_sales": grouped.monthly_sales(),
+        "quantity_by_category": grouped.quantity_by_category(),
+        "repeated_order_ids": grouped.repeated_order_ids(),
         "null_customer_lines": filters.lines_without_customer(lines),
         "quality_summary": quality.quality_summary(lines),
     }
