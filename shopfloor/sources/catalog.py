@@ -44,22 +44,30 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def database_location(spark: SparkSession, database: str) -> str:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+def database_location(spark: SparkSession, database: str, location: str | None = None) -> str:
+    """Folder of ``database``, created (at ``location`` when given) if absent.
+
+    The session's current database is left as it is.
+    """
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
     return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
 def load_table(df: DataFrame, database: str, table: str,
-               expected: T.StructType | None = None) -> LoadReport:
+               expected: T.StructType | None = None,
+               database_folder: str | None = None) -> LoadReport:
     """Write ``df`` as table ``database.table``, replacing earlier content.
 
-    Creates the database when absent and, when ``expected`` is given,
-    fails before writing anything if the columns or types differ.
+    Creates the database when absent (in ``database_folder`` when given)
+    and, when ``expected`` is given, fails before writing anything if the
+    columns or types differ.
     """
     spark = df.sparkSession
     if expected is not None:
         check_schema(df, expected)
-    location = f"{database_location(spark, database)}/{table}/load-{uuid.uuid4().hex}"
+    root = database_location(spark, database, database_folder)
+    location = f"{root}/{table}/load-{uuid.uuid4().hex}"
     df.write.parquet(location)
     name = f"{_quote(database)}.{_quote(table)}"
     if spark.catalog.tableExists(f"{database}.{table}"):

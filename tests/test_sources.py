@@ -87,3 +87,13 @@ def test_select_by_type(spark):
     df = spark.createDataFrame([(1, "a", 2.0, "b")], "line_no long, s string, d double, t string")
     assert select_by_type(df, "numeric", exclude=["line_no"]).columns == ["d"]
     assert select_by_type(df, "text").columns == ["s", "t"]
+
+
+def test_database_in_its_own_folder_keeps_current_database(spark, data_root, scratch):
+    lines = read_order_lines(spark, os.path.join(data_root, "sf0.001")).limit(50)
+    before = spark.catalog.currentDatabase()
+    folder = os.path.join(scratch, "own_db")
+    report = load_table(lines, "shopfloor_own_folder", "lines", ORDER_LINES_SCHEMA, database_folder=folder)
+    assert report.location.startswith("file:" + folder) or report.location.startswith(folder)
+    assert spark.catalog.currentDatabase() == before
+    assert report.row_count == 50
