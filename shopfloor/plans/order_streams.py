@@ -21,7 +21,7 @@ from shopfloor.streaming import order_lines as line_jobs
 from shopfloor.streaming import sinks
 
 # Bumped when a job's stateful plan changes, so old checkpoints are not reused.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def stream_locations(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
