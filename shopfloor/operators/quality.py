@@ -37,12 +37,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 def region_state_mismatch(lines: DataFrame, region_states: DataFrame) -> DataFrame:
     """Lines whose region is null, differs from their state's region, or whose
-    state is not in the reference list.  Comparison is exact."""
-    reference = broadcast_if_small(
+    state is not in the state list.  Comparison is exact."""
+    state_regions = broadcast_if_small(
         region_states.select(F.col("state").alias("ref_state"),
                              F.col("region").alias("expected_region")))
     joined = lines.select("row_id", "state", "region").join(
-        reference, F.col("state") == F.col("ref_state"), "left")
+        state_regions, F.col("state") == F.col("ref_state"), "left")
     return (joined.where(F.col("region").isNull() | F.col("expected_region").isNull()
                          | (F.col("region") != F.col("expected_region")))
             .select("row_id", "state", "region", "expected_region"))

@@ -1,7 +1,7 @@
 """Product-listing preparation: typing, profiling, gap filling,
 de-duplication, price parsing, the cleaned feature table and its views.
 
-The reference statements assume the column types inferred from the
+The SQL statements below assume the column types inferred from the
 listing tables: ``rating`` is the one numeric data column, every other
 data column stays text.
 """
@@ -17,7 +17,7 @@ from shopfloor.schemas import LISTING_DATA_COLUMNS
 from shopfloor.sources.tables import read_listings
 from shopfloor.sources.typing import typed_listings
 
-# --- reference statements (DuckDB) -------------------------------------------
+# --- the same results as SQL statements (DuckDB) ----------------------------
 
 MISSING_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 _NUMERIC_SQL = ("rating",)

@@ -16,7 +16,7 @@ from shopfloor.operators import filters, grouping, profiling, quality, ranking
 from shopfloor.schemas import ORDER_LINE_COLUMNS, ORDER_LINE_MEASURES, ORDER_LINES_SCHEMA
 from shopfloor.sources.tables import read_order_lines, read_region_states
 
-# --- reference statements (DuckDB) -------------------------------------------
+# --- the same results as SQL statements (DuckDB) ----------------------------
 
 # The strict month/day/year order date, as a DuckDB expression.
 ORDER_DAY_SQL = ("CASE WHEN regexp_full_match(order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "

@@ -91,7 +91,7 @@ def streaming_listings_null_counts(spark: SparkSession, folder: str) -> DataFram
     return listing_jobs.read_missing_counts(spark, sink)
 
 
-# --- reference statements (DuckDB): final results once the stream is drained --
+# --- final results once the stream is drained, as SQL statements (DuckDB) ---
 
 _DISTINCT_LINES_SQL = "SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY row_id) = 1"
 

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference statements."""
+"""Comparison of Spark results with the same results computed by DuckDB SQL."""
 
 from __future__ import annotations
 
