@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from shopfloor.operators import products, profiling
 from shopfloor.sources.csv_files import read_csv_text, read_listing_csv, write_csv
-from shopfloor.sources.typing import typed_listings
+from shopfloor.sources.text_types import typed_listings
 
 
 @dataclass

@@ -15,7 +15,7 @@ from shopfloor.functions.numbers import plain_decimal_number, price_number
 from shopfloor.operators import cleaning, products, profiling
 from shopfloor.schemas import LISTING_DATA_COLUMNS
 from shopfloor.sources.tables import read_listings
-from shopfloor.sources.typing import typed_listings
+from shopfloor.sources.text_types import typed_listings
 
 # --- the same results as SQL statements (DuckDB) ----------------------------
 

@@ -6,7 +6,7 @@ them and may break lines inside quoted fields.  Reading them therefore
 needs ``multiLine``, which makes each file one unsplittable task: the read
 parallelism is the number of files, so large inputs should arrive as many
 files.  Values are read as text and typed afterwards
-(:mod:`shopfloor.sources.typing`), so a stray ``NA`` never turns a numeric
+(:mod:`shopfloor.sources.text_types`), so a stray ``NA`` never turns a numeric
 column into text or back.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.sources.typing import typed_listings
+from shopfloor.sources.text_types import typed_listings
 
 _READ_OPTIONS = {
     "header": "true",

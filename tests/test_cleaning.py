@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import canonical
 from shopfloor.operators import cleaning, products, profiling
-from shopfloor.sources.typing import typed_listings
+from shopfloor.sources.text_types import typed_listings
 
 LISTING_DDL = ("line_no bigint, title string, category string, initial_price double, "
                "final_price string, rating double, ratings_count string")

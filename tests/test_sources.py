@@ -10,7 +10,7 @@ from shopfloor.schemas import ORDER_LINES_SCHEMA
 from shopfloor.sources.catalog import SchemaMismatch, load_table
 from shopfloor.sources.csv_files import read_csv_text, read_listing_csv, write_csv
 from shopfloor.sources.tables import read_listings, read_order_lines
-from shopfloor.sources.typing import typed_listings
+from shopfloor.sources.text_types import typed_listings
 
 
 def test_csv_round_trip_keeps_quotes_line_breaks_and_spaces(spark, scratch):
