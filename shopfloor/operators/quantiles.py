@@ -7,8 +7,8 @@ whole column in one place:
 1. one aggregate computes ``n`` and, with ``percentile_approx``, a narrow
    value bracket ``[a, b]`` around each wanted rank;
 2. each value ``<= b`` is tagged with the brackets it serves; values below
-   ``a`` are replaced by a sentinel below every real value, so that after
-   a partial count per distinct value they collapse to one row per task.
+   ``a`` are only flagged as such, so that after a partial count per
+   distinct value they collapse to one row per task.
    A window per bracket then turns running counts into exact global ranks
    and the values at the two neighbouring ranks are picked.
 
@@ -36,8 +36,6 @@ DEFAULT_ACCURACY = 100_000
 # Accuracy of approximate quantiles: rank error at most n / 10000.
 APPROX_ACCURACY = 10_000
 
-_BELOW = float("-inf")
-
 
 def _value(column: str) -> Column:
     return F.col(f"`{column}`").cast("double")
@@ -76,12 +74,14 @@ def _pick(df: DataFrame, columns: list[str], targets: list[_Target]) -> None:
         tags = []
         for t in mine:
             keep = v.isNotNull() if t.b is None else (v <= F.lit(t.b))
-            shown = v if t.a is None else F.when(v < F.lit(t.a), F.lit(_BELOW)).otherwise(v)
-            tags.append(F.when(keep, F.struct(F.lit(t.j).alias("j"), shown.alias("v"))))
+            below = F.lit(False) if t.a is None else (v < F.lit(t.a))
+            shown = F.when(~below, v)
+            tags.append(F.when(keep, F.struct(F.lit(t.j).alias("j"), below.alias("below"),
+                                              shown.alias("v"))))
         branches.append(
             df.where(v.isNotNull())
               .select(F.lit(ci).alias("ci"), F.explode(F.array_compact(F.array(*tags))).alias("t"))
-              .select("ci", "t.j", "t.v"))
+              .select("ci", "t.j", "t.below", "t.v"))
     tagged = branches[0]
     for branch in branches[1:]:
         tagged = tagged.unionByName(branch)
@@ -94,19 +94,21 @@ def _pick(df: DataFrame, columns: list[str], targets: list[_Target]) -> None:
             expr = F.when(cond, value) if expr is None else expr.when(cond, value)
         return expr
 
-    w = Window.partitionBy("ci", "j").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (tagged.groupBy("ci", "j", "v").agg(F.count(F.lit(1)).alias("k"))
+    # Values below the bracket form one group per task and bracket; it sorts first.
+    w = (Window.partitionBy("ci", "j").orderBy(F.desc("below"), F.asc("v"))
+         .rowsBetween(Window.unboundedPreceding, 0))
+    ranked = (tagged.groupBy("ci", "j", "below", "v").agg(F.count(F.lit(1)).alias("k"))
               .withColumn("last_rank", F.sum("k").over(w) - 1)
               .withColumn("first_rank", F.col("last_rank") - F.col("k") + 1)
               .withColumn("r0", lookup("r0")).withColumn("r1", lookup("r1")))
     picked = ranked.where(
         F.col("r0").between(F.col("first_rank"), F.col("last_rank"))
         | F.col("r1").between(F.col("first_rank"), F.col("last_rank"))
-    ).select("ci", "j", "v", "first_rank", "last_rank").collect()
+    ).select("ci", "j", "below", "v", "first_rank", "last_rank").collect()
 
     for t in targets:
         for row in picked:
-            if row["ci"] != t.ci or row["j"] != t.j or row["v"] == _BELOW:
+            if row["ci"] != t.ci or row["j"] != t.j or row["below"]:
                 continue
             if row["first_rank"] <= t.r0 <= row["last_rank"]:
                 t.v0 = row["v"]

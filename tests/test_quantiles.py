@@ -75,3 +75,9 @@ def test_brackets_that_miss_are_widened(spark, monkeypatch):
     want = np.quantile(np.array(values), probs, method="linear")
     assert np.allclose(got, want)
     assert len(spreads) == 2 and spreads[1] == 16 * spreads[0]
+
+
+def test_infinite_values_are_ranked_like_any_other(spark):
+    values = [float("-inf")] * 3 + [1.0, 2.0, 3.0] + [float("inf")]
+    got = exact_quantiles(_frame(spark, values), ["x"], [0.0, 0.25, 0.5, 1.0])["x"]
+    assert got[0] == float("-inf") and got[2] == 1.0 and got[3] == float("inf")
