@@ -53,19 +53,17 @@ def quality_summary(lines: DataFrame) -> DataFrame:
     repeated order IDs.
 
     Copies of a line share its ``row_id`` and therefore its ``order_id``,
-    so the report is one aggregation per line (collapsing copies), one per
-    order and a final one-row merge.
+    so distinct lines are counted within each order: one aggregation per
+    order (Spark pre-aggregates by order and line in every task, then
+    shuffles once by order) and a final one-row merge.
     """
     day = parse_month_day_year("order_date")
-    per_line = lines.groupBy("order_id", "row_id").agg(
-        F.count(F.lit(1)).alias("copies"),
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("row_id").alias("distinct"),
         F.count_if(F.col("customer_name").isNull()).alias("null_customer"),
         F.count_if(day.isNull()).alias("bad_date"),
         F.count_if(F.col("sales").isNull()).alias("null_sales"))
-    per_order = per_line.groupBy("order_id").agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct"),
-        F.sum("null_customer").alias("null_customer"), F.sum("bad_date").alias("bad_date"),
-        F.sum("null_sales").alias("null_sales"))
     totals = per_order.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.coalesce(F.sum("distinct"), F.lit(0)).cast("bigint").alias("distinct_rows"),
