@@ -49,3 +49,13 @@ def test_approx_listing_price_medians_within_rank_error(spark, data_root):
         n, q = len(values), got[column]
         first, last = values.index(q), n - 1 - values[::-1].index(q)
         assert first - 0.001 * n <= 0.5 * n <= last + 1 + 0.001 * n
+
+
+def test_approximate_price_density_within_one_percent_on_the_listings(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    exact = listing_eda.final_price_density(spark, folder).collect()
+    approx = listing_eda.approx_final_price_density(spark, folder).collect()
+    assert [r["x"] for r in approx] == [r["x"] for r in exact]
+    for col in ("density", "scaled_count"):
+        peak = max(r[col] for r in exact)
+        assert max(abs(a[col] - e[col]) for a, e in zip(approx, exact)) <= 0.01 * peak
