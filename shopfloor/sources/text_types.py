@@ -78,12 +78,12 @@ def apply_text_types(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
 
 def typed_listings(raw: DataFrame, order_column: str = "line_no",
                    types: dict[str, T.DataType] | None = None) -> DataFrame:
-    """Raw listing text typed column by column; ``order_column`` becomes bigint.
+    """Raw listing text typed column by column; a text ``order_column`` becomes bigint.
 
     Pass ``types`` (as returned by :func:`infer_text_types`) to reuse an
     earlier inference and skip its pass over the data.
     """
-    if order_column in raw.columns:
+    if order_column in raw.columns and isinstance(raw.schema[order_column].dataType, T.StringType):
         raw = raw.withColumn(order_column, F.col(order_column).cast("bigint"))
     if types is None:
         types = infer_text_types(raw, keep=(order_column,))

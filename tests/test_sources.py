@@ -97,3 +97,19 @@ def test_database_in_its_own_folder_keeps_current_database(spark, data_root, scr
     assert report.location.startswith("file:" + folder) or report.location.startswith(folder)
     assert spark.catalog.currentDatabase() == before
     assert report.row_count == 50
+
+
+def test_files_without_line_numbers_are_typed_and_cleaned_in_file_order(spark, scratch):
+    from shopfloor.operators.products import clean_products, first_rows
+    from shopfloor.sources.csv_files import with_file_order
+    folder = os.path.join(scratch, "no_line_numbers")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-a.csv"), "w") as fh:
+        fh.write("title,rating,ratings_count,initial_price,final_price\n"
+                 "Mug,4.5,10,₹200,₹150\nLamp,NA,3,₹500,₹450\nMug,4.5,10,₹200,₹150\n")
+    raw = with_file_order(read_csv_text(spark, folder))
+    typed = typed_listings(raw, order_column="_row_id")
+    assert typed.schema["rating"].dataType.simpleString() == "double"
+    cleaned = clean_products(typed, order_column="_row_id")
+    assert cleaned.count() == 2
+    assert [r["title"] for r in first_rows(cleaned, 2, "_row_id").collect()] == ["Mug", "Lamp"]
