@@ -64,3 +64,23 @@ def test_near_duplicates_group_price_spellings(spark):
     df = spark.createDataFrame(rows, "line_no long, product_id string, title string, final_price string, rating string")
     got = canonical(near_duplicate_groups(df).collect())
     assert got == [(1, 1, 3, 2), (2, 1, 3, 2), (3, 1, 3, 2), (5, 5, 2, 2), (6, 5, 2, 2)]
+
+
+def test_near_duplicate_groups_hold_every_exact_copy(spark, data_root):
+    from collections import Counter, defaultdict
+
+    from shopfloor.sources.tables import read_listings
+    listings = read_listings(spark, os.path.join(data_root, "odd"))
+    data = [c for c in listings.columns if c != "line_no"]
+    groups = {r["line_no"]: r for r in near_duplicate_groups(listings).collect()}
+    by_raw = defaultdict(list)
+    for r in listings.collect():
+        by_raw[tuple(r[c] for c in data)].append(r["line_no"])
+    for lines in by_raw.values():
+        if len(lines) > 1:
+            assert len({groups[n]["group_id"] for n in lines}) == 1
+    sizes = Counter(r["group_id"] for r in groups.values())
+    for r in groups.values():
+        assert r["group_size"] == sizes[r["group_id"]] >= 2
+        assert r["group_id"] == min(n for n, g in groups.items() if g["group_id"] == r["group_id"])
+        assert 1 <= r["spellings"] <= r["group_size"]
