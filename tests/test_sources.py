@@ -113,3 +113,19 @@ def test_files_without_line_numbers_are_typed_and_cleaned_in_file_order(spark, s
     cleaned = clean_products(typed, order_column="_row_id")
     assert cleaned.count() == 2
     assert [r["title"] for r in first_rows(cleaned, 2, "_row_id").collect()] == ["Mug", "Lamp"]
+
+
+def test_quarantine_puts_every_line_in_exactly_one_output(spark, data_root, scratch):
+    from shopfloor.plans.superstore import split_quarantine
+    lines = read_order_lines(spark, os.path.join(data_root, "odd"))
+    held_folder = os.path.join(scratch, "held")
+    counts = {r["reason"]: r["rows"] for r in
+              split_quarantine(lines, held_folder, "shopfloor_quarantine_test", "accepted").collect()}
+    accepted = spark.table("shopfloor_quarantine_test.accepted")
+    held = spark.read.parquet(held_folder)
+    assert sum(counts.values()) == lines.count()
+    assert counts[None] == accepted.count()
+    assert set(counts) <= {None, "bad_order_date", "missing_sales"}
+    back = accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(held)
+    assert canonical(back.drop("reason").collect()) == canonical(lines.collect())
+    assert held.where(F.col("reason") == "missing_sales").where(F.col("sales").isNotNull()).count() == 0
