@@ -30,3 +30,24 @@ def test_one_pass_reports_equal_the_direct_ones(spark, data_root):
             assert [tuple(r) for r in g] == [tuple(r) for r in w]
         else:
             assert canonical(g) == canonical(w)
+
+
+def test_report_run_counts_every_report(spark, data_root):
+    from shopfloor.plans import order_reports, superstore
+    folder = os.path.join(data_root, "odd")
+    manifest = {r["report"]: r["rows"] for r in superstore.sales_report_run(spark, folder).collect()}
+    direct = {
+        "west_region_lines": order_reports.west_region_lines,
+        "furniture_lines": order_reports.furniture_lines,
+        "lines_sales_above_500": order_reports.lines_sales_above_500,
+        "orders_in_2016": order_reports.orders_in_2016,
+        "null_customer_lines": order_reports.null_customer_lines,
+        "sales_by_region": order_reports.sales_by_region,
+        "monthly_sales": order_reports.monthly_sales,
+        "repeated_order_ids": order_reports.repeated_order_ids,
+        "top_products": order_reports.top_products,
+    }
+    for name, query in direct.items():
+        assert manifest[name] == query(spark, folder).count(), name
+    assert manifest["preview"] == 10 and manifest["row_count"] == 1
+    assert manifest["describe"] == 22 and manifest["quality_summary"] == 1
