@@ -84,3 +84,20 @@ def test_near_duplicate_groups_hold_every_exact_copy(spark, data_root):
         assert r["group_size"] == sizes[r["group_id"]] >= 2
         assert r["group_id"] == min(n for n, g in groups.items() if g["group_id"] == r["group_id"])
         assert 1 <= r["spellings"] <= r["group_size"]
+
+
+def test_approximate_summary_keeps_exact_moments(spark, data_root):
+    from shopfloor.plans import order_reports
+    folder = os.path.join(data_root, "sf0.01")
+    exact = {r["column_name"]: r for r in order_reports.order_lines_numeric_summary(spark, folder).collect()}
+    approx = {r["column_name"]: r for r in approximate.approx_order_lines_summary(spark, folder).collect()}
+    lines = read_order_lines(spark, folder)
+    for name, row in approx.items():
+        for stat in ("count", "mean", "std", "min", "max"):
+            assert row[stat] == exact[name][stat], (name, stat)
+        values = sorted(float(r[0]) for r in lines.select(name).where(F.col(name).isNotNull()).collect())
+        n = len(values)
+        for p, stat in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            q = row[stat]
+            first, last = values.index(q), n - 1 - values[::-1].index(q)
+            assert first - 0.001 * n <= p * n <= last + 1 + 0.001 * n, (name, stat)
