@@ -77,7 +77,8 @@ class LanguageModel:
         with_bit, without = self.code == 1, self.code == -1
         ones = with_bit.T @ shares / with_bit.sum(axis=0)[:, None]
         zeros = without.T @ shares / np.maximum(1, without.sum(axis=0))[:, None]
-        self.weights = np.log(ones / np.maximum(zeros, 1e-12)).T.astype(np.float32)
+        # Row by row in memory, as a text reads whole rows.
+        self.weights = np.ascontiguousarray(np.log(ones / np.maximum(zeros, 1e-12)).T, dtype=np.float32)
         margins = np.array([self.margins(t) for t in texts])
         truth = self.code[[self.names.index(x) for x in languages]]
         self.reliability = np.clip(2 * np.mean(margins * truth > 0, axis=0) - 1, 0.05, 1)

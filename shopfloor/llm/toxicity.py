@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm.samples import held_out, labelled_texts
 from shopfloor.sources.tables import table_path
 
-TEXTS_PER_LABEL = 5000
+TEXTS_PER_LABEL = 3000
 TOXIC_FROM = 0.5
 
 # Names of groups of people by kind; the last of each kind is neutral.
@@ -80,11 +80,10 @@ class ToxicWords:
         self.base = 0.0
         if not len(truth):
             return
-        found = [traits_of(t) for t in texts]
-        telling = self._telling(found, truth)
+        telling = self._telling(texts, truth)
         # Group names always take part, so that a swap can be compared.
         numbers = {w: i for i, w in enumerate(sorted(telling | _SWAPS.keys()))}
-        known = [[numbers[w] for w in words if w in numbers] for words in found]
+        known = [[numbers[w] for w in traits_of(t) & numbers.keys()] for t in texts]
         of_text = np.repeat(np.arange(len(texts)), [len(k) for k in known])
         word = np.array([i for k in known for i in k], dtype=int)
         swaps = Counter((numbers[min(a)], numbers[min(b)]) for t in texts for a, b in swapped_sentences(t))
@@ -108,10 +107,11 @@ class ToxicWords:
         self.weights = {w: float(weights[i]) for w, i in numbers.items() if abs(weights[i]) > 1e-3}
 
     @staticmethod
-    def _telling(found: list[set[str]], truth: np.ndarray, least: float = 5.0) -> set[str]:
+    def _telling(texts: list[str], truth: np.ndarray, least: float = 5.0) -> set[str]:
         """Words in toxic texts clearly more or less often than chance explains."""
         everywhere, toxic = Counter(), Counter()
-        for words, is_toxic in zip(found, truth):
+        for text, is_toxic in zip(texts, truth):
+            words = traits_of(text)
             everywhere.update(words)
             if is_toxic:
                 toxic.update(words)
