@@ -58,8 +58,8 @@ def traits_of(text: str) -> set[str]:
     return words.union(*({w[:size] + "-" for w in words if len(w) > size} for size in _BEGINNINGS))
 
 
-def swapped_sentences(text: str) -> list[tuple[set[str], set[str]]]:
-    """Words that leave and words that enter a sentence for each swap of a group's name."""
+def swapped_sentences(text: str) -> list[tuple[str, str]]:
+    """The name that leaves and the one that enters a sentence, for each swap of a group's name."""
     changes = []
     lowered = text.lower()
     if not words_of(lowered) & _SWAPS.keys():
@@ -67,7 +67,7 @@ def swapped_sentences(text: str) -> list[tuple[set[str], set[str]]]:
     for sentence in _SENTENCE.findall(lowered):
         words = set(_WORD.findall(sentence))
         for term in words & _SWAPS.keys():
-            changes += [({term}, {other}) for other in _SWAPS[term] if other not in words]
+            changes += [(term, other) for other in _SWAPS[term] if other not in words]
     return changes
 
 
@@ -86,8 +86,11 @@ class ToxicWords:
         known = [[numbers[w] for w in traits_of(t) & numbers.keys()] for t in texts]
         of_text = np.repeat(np.arange(len(texts)), [len(k) for k in known])
         word = np.array([i for k in known for i in k], dtype=int)
-        swaps = Counter((numbers[min(a)], numbers[min(b)]) for t in texts for a, b in swapped_sentences(t))
-        left, right = (np.array([s[side] for s in swaps], dtype=int) for side in (0, 1))
+        swaps = Counter(swap for t in texts for swap in swapped_sentences(t))
+        # What each swap takes from a sentence (1) and brings into it (-1).
+        parts = [(n, numbers[w], sign) for n, swap in enumerate(swaps) for name, sign in zip(swap, (1, -1))
+                 for w in traits_of(name) if w in numbers]
+        swap, part, sign = np.array(parts, dtype=int).reshape(-1, 3).T
         times = np.array(list(swaps.values()), dtype=float) * fairness / max(1, sum(swaps.values()))
         weights, base = np.zeros(len(numbers)), 0.0
         balance = np.where(truth == 1, 0.5 / max(1, truth.sum()), 0.5 / max(1, (1 - truth).sum()))
@@ -96,9 +99,8 @@ class ToxicWords:
             odds = base + np.bincount(of_text, weights[word], minlength=len(texts))
             error = balance * (truth - _chance(odds))
             slope = np.bincount(word, error[of_text], minlength=len(numbers)) - 1e-4 * weights
-            change = times * (weights[left] - weights[right])
-            slope -= np.bincount(left, change, minlength=len(numbers))
-            slope += np.bincount(right, change, minlength=len(numbers))
+            change = times * np.bincount(swap, sign * weights[part], minlength=len(times))
+            slope -= np.bincount(part, sign * change[swap], minlength=len(numbers))
             gradient = np.append(slope, error.sum())
             mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
             move = 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
