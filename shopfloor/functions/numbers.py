@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # What may remain after stripping a price: digits with at most one dot.
-_STRIPPED_NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_STRIPPED_NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # A plain decimal number: optional sign, digits, optional dot with digits.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def keep_digits_and_dots(col: Column | str) -> Column:

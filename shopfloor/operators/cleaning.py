@@ -96,6 +96,6 @@ def drop_duplicate_rows(df: DataFrame, order_column: str = "line_no") -> DataFra
     return kept.select(*[_col(c) for c in df.columns])
 
 
-def drop_repeated_deliveries(df: DataFrame, key: str = "row_id") -> DataFrame:
-    """One row per key, for tables where rows sharing a key are exact copies."""
-    return df.dropDuplicates([key])
+def drop_repeated_deliveries(df: DataFrame) -> DataFrame:
+    """One row of each set of exact copies; hashing whole rows needs no sort."""
+    return df.distinct()

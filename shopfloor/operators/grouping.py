@@ -111,4 +111,4 @@ def folded_sales(lines: DataFrame, label: str, key_name: str) -> DataFrame:
     return (per_spelling
             .withColumn(key_name, fold_text(F.col(label)))
             .groupBy(key_name)
-            .agg(F.sum("partial_sales").alias("total_sales")))
+            .agg(F.sum("partial_sales").cast("decimal(28,4)").alias("total_sales")))

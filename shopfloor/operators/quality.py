@@ -12,9 +12,6 @@ from shopfloor.functions.dates import parse_month_day_year
 BAD_ORDER_DATE = "bad_order_date"
 MISSING_SALES = "missing_sales"
 
-# Reference tables up to this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def quarantine_reason(lines: DataFrame) -> DataFrame:
     """Adds ``reason``: why a line cannot be reported, or null when it can."""
@@ -25,22 +22,10 @@ def quarantine_reason(lines: DataFrame) -> DataFrame:
          .when(F.col("sales").isNull(), F.lit(MISSING_SALES)))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unmarked and joined by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def region_state_mismatch(lines: DataFrame, region_states: DataFrame) -> DataFrame:
     """Lines whose region is null, differs from their state's region, or whose
     state is not in the state list.  Comparison is exact."""
-    state_regions = broadcast_if_small(
-        region_states.select(F.col("state").alias("ref_state"),
-                             F.col("region").alias("expected_region")))
+    state_regions = region_states.select(F.col("state").alias("ref_state"), F.col("region").alias("expected_region"))
     joined = lines.select("row_id", "state", "region").join(
         state_regions, F.col("state") == F.col("ref_state"), "left")
     return (joined.where(F.col("region").isNull() | F.col("expected_region").isNull()

@@ -1,35 +1,22 @@
 """One-pass approximate aggregates for very large tables.
 
 * distinct counts per group use HyperLogLog sketches (``hll_sketch_agg``),
-  which merge across tasks in constant memory and count small groups
-  exactly;
-* quantiles use ``percentile_approx`` (rank error at most n / accuracy);
-* heavy hitters by weight keep, in every task, the exact partial totals of
-  its ``m`` largest keys; only those ``m`` rows per task are shuffled.  A
-  key dropped by a task had a partial total no larger than that task's
-  m-th largest, itself at most the task's total weight divided by ``m``,
-  so every merged estimate is low by at most ``total / m``.
+  which merge across tasks in constant memory; groups estimated as small
+  are then counted exactly;
+* quantiles use ``percentile_approx`` (rank error at most n / accuracy).
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Ship this module's code with the Python tasks, so executors need not
-# have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # HyperLogLog size: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
-# Partial totals each task keeps for heavy hitters.
-HEAVY_HITTER_SLOTS = 1000
+# Groups with fewer distinct values than this are counted exactly.
+EXACT_BELOW = 100
 
 
 def approx_distinct(column: str, lg_k: int = HLL_LG_K) -> Column:
@@ -37,6 +24,17 @@ def approx_distinct(column: str, lg_k: int = HLL_LG_K) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
 
 
+def approx_distinct_by_group(df: DataFrame, group: str, column: str, result: str) -> DataFrame:
+    """``group, result``: estimated distinct values per group, exact for small groups."""
+    estimated = df.groupBy(group).agg(approx_distinct(column).alias("estimate"))
+    # The estimate is off by far less than half, so no group below the limit is missed.
+    small = estimated.where(F.col("estimate") < 2 * EXACT_BELOW).select(F.col(group).alias("_small"))
+    exact = (df.select(group, column).join(small, F.col(group).eqNullSafe(F.col("_small")), "left_semi")
+             .groupBy(group).agg(F.count_distinct(column).alias("exact")).withColumnRenamed(group, "_small"))
+    return (estimated.join(exact, F.col(group).eqNullSafe(F.col("_small")), "left")
+            .select(group, F.coalesce("exact", "estimate").alias(result)))
+
+
 def approx_quantile_rows(df: DataFrame, column: str, probabilities: Sequence[float],
                          value_name: str, accuracy: int = 10_000) -> DataFrame:
     """``p, <value_name>``: one estimate per probability, null for an empty input."""
@@ -49,26 +47,11 @@ def approx_quantile_rows(df: DataFrame, column: str, probabilities: Sequence[flo
     return est.select(F.inline(rows))
 
 
-def _partial_top(key: str, weight: str, slots: int):
-    def top_of_task(batches):
-        totals = None
-        for pdf in batches:
-            part = pdf.groupby(key, dropna=False, sort=False)[weight].sum()
-            totals = part if totals is None else totals.add(part, fill_value=0.0)
-        if totals is None or totals.empty:
-            return
-        best = totals.nlargest(slots)
-        yield pd.DataFrame({key: best.index.to_numpy(dtype=object),
-                            "partial": best.to_numpy(dtype="float64")})
-    return top_of_task
-
+def heaviest(df: DataFrame, key: str, weight: str, k: int) -> DataFrame:
+    """``key, estimated_<weight>``: the ``k`` keys with the largest totals, summed as doubles.
 
-def heavy_hitters(df: DataFrame, key: str, weight: str, k: int,
-                  slots: int = HEAVY_HITTER_SLOTS) -> DataFrame:
-    """``key, estimated_<weight>``: the ``k`` keys with the largest estimated totals."""
-    schema = T.StructType([T.StructField(key, df.schema[key].dataType),
-                           T.StructField("partial", T.DoubleType())])
-    partials = (df.select(F.col(key), F.col(weight).cast("double").alias(weight))
-                .mapInPandas(_partial_top(key, weight, slots), schema))
-    estimated = partials.groupBy(key).agg(F.sum("partial").alias(f"estimated_{weight}"))
-    return estimated.orderBy(F.desc(f"estimated_{weight}"), F.asc_nulls_first(key)).limit(k)
+    Every key counts: a grouped sum shrinks to one row per key in each task
+    anyway, and costs less than keeping only the leading keys would.
+    """
+    totals = df.groupBy(key).agg(F.coalesce(F.sum(F.col(weight).cast("double")), F.lit(0.0)).alias(f"estimated_{weight}"))
+    return totals.orderBy(F.desc(f"estimated_{weight}"), F.asc_nulls_first(key)).limit(k)

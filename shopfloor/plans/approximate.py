@@ -21,13 +21,13 @@ def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per region label."""
-    return (read_order_lines(spark, folder).groupBy("region")
-            .agg(sketches.approx_distinct("customer_id").alias("distinct_customers")))
+    return sketches.approx_distinct_by_group(
+        read_order_lines(spark, folder), "region", "customer_id", "distinct_customers")
 
 
 def approx_top_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` product names with the largest estimated sales, in one pass."""
-    return sketches.heavy_hitters(read_order_lines(spark, folder), "product_name", "sales", k)
+    return sketches.heaviest(read_order_lines(spark, folder), "product_name", "sales", k)
 
 
 def approx_order_lines_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -352,7 +352,7 @@ def region_sales_folded(spark: SparkSession, folder: str) -> DataFrame:
 def order_lines_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """One copy of every order line delivered more than once."""
     from shopfloor.operators.cleaning import drop_repeated_deliveries
-    return drop_repeated_deliveries(read_order_lines(spark, folder), "row_id")
+    return drop_repeated_deliveries(read_order_lines(spark, folder))
 
 
 def region_state_mismatch(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,7 +398,7 @@ def ship_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
     value-to-count map per group.
     """
     from shopfloor.operators.cleaning import drop_repeated_deliveries
-    lines = drop_repeated_deliveries(read_order_lines(spark, folder), "row_id")
+    lines = drop_repeated_deliveries(read_order_lines(spark, folder))
     delay = F.datediff(parse_month_day_year("ship_date"), parse_month_day_year("order_date"))
     days = lines.select("ship_mode", delay.alias("days")).where(F.col("days").isNotNull())
     return (days.groupBy("ship_mode").agg(

@@ -15,7 +15,7 @@ from shopfloor.plans.listing_prep import MISSING_TOKENS_SQL
 from shopfloor.plans.order_reports import ORDER_DAY_SQL
 from shopfloor.schemas import LISTING_COLUMNS
 from shopfloor.session import input_tag, work_path
-from shopfloor.sources.tables import table_stream_source
+from shopfloor.sources.tables import table_stream_source, table_version
 from shopfloor.streaming import listings as listing_jobs
 from shopfloor.streaming import order_lines as line_jobs
 from shopfloor.streaming import sinks
@@ -24,9 +24,13 @@ from shopfloor.streaming import sinks
 STATE_VERSION = "2"
 
 
-def stream_locations(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
-    """``(checkpoint, sink)`` folders of a job over one input folder."""
-    base = work_path(spark, "streams", job, input_tag(folder, STATE_VERSION))
+def stream_locations(spark: SparkSession, job: str, folder: str, table: str = "order_lines") -> tuple[str, str]:
+    """``(checkpoint, sink)`` folders of a job over one table.
+
+    A table file that was replaced starts a new stream; a folder that only
+    receives more files continues its stream.
+    """
+    base = work_path(spark, "streams", job, input_tag(folder, STATE_VERSION, table_version(spark, folder, table)))
     return f"{base}/checkpoint", f"{base}/sink"
 
 
@@ -83,7 +87,7 @@ def streaming_null_customer_alerts(spark: SparkSession, folder: str) -> DataFram
 def streaming_listings_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running missing-value counts per listing column."""
     sinks.use_rocksdb_state(spark)
-    checkpoint, sink = stream_locations(spark, "listings_null_counts", folder)
+    checkpoint, sink = stream_locations(spark, "listings_null_counts", folder, "listings")
     source, pattern = table_stream_source(spark, folder, "listings")
     stream = listing_jobs.listing_stream(spark, source, pattern)
     sinks.run_to_end(sinks.start_keyed(listing_jobs.running_missing_counts(stream),

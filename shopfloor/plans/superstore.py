@@ -3,7 +3,8 @@ unreportable lines and running the whole report set on the loaded table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from shopfloor.operators import filters, profiling, quality
 from shopfloor.operators.report_pass import GroupedTotals
 from shopfloor.schemas import ORDER_LINES_SCHEMA
 from shopfloor.session import input_tag, work_path
-from shopfloor.sources.catalog import LoadReport, load_table
-from shopfloor.sources.tables import read_order_lines
+from shopfloor.sources.catalog import LoadReport, check_schema, load_table
+from shopfloor.sources.tables import read_order_lines, table_path
+
+_log = logging.getLogger(__name__)
 
 DATABASE = "superstore"
 TABLE = "superstore_data"
@@ -23,7 +26,12 @@ ORDER_LINES_LOAD_SQL = "SELECT * FROM order_lines"
 
 
 def load_order_lines(spark: SparkSession, folder: str) -> LoadReport:
-    """Load raw order lines as ``superstore.superstore_data`` and report on it."""
+    """Load raw order lines as ``superstore.superstore_data`` and report on it.
+
+    The files' own columns and types are checked first, since reading them
+    with the expected schema would turn a renamed column into nulls.
+    """
+    check_schema(spark.read.parquet(table_path(folder, "order_lines")), ORDER_LINES_SCHEMA)
     return load_table(read_order_lines(spark, folder), DATABASE, TABLE, ORDER_LINES_SCHEMA)
 
 
@@ -51,9 +59,10 @@ def split_quarantine(lines: DataFrame, quarantine_folder: str,
 
 def order_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every line with its quarantine reason, read back from both outputs."""
-    import uuid
     quarantine_folder = work_path(spark, "quarantine", input_tag(folder), uuid.uuid4().hex)
-    split_quarantine(read_order_lines(spark, folder), quarantine_folder)
+    counts = split_quarantine(read_order_lines(spark, folder), quarantine_folder)
+    for row in counts.collect():
+        _log.info("%s order lines: %s", row["rows"], row["reason"] or "accepted")
     accepted = spark.table(f"{DATABASE}.{ACCEPTED_TABLE}").withColumn(
         "reason", F.lit(None).cast("string"))
     return accepted.unionByName(spark.read.parquet(quarantine_folder))
@@ -88,26 +97,20 @@ def sales_reports(lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def run_reports(reports: dict[str, DataFrame],
-                write: Callable[[str, DataFrame], None] | None = None) -> DataFrame:
-    """Row count of every report, as one lazily evaluated union.
-
-    With ``write``, each report is first handed to it (for example to save
-    it as a table) and the counts then read what was written.
-    """
-    parts = []
+def run_reports(reports: dict[str, DataFrame], output: str) -> DataFrame:
+    """Save every report as Parquet under ``output``; returns ``report, rows, location``."""
+    manifest = []
     for name, report in reports.items():
-        if write is not None:
-            write(name, report)
-        parts.append(report.agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("report"), "rows"))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+        location = f"{output}/{name}"
+        report.write.parquet(location)
+        saved = report.sparkSession.read.parquet(location)
+        manifest.append((name, saved.count(), location))
+    spark = next(iter(reports.values())).sparkSession
+    return spark.createDataFrame(manifest, "report string, rows bigint, location string")
 
 
 def sales_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the order lines, then run every report on the loaded table."""
+    """Load the order lines, run every report on the loaded table and say where each is saved."""
     report = load_order_lines(spark, folder)
-    return run_reports(sales_reports(spark.table(report.table)))
+    output = work_path(spark, "reports", input_tag(folder), uuid.uuid4().hex)
+    return run_reports(sales_reports(spark.table(report.table)), output)

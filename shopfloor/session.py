@@ -54,8 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir``; when the session has none, the
     folder already registered with the SparkContext is used, and failing
-    that a folder under the warehouse directory, which a cluster keeps on
-    shared storage.  The chosen folder is registered for
+    that, and only with a local master, a folder under the warehouse
+    directory.  The chosen folder is registered for
     ``DataFrame.checkpoint``.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
@@ -65,6 +65,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             root = os.path.dirname(current.rstrip("/"))
         else:
+            if not sc.master.startswith("local["):
+                raise ValueError("Set spark.checkpoint.dir to a folder that all machines share")
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             root = warehouse.rstrip("/") + "/_checkpoints"
         spark.conf.set(_CHECKPOINT_KEY, root)

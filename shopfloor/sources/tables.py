@@ -1,8 +1,8 @@
 """Readers of the raw retail tables stored as Parquet.
 
 Each table is read with its declared schema, so planning never opens file
-footers to infer one, and a file with a different layout fails loudly
-instead of silently changing column types.  Catalyst pushes filters and
+footers to infer one.  A column missing from the files reads as null, so
+jobs that take in new files check the files' own schema first.  Catalyst pushes filters and
 column selections of the callers down into these scans.
 """
 
@@ -39,6 +39,13 @@ def table_stream_source(spark: SparkSession, folder: str, name: str) -> tuple[st
     return folder, f"{name}.parquet"
 
 
+def table_version(spark: SparkSession, folder: str, name: str) -> str:
+    """Changes when a table stored as one file is replaced; constant for a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines: one row per delivered line, copies included."""
     return spark.read.schema(ORDER_LINES_SCHEMA).parquet(table_path(folder, "order_lines"))

@@ -2,7 +2,7 @@
 
 Raw listing files carry every value as text.  A column is typed:
 
-* bigint when every present value is an integer literal,
+* bigint when every present value is an integer literal within its range,
 * double when every present value is a decimal number,
 * string otherwise,
 
@@ -23,10 +23,10 @@ from pyspark.sql import types as T
 
 from shopfloor.functions.missing import null_if_missing
 
-# Integer literal that fits a bigint (at most 18 digits).
-INTEGER_LITERAL = r"^[+-]?[0-9]{1,18}$"
+# Integer literal; it is read as one only if it also fits a bigint.
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
 # Decimal number, with optional exponent.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _NUMBER_START = r"^[-+.0-9]$"
 
 
@@ -42,7 +42,7 @@ def infer_text_types(df: DataFrame, keep: tuple[str, ...] = ()) -> dict[str, T.D
         # A number starts with a digit, a sign or a dot; testing that first
         # keeps the regular expressions off long free text.
         numeric_start = F.substring(v, 1, 1).rlike(_NUMBER_START)
-        is_int = numeric_start & v.rlike(INTEGER_LITERAL)
+        is_int = numeric_start & v.rlike(INTEGER_LITERAL) & v.try_cast("bigint").isNotNull()
         is_dec = numeric_start & v.rlike(DECIMAL_LITERAL)
         aggs.append(F.count(v).alias(f"p{i}"))
         aggs.append(F.count_if(v.isNotNull() & ~is_int).alias(f"ni{i}"))

@@ -32,7 +32,12 @@ def test_eda_run_holds_every_chart(spark, data_root):
               .groupBy("chart").count().withColumnRenamed("count", "n").collect()}
     assert charts["final_price_histogram"] == 30 and charts["rating_histogram"] == 20
     assert charts["final_price_density"] == 200 and charts["rating_density"] == 200
-    assert charts["final_price_box"] == 1 and 0 < charts["top_categories_by_price"] <= 10
+    assert 0 < charts["top_categories_by_price"] <= 10
+    rows = listing_eda.listings_eda_run(spark, folder)
+    box = {r["label"]: r["value"] for r in rows.where("chart = 'final_price_box'").collect()}
+    assert box == {k: float(v) for k, v in listing_eda.final_price_box_stats(spark, folder).first().asDict().items()}
+    bars = [(r["item"], r["label"], r["value"]) for r in rows.where("chart = 'top_categories_by_price'").orderBy("item").collect()]
+    assert bars == [tuple(r) for r in listing_prep.top_categories_by_price(spark, folder).collect()]
     assert charts["price_rating_scatter"] > 0 and charts["difference_popularity_scatter"] > 0
 
 

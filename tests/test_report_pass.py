@@ -35,7 +35,10 @@ def test_one_pass_reports_equal_the_direct_ones(spark, data_root):
 def test_report_run_counts_every_report(spark, data_root):
     from shopfloor.plans import order_reports, superstore
     folder = os.path.join(data_root, "odd")
-    manifest = {r["report"]: r["rows"] for r in superstore.sales_report_run(spark, folder).collect()}
+    saved = superstore.sales_report_run(spark, folder).collect()
+    manifest = {r["report"]: r["rows"] for r in saved}
+    regions = spark.read.parquet({r["report"]: r["location"] for r in saved}["sales_by_region"])
+    assert canonical(regions.collect()) == canonical(order_reports.sales_by_region(spark, folder).collect())
     direct = {
         "west_region_lines": order_reports.west_region_lines,
         "furniture_lines": order_reports.furniture_lines,

@@ -23,14 +23,11 @@ def test_heavy_hitters_within_error_bound(spark, data_root):
             assert name in got
 
 
-def test_heavy_hitters_with_few_slots_per_task(spark):
-    from shopfloor.operators.sketches import heavy_hitters
-    rows = [("hot", 100.0)] * 50 + [(f"k{i}", 1.0) for i in range(500)] + [(None, 30.0)] * 3
+def test_heaviest_counts_every_key(spark):
+    from shopfloor.operators.sketches import heaviest
+    rows = [("hot", 100.0)] * 50 + [(f"k{i}", 1.0) for i in range(500)] + [(None, 30.0)] * 3 + [("back", -5.0), ("back", 9.0)]
     df = spark.createDataFrame(rows, "name string, w double").repartition(5)
-    got = {r[0]: r[1] for r in heavy_hitters(df, "name", "w", 2, slots=20).collect()}
-    total = sum(w for _, w in rows)
-    assert abs(got["hot"] - 5000.0) <= total / 20
-    assert None in got
+    assert [tuple(r) for r in heaviest(df, "name", "w", 3).collect()] == [("hot", 5000.0), (None, 90.0), ("back", 4.0)]
 
 
 def test_distinct_customers_close_and_exact_when_small(spark, data_root):
