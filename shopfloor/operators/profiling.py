@@ -105,7 +105,7 @@ def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None,
 
     Quartiles are exact and interpolate linearly at ``p * (n - 1)`` (see
     :func:`shopfloor.operators.quantiles.exact_quantiles`), or with
-    ``approximate`` one-pass estimates within n/10000 ranks.  A column with
+    ``approximate`` one-pass estimates within n/1000 ranks.  A column with
     no values gives count 0 and nulls.
     """
     names = list(columns) if columns is not None else numeric_columns(df, exclude)

@@ -1,194 +1,194 @@
 """Exact and approximate quantiles that scale past one task.
 
-Exact quantiles (linear interpolation at position ``p * (n - 1)`` of the
-sorted non-null values) take two distributed passes, and neither holds a
-whole column in one place:
-
-1. one aggregate computes ``n`` and, with ``percentile_approx``, a narrow
-   value bracket ``[a, b]`` around each wanted rank;
-2. each value ``<= b`` is tagged with the brackets it serves; values below
-   ``a`` are only flagged as such, so that after a partial count per
-   distinct value they collapse to one row per task.
-   A window per bracket then turns running counts into exact global ranks
-   and the values at the two neighbouring ranks are picked.
-
-The bracket spans about ``6 / accuracy`` of the column, so the window of a
-bracket sees a bounded slice of the data; ties collapse into one row per
-distinct value before it, so a value repeated a billion times costs one
-row.  If a bracket misses its ranks (the sketch guarantee makes this
-unexpected), both passes are repeated for that quantile with a bracket
-sixteen times wider, and only after that keeps missing over the whole
-column, which is still exact, only slower.  Only the picked values, at most
-two per wanted quantile, reach the driver.
+Both start from KLL sketches, which hold a bounded sample of a column's values.
+Tasks are put into groups, about the square root of their number, and sketches
+merge first within a group and then across groups, so that no task has to merge
+a sketch of every other task.  One scan serves all columns.
+
+Exact quantiles (linear interpolation at position ``p * (n - 1)`` of the sorted
+non-null values) repeat two steps until the wanted rank is settled:
+
+1. the sketch proposes a narrow span of values that should hold the rank;
+2. the next scan counts the values below, at the ends of and inside the span,
+   which shows exactly where the rank lies, and sketches the inside.
+
+A sketch of no more values than its size keeps them all, so a span that small
+gives the value itself.  Ends of a span are counted apart from its inside, so a
+value repeated a billion times is settled as soon as it becomes an end.  Each
+scan shrinks the span some hundredfold, a span that missed is replaced by the
+side on which the counts put the rank, and no task ever sorts a share of the
+column.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative rank error of the bracketing sketch; a bracket spans about
-# 6 / DEFAULT_ACCURACY of the values of its column.
-DEFAULT_ACCURACY = 100_000
-# Accuracy of approximate quantiles: rank error at most n / 10000.
-APPROX_ACCURACY = 10_000
+# Values a sketch keeps for exact quantiles; rank error about 0.1% of the span.
+SKETCH_SIZE = 4096
+# The same for approximate quantiles; rank error about 0.04%, 0.1% is never reached in practice.
+APPROX_SKETCH_SIZE = 16384
+
+Span = tuple  # (column, low, high); an end that is None is open
+
+
+@dataclass
+class _Rank:
+    """The value at 0-based position ``rank`` of a column, known to lie inside ``outer``."""
+
+    rank: int
+    span: Span
+    outer: Span
+    value: float | None = None
 
 
 def _value(column: str) -> Column:
     return F.col(f"`{column}`").cast("double")
 
 
-def _interpolate(lo: float, hi: float, frac: float) -> float:
-    if frac == 0.0 or lo == hi:
-        return lo
-    return lo + (hi - lo) * frac
-
-
-class _Target:
-    """One wanted quantile of one column."""
-
-    def __init__(self, ci: int, j: int, n: int, p: float, a: float | None, b: float | None):
-        self.ci, self.j, self.n = ci, j, n
-        self.pos = p * (n - 1)
-        self.r0 = math.floor(self.pos)
-        self.r1 = min(math.ceil(self.pos), n - 1)
-        self.a, self.b = a, b
-        self.v0 = self.v1 = None
-
-    @property
-    def done(self) -> bool:
-        return self.v0 is not None and self.v1 is not None
-
-
-def _pick(df: DataFrame, columns: list[str], targets: list[_Target]) -> None:
-    """Pass 2: exact values at ranks r0 and r1 of every target."""
-    branches = []
-    for ci, c in enumerate(columns):
-        mine = [t for t in targets if t.ci == ci]
-        if not mine:
-            continue
-        v = _value(c)
-        tags = []
-        for t in mine:
-            keep = v.isNotNull() if t.b is None else (v <= F.lit(t.b))
-            below = F.lit(False) if t.a is None else (v < F.lit(t.a))
-            shown = F.when(~below, v)
-            tags.append(F.when(keep, F.struct(F.lit(t.j).alias("j"), below.alias("below"),
-                                              shown.alias("v"))))
-        branches.append(
-            df.where(v.isNotNull())
-              .select(F.lit(ci).alias("ci"), F.explode(F.array_compact(F.array(*tags))).alias("t"))
-              .select("ci", "t.j", "t.below", "t.v"))
-    tagged = branches[0]
-    for branch in branches[1:]:
-        tagged = tagged.unionByName(branch)
-
-    def lookup(attr: str) -> Column:
-        expr = None
-        for t in targets:
-            cond = (F.col("ci") == t.ci) & (F.col("j") == t.j)
-            value = F.lit(getattr(t, attr))
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        return expr
-
-    # Values below the bracket form one group per task and bracket; it sorts first.
-    w = (Window.partitionBy("ci", "j").orderBy(F.desc("below"), F.asc("v"))
-         .rowsBetween(Window.unboundedPreceding, 0))
-    ranked = (tagged.groupBy("ci", "j", "below", "v").agg(F.count(F.lit(1)).alias("k"))
-              .withColumn("last_rank", F.sum("k").over(w) - 1)
-              .withColumn("first_rank", F.col("last_rank") - F.col("k") + 1)
-              .withColumn("r0", lookup("r0")).withColumn("r1", lookup("r1")))
-    picked = ranked.where(
-        F.col("r0").between(F.col("first_rank"), F.col("last_rank"))
-        | F.col("r1").between(F.col("first_rank"), F.col("last_rank"))
-    ).select("ci", "j", "below", "v", "first_rank", "last_rank").collect()
-
-    for t in targets:
-        for row in picked:
-            if row["ci"] != t.ci or row["j"] != t.j or row["below"]:
-                continue
-            if row["first_rank"] <= t.r0 <= row["last_rank"]:
-                t.v0 = row["v"]
-            if row["first_rank"] <= t.r1 <= row["last_rank"]:
-                t.v1 = row["v"]
+def _merged(df: DataFrame, counts: dict[str, Column], sketched: dict[str, Column], size: int) -> DataFrame:
+    """One row with sums of the ``counts`` and one sketch of each column of ``sketched``."""
+    inputs = [c.alias(name) for name, c in {**counts, **sketched}.items()]
+    # Group g holds the 2g + 1 tasks numbered from g * g on.
+    by_task = df.select(*inputs, F.floor(F.sqrt(F.spark_partition_id())).alias("task_group"))
+    grouped = by_task.groupBy("task_group").agg(
+        *[F.sum(name).alias(name) for name in counts],
+        *[F.kll_sketch_agg_double(name, F.lit(size)).alias(name) for name in sketched])
+    return grouped.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts],
+        *[F.kll_merge_agg_double(name, F.lit(size)).alias(name) for name in sketched])
+
+
+def _measure(df: DataFrame, spans: list[Span], size: int) -> dict[Span, dict]:
+    """Exact counts below, at the ends of and inside each span, and a sketch of the inside."""
+    counts, sketched = {}, {}
+    for i, (column, low, high) in enumerate(spans):
+        v = F.when(~F.isnan(_value(column)), _value(column))
+        inside = v.isNotNull()
+        if low is not None:
+            inside &= v > F.lit(low)
+        if high is not None:
+            inside &= v < F.lit(high)
+        no = F.lit(False)
+        for name, test in {
+            "below": no if low is None else v < F.lit(low),
+            "at_low": no if low is None else v == F.lit(low),
+            "inside": inside,
+            "at_high": no if high is None or high == low else v == F.lit(high),
+            "nan": F.isnan(_value(column)),
+        }.items():
+            counts[f"{name}{i}"] = F.when(test, 1).otherwise(0)
+        sketched[f"sketch{i}"] = F.when(inside, v)
+    row = _merged(df, counts, sketched, size).first()
+    names = ("below", "at_low", "inside", "at_high", "nan", "sketch")
+    return {span: {name: row[f"{name}{i}"] for name in names} for i, span in enumerate(spans)}
+
+
+def _settle(t: _Rank, found: dict, size: int) -> tuple[float, float] | None:
+    """Place a rank by the counts of its span; returns the sketch positions to look up, if any."""
+    column, low, high = t.span
+    inner = t.rank - found["below"] - found["at_low"]
+    if t.rank < found["below"]:
+        t.span = t.outer = (column, t.outer[1], low)
+    elif inner < 0:
+        t.value = low
+    elif inner < found["inside"]:
+        t.outer = t.span
+        position = (inner + 0.5) / found["inside"]
+        if found["inside"] <= size:
+            return position, position
+        # Neighbouring ranks fall on the same steps and so share a span.
+        step = 8 / size
+        start = math.floor(position / step) - 1
+        return max(0.0, start * step), min(1.0, (start + 3) * step)
+    elif inner < found["inside"] + found["at_high"]:
+        t.value = high
+    else:
+        t.span = t.outer = (column, high, t.outer[2])
+    return None
+
+
+def _exact_ranks(df: DataFrame, ranks: list[_Rank], found: dict[Span, dict], size: int) -> None:
+    """Fill in the value of every rank; ``found`` holds the counts of their first spans."""
+    while True:
+        lookups = []
+        for t in ranks:
+            measured = found[t.span]
+            positions = _settle(t, measured, size)
+            if positions:
+                lookups.append((t, measured, positions))
+        if lookups:
+            row = df.sparkSession.sql("SELECT 1").select(*[
+                F.kll_sketch_get_quantile_double(F.lit(bytes(m["sketch"])), F.array(*map(F.lit, positions)))
+                for _, m, positions in lookups]).first()
+            for (t, m, _), (low, high) in zip(lookups, row):
+                if m["inside"] <= size:
+                    t.value = low
+                else:
+                    t.span = (t.span[0], low, high)
+        ranks = [t for t in ranks if t.value is None]
+        if not ranks:
+            return
+        found = _measure(df, list(dict.fromkeys(t.span for t in ranks)), size)
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> dict[str, list[float | None]]:
+                    sketch_size: int = SKETCH_SIZE) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles of each column, as ``{column: [q_p, ...]}``.
 
-    Nulls are ignored; a column without values gives ``None`` for every p.
+    Nulls are ignored and NaN counts as the largest value; a column without
+    values gives ``None`` for every p.
     """
-    cols = list(columns)
-    probs = [float(p) for p in probabilities]
+    cols = list(dict.fromkeys(columns))
     if not cols:
         return {}
-    targets = _bracket(df, cols, probs, list(range(len(cols))), 3.0 / accuracy, accuracy)
-    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
-    spread = 3.0 / accuracy
-    pending = targets
-    while pending:
-        _pick(df, cols, pending)
-        missed = [t for t in pending if not t.done]
-        if not missed:
-            break
-        spread *= 16
-        if spread >= 0.5:
-            for t in missed:
-                t.a = t.b = None
-            _pick(df, cols, missed)
-            break
-        wider = _bracket(df, cols, probs, sorted({t.ci for t in missed}), spread, accuracy)
-        bounds = {(t.ci, t.j): (t.a, t.b) for t in wider}
-        for t in missed:
-            t.a, t.b = bounds[(t.ci, t.j)]
-        pending = missed
-    for t in targets:
-        result[cols[t.ci]][t.j] = _interpolate(t.v0, t.v1, t.pos - t.r0)
-    return result
-
-
-def _bracket(df: DataFrame, cols: list[str], probs: list[float], column_ids: list[int],
-             spread: float, accuracy: int) -> list[_Target]:
-    """Pass 1: count and a sketch bracket of +-``spread`` around each wanted rank."""
-    bracket_ps: list[float] = []
-    for p in probs:
-        bracket_ps += [max(0.0, p - spread), min(1.0, p + spread)]
-    aggs = []
-    for i in column_ids:
-        v = _value(cols[i])
-        aggs.append(F.count(v).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(v, bracket_ps, accuracy).alias(f"b{i}"))
-    first = df.agg(*aggs).first()
-    targets = []
-    for i in column_ids:
-        n = first[f"n{i}"]
-        if not n:
-            continue
-        bounds = first[f"b{i}"]
-        for j, p in enumerate(probs):
-            targets.append(_Target(i, j, n, p, bounds[2 * j], bounds[2 * j + 1]))
-    return targets
-
-
-def exact_medians(df: DataFrame, columns: Sequence[str],
-                  accuracy: int = DEFAULT_ACCURACY) -> dict[str, float | None]:
+    found = _measure(df, [(c, None, None) for c in cols], sketch_size)
+    ranks: dict[tuple[str, int], _Rank] = {}
+    positions = {}
+    for c in cols:
+        whole = (c, None, None)
+        numbers = found[whole]["inside"]
+        n = numbers + found[whole]["nan"]
+        positions[c] = [float(p) * (n - 1) for p in probabilities] if n else []
+        for r in {edge for pos in positions[c] for edge in (math.floor(pos), math.ceil(pos))}:
+            ranks[c, r] = _Rank(r, whole, whole, None if r < numbers else math.nan)
+    _exact_ranks(df, [t for t in ranks.values() if t.value is None], found, sketch_size)
+
+    def interpolated(c: str, pos: float) -> float:
+        low, high = ranks[c, math.floor(pos)].value, ranks[c, math.ceil(pos)].value
+        return low if low == high else low + (high - low) * (pos - math.floor(pos))
+
+    return {c: [interpolated(c, pos) for pos in positions[c]] or [None] * len(probabilities) for c in cols}
+
+
+def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Exact median of each column (mean of the two middle values for even counts)."""
-    found = exact_quantiles(df, columns, [0.5], accuracy)
-    return {c: found[c][0] for c in columns}
+    return {c: found[0] for c, found in exact_quantiles(df, columns, [0.5]).items()}
 
 
-def approx_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
-                     accuracy: int = APPROX_ACCURACY) -> dict[str, list[float | None]]:
-    """Quantile estimates in one pass; each is an input value within n/accuracy ranks."""
-    cols = list(columns)
-    if not cols:
+def quantile_estimates(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """One row with an array of estimates per column, null for a column without values.
+
+    Takes one scan; each estimate is an input value within a thousandth of the ranks.
+    """
+    values = {c: _value(c) for c in columns}
+    numbers = {f"n{i}": F.when(v.isNotNull() & ~F.isnan(v), 1).otherwise(0) for i, v in enumerate(values.values())}
+    sketched = {f"sketch{i}": v for i, v in enumerate(values.values())}
+    ps = F.array(*[F.lit(float(p)) for p in probabilities])
+    return _merged(df, numbers, sketched, APPROX_SKETCH_SIZE).select(*[
+        F.when(F.col(f"n{i}") > 0, F.kll_sketch_get_quantile_double(f"sketch{i}", ps)).alias(c)
+        for i, c in enumerate(values)])
+
+
+def approx_quantiles(df: DataFrame, columns: Sequence[str],
+                     probabilities: Sequence[float]) -> dict[str, list[float | None]]:
+    """The row of :func:`quantile_estimates` as ``{column: [q_p, ...]}``."""
+    if not columns:
         return {}
-    probs = [float(p) for p in probabilities]
-    row = df.agg(*[F.percentile_approx(_value(c), probs, accuracy).alias(f"q{i}")
-                   for i, c in enumerate(cols)]).first()
-    return {c: (list(row[f"q{i}"]) if row[f"q{i}"] is not None else [None] * len(probs))
-            for i, c in enumerate(cols)}
+    row = quantile_estimates(df, columns, probabilities).first()
+    return {c: list(row[c]) if row[c] is not None else [None] * len(probabilities) for c in columns}

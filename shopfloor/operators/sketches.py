@@ -3,7 +3,7 @@
 * distinct counts per group use HyperLogLog sketches (``hll_sketch_agg``),
   which merge across tasks in constant memory; groups estimated as small
   are then counted exactly;
-* quantiles use ``percentile_approx`` (rank error at most n / accuracy).
+* quantiles use KLL sketches (see ``quantiles``).
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.operators.quantiles import quantile_estimates
+
 # HyperLogLog size: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
 # Groups with fewer distinct values than this are counted exactly.
@@ -36,11 +38,11 @@ def approx_distinct_by_group(df: DataFrame, group: str, column: str, result: str
 
 
 def approx_quantile_rows(df: DataFrame, column: str, probabilities: Sequence[float],
-                         value_name: str, accuracy: int = 10_000) -> DataFrame:
+                         value_name: str) -> DataFrame:
     """``p, <value_name>``: one estimate per probability, null for an empty input."""
     probs = [float(p) for p in probabilities]
     ps = F.array(*[F.lit(p) for p in probs])
-    est = df.agg(F.percentile_approx(F.col(column).cast("double"), probs, accuracy).alias("q"))
+    est = quantile_estimates(df, [column], probs).withColumnRenamed(column, "q")
     rows = F.transform(F.sequence(F.lit(1), F.lit(len(probs))),
                        lambda i: F.struct(F.element_at(ps, i).alias("p"),
                                           F.element_at(F.col("q"), i).alias(value_name)))

@@ -32,12 +32,14 @@ def test_matches_brute_force_with_ties_and_nulls(spark, seed):
     assert np.allclose(got, want, rtol=0, atol=1e-9)
 
 
-def test_brackets_that_miss_still_give_exact_answers(spark):
-    # accuracy 1 makes the first-pass brackets useless, forcing the fallback.
-    values = [float(v) for v in range(1, 1001)] * 2
-    got = exact_quantiles(_frame(spark, values), ["x"], [0.1, 0.5, 0.9], accuracy=1)["x"]
-    want = np.quantile(np.array(values), [0.1, 0.5, 0.9], method="linear")
-    assert np.allclose(got, want)
+@pytest.mark.parametrize("hot_share", [0.0, 0.6])
+def test_small_sketches_narrow_down_over_several_scans(spark, hot_share):
+    rng = random.Random(3)
+    values = [7.0 if rng.random() < hot_share else rng.uniform(-100, 100) for _ in range(20000)]
+    probs = [0.0, 0.1, 0.5, 0.9, 1.0]
+    df = _frame(spark, values).repartition(9)
+    got = exact_quantiles(df, ["x"], probs, sketch_size=64)["x"]
+    assert np.allclose(got, np.quantile(values, probs), rtol=0, atol=1e-9)
 
 
 def test_several_columns_in_one_call(spark):
@@ -55,26 +57,29 @@ def test_approximate_quantiles_are_input_values_within_rank_error(spark):
         assert abs(values.index(q) - p * len(values)) <= 0.001 * len(values)
 
 
-def test_brackets_that_miss_are_widened(spark, monkeypatch):
+def test_spans_that_miss_are_replaced_by_the_right_side(spark, monkeypatch):
     from shopfloor.operators import quantiles
-    real = quantiles._bracket
-    spreads = []
-
-    def first_bracket_off_target(df, cols, probs, ids, spread, accuracy):
-        spreads.append(spread)
-        targets = real(df, cols, probs, ids, spread, accuracy)
-        if len(spreads) == 1:
-            for t in targets:
-                t.a = t.b = 1000.0
-        return targets
-
-    monkeypatch.setattr(quantiles, "_bracket", first_bracket_off_target)
+    real = quantiles._settle
+    misled = []
+
+    def first_span_off_target(t, found, size):
+        positions = real(t, found, size)
+        if positions and found["inside"] > size and t not in misled:
+            misled.append(t)
+            return (0.7, 0.8) if positions[0] < 0.5 else (0.1, 0.2)
+        return positions
+
+    monkeypatch.setattr(quantiles, "_settle", first_span_off_target)
     values = [float(v) for v in range(1, 1001)]
     probs = [0.1, 0.25, 0.5, 0.9]
-    got = exact_quantiles(_frame(spark, values), ["x"], probs)["x"]
-    want = np.quantile(np.array(values), probs, method="linear")
-    assert np.allclose(got, want)
-    assert len(spreads) == 2 and spreads[1] == 16 * spreads[0]
+    got = exact_quantiles(_frame(spark, values), ["x"], probs, sketch_size=200)["x"]
+    assert np.allclose(got, np.quantile(values, probs))
+    assert misled
+
+
+def test_nan_counts_as_the_largest_value(spark):
+    got = exact_quantiles(_frame(spark, [1.0, 2.0, float("nan")]), ["x"], [0.0, 0.5, 1.0])["x"]
+    assert got[:2] == [1.0, 2.0] and np.isnan(got[2])
 
 
 def test_infinite_values_are_ranked_like_any_other(spark):
