@@ -41,6 +41,14 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]
     return {c: found.get(c) for c in cols}
 
 
+def columns_with_gaps(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The columns that hold a null anywhere; only these need a fill value."""
+    if not columns:
+        return []
+    row = df.agg(*[F.count_if(_col(c).isNull()) for c in columns]).first()
+    return [c for c, nulls in zip(columns, row) if nulls]
+
+
 def fill_medians(df: DataFrame, columns: Sequence[str] | None = None,
                  exclude: Sequence[str] = ()) -> DataFrame:
     """Numeric columns become double with nulls replaced by the exact median.
@@ -51,8 +59,8 @@ def fill_medians(df: DataFrame, columns: Sequence[str] | None = None,
     names = list(columns) if columns is not None else [
         f.name for f in df.schema.fields
         if isinstance(f.dataType, T.NumericType) and f.name not in set(exclude)]
-    medians = exact_medians(df, names)
-    return fill_values(df, {n: medians[n] for n in names}, cast="double")
+    medians = exact_medians(df, columns_with_gaps(df, names))
+    return fill_values(df, dict.fromkeys(names) | medians, cast="double")
 
 
 def fill_modes(df: DataFrame, columns: Sequence[str] | None = None,
@@ -61,7 +69,7 @@ def fill_modes(df: DataFrame, columns: Sequence[str] | None = None,
     names = list(columns) if columns is not None else [
         f.name for f in df.schema.fields
         if isinstance(f.dataType, T.StringType) and f.name not in set(exclude)]
-    return fill_values(df, column_modes(df, names))
+    return fill_values(df, column_modes(df, columns_with_gaps(df, names)))
 
 
 def fill_values(df: DataFrame, values: dict, cast: str | None = None) -> DataFrame:

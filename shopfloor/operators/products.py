@@ -21,6 +21,7 @@ whole-row shuffle of step 3 runs once and later stages never replay it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions.numbers import plain_decimal_number, price_number
-from shopfloor.operators.cleaning import column_modes, drop_duplicate_rows, fill_values
+from shopfloor.operators.cleaning import column_modes, columns_with_gaps, drop_duplicate_rows, fill_values
 from shopfloor.operators.quantiles import exact_medians
 from shopfloor.operators.ranking import top_k
 from shopfloor.session import stage_table
@@ -51,12 +52,13 @@ def fill_gaps(typed: DataFrame, order_column: str = "line_no") -> DataFrame:
     fields = _fields(typed, order_column)
     numeric = [f.name for f in fields if isinstance(f.dataType, T.NumericType)]
     text = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
+    gaps = set(columns_with_gaps(typed, numeric + text))
     # Independent statistics: run their Spark jobs side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        medians_job = pool.submit(exact_medians, typed, numeric)
-        modes_job = pool.submit(column_modes, typed, text)
+        medians_job = pool.submit(exact_medians, typed, [c for c in numeric if c in gaps])
+        modes_job = pool.submit(column_modes, typed, [c for c in text if c in gaps])
         medians, modes = medians_job.result(), modes_job.result()
-    return fill_values(fill_values(typed, medians, cast="double"), modes)
+    return fill_values(fill_values(typed, dict.fromkeys(numeric) | medians, cast="double"), modes)
 
 
 def deduplicated_listings(typed: DataFrame, order_column: str = "line_no") -> DataFrame:
@@ -65,17 +67,24 @@ def deduplicated_listings(typed: DataFrame, order_column: str = "line_no") -> Da
 
 
 def clean_products(typed: DataFrame, order_column: str = "line_no",
-                   stage: bool = True) -> DataFrame:
-    """The cleaned feature table: every input column, then the derived ones."""
-    return clean_filled(fill_gaps(typed, order_column), order_column, stage)
+                   keep: Sequence[str] | None = None) -> DataFrame:
+    """The cleaned feature table: every input column, then the derived ones.
+
+    ``keep`` names the text columns that the caller needs besides the order
+    column, prices and ratings; the others then decide which rows are copies,
+    but are not written to the staged table.
+    """
+    return clean_filled(fill_gaps(typed, order_column), order_column, keep)
 
 
 def clean_filled(filled: DataFrame, order_column: str = "line_no",
-                 stage: bool = True) -> DataFrame:
+                 keep: Sequence[str] | None = None) -> DataFrame:
     """Stages 3-7 on listings whose gaps are already filled."""
     deduped = drop_duplicate_rows(filled, order_column)
-    if stage:
-        deduped = stage_table(deduped, "deduplicated_listings")
+    if keep is not None:
+        needed = {order_column, *PRICE_COLUMNS, *RATING_COLUMNS, *keep}
+        deduped = deduped.select(*[F.col(f"`{c}`") for c in deduped.columns if c in needed])
+    deduped = stage_table(deduped, "deduplicated_listings")
     types = {f.name: f.dataType for f in deduped.schema.fields}
 
     parsed = deduped

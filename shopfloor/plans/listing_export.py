@@ -3,12 +3,14 @@ them and write the cleaned table as CSV."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shopfloor.operators import products, profiling
+from shopfloor.session import stage_table
 from shopfloor.sources.csv_files import read_csv_text, read_listing_csv, write_csv
 from shopfloor.sources.text_types import typed_listings
 
@@ -32,27 +34,28 @@ def read_typed_listing_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_cleaned_listings(spark: SparkSession, input_folder: str, output_folder: str,
-                            mode: str = "overwrite", order_column: str = "line_no") -> ExportReport:
-    """Read, profile, clean and write the listings; a rerun replaces the output folder.
+                            order_column: str = "line_no") -> ExportReport:
+    """Read, profile, clean and write the listings.
 
-    Rows are written in file order, without the order column and without
-    an index.
+    Every run writes its own new folder inside ``output_folder``, and the report
+    names it: readers switch to the new export as a whole, and earlier ones stay
+    until their owner removes them.  Rows are written in file order, without the
+    order column and without an index.  The CSV files are parsed once.
     """
-    typed = typed_listings(read_csv_text(spark, input_folder), order_column)
-    shape = profiling.table_shape(typed, exclude=[order_column]).first()
+    raw = stage_table(read_csv_text(spark, input_folder), "listing_text")
+    typed = typed_listings(raw, order_column)
     info = profiling.column_info(typed, exclude=[order_column]).collect()
-    nulls = profiling.null_counts(typed, exclude=[order_column], with_percent=False).collect()
+    rows = typed.count()
     duplicates = profiling.duplicate_row_count(typed, exclude=[order_column]).first()
     filled = products.fill_gaps(typed, order_column)
     nulls_after = profiling.null_counts(filled, exclude=[order_column], with_percent=False).collect()
-    cleaned = products.clean_filled(filled, order_column)
-    out = cleaned.orderBy(order_column).drop(order_column)
-    write_csv(out, output_folder, mode)
+    out = products.clean_filled(filled, order_column).orderBy(order_column).drop(order_column)
+    output = f"{output_folder.rstrip('/')}/export-{uuid.uuid4().hex}"
+    write_csv(out, output)
     return ExportReport(
-        output=output_folder, schema=out.schema,
-        shape=(shape["n_rows"], shape["n_columns"]),
+        output=output, schema=out.schema, shape=(rows, len(info)),
         column_types=[(r["column_name"], r["data_type"]) for r in info],
-        nulls_before={r["column_name"]: r["null_count"] for r in nulls},
+        nulls_before={r["column_name"]: rows - r["non_null_count"] for r in info},
         duplicate_rows=duplicates["duplicate_rows"],
         nulls_after_fill={r["column_name"]: r["null_count"] for r in nulls_after})
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.functions.missing import MISSING_TOKENS
+from shopfloor.functions.missing import MISSING_TOKENS, null_if_missing
 from shopfloor.functions.numbers import plain_decimal_number, price_number
 from shopfloor.operators import cleaning, products, profiling
 from shopfloor.schemas import LISTING_DATA_COLUMNS
@@ -126,7 +126,7 @@ TITLE_PRICE_PREVIEW_SQL = (
     f"SELECT line_no, title, final_price FROM ({DEDUPED_LISTINGS_SQL}) ORDER BY line_no LIMIT 5")
 
 LISTING_PRICE_PARSE_SQL = (f"SELECT line_no, {_price_sql('initial_price')} AS initial_price, "
-                           f"{_price_sql('final_price')} AS final_price FROM listings")
+                           f"{_price_sql('final_price')} AS final_price FROM ({TYPED_LISTINGS_SQL})")
 
 LISTING_RATING_COERCE_SQL = (f"SELECT line_no, {_plain_sql('rating')} AS rating, "
                              f"{_plain_sql('ratings_count')} AS ratings_count FROM listings")
@@ -159,9 +159,9 @@ def typed(spark: SparkSession, folder: str) -> DataFrame:
     return typed_listings(read_listings(spark, folder))
 
 
-def cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned product feature table."""
-    return products.clean_products(typed(spark, folder))
+def cleaned(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
+    """The cleaned product feature table, with only the text columns in ``keep`` when given."""
+    return products.clean_products(typed(spark, folder), keep=keep)
 
 
 def listings_head(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,10 +222,9 @@ def title_price_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_price_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Both listing prices read by the stripping rule, no filling."""
+    """Both listing prices read by the stripping rule, missing-value tokens as null, no filling."""
     raw = read_listings(spark, folder)
-    return raw.select("line_no", price_number("initial_price").alias("initial_price"),
-                      price_number("final_price").alias("final_price"))
+    return raw.select("line_no", *[price_number(null_if_missing(c)).alias(c) for c in products.PRICE_COLUMNS])
 
 
 def listing_rating_coerce(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +241,7 @@ def clean_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaned_feature_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The eight-column feature view of the first five cleaned rows."""
-    view = cleaned(spark, folder).select(
+    view = cleaned(spark, folder, ["title"]).select(
         "line_no", "title", "initial_price", "final_price", "price_difference", "rating",
         "ratings_count", "popularity_score", "total_amount")
     return products.first_rows(view, 5)
@@ -255,12 +254,12 @@ def cleaned_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_avg_price(spark: SparkSession, folder: str) -> DataFrame:
     """Mean cleaned final price per category, highest first."""
-    return products.category_avg_price(cleaned(spark, folder))
+    return products.category_avg_price(cleaned(spark, folder, ["category"]))
 
 
 def top_categories_by_price(spark: SparkSession, folder: str) -> DataFrame:
     """The ten categories with the highest mean cleaned final price."""
-    return products.top_categories_by_price(cleaned(spark, folder), 10)
+    return products.top_categories_by_price(cleaned(spark, folder, ["category"]), 10)
 
 
 def folded_category_avg_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,7 +271,7 @@ def folded_category_avg_price(spark: SparkSession, folder: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
     from shopfloor.functions.text import fold_text
-    per_label = (cleaned(spark, folder).where(F.col("category").isNotNull())
+    per_label = (cleaned(spark, folder, ["category"]).where(F.col("category").isNotNull())
                  .groupBy("category").agg(F.sum("final_price").alias("price_sum"),
                                           F.count("final_price").alias("prices")))
     merged = (per_label.withColumn("category_key", fold_text(F.col("category")))

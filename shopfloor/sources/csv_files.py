@@ -67,9 +67,9 @@ def read_listing_csv(spark: SparkSession, folder: str, multiline: bool = True,
     return typed_listings(read_csv_text(spark, folder, multiline), order_column)
 
 
-def write_csv(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as UTF-8 CSV with a header, doubled quotes and untrimmed values.
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Write ``df`` to a new folder as UTF-8 CSV with a header, doubled quotes and untrimmed values.
 
     Row order within and across part files follows the order of ``df``.
     """
-    df.write.mode(mode).options(**_WRITE_OPTIONS).csv(folder)
+    df.write.options(**_WRITE_OPTIONS).csv(folder)

@@ -24,11 +24,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def keyed_batch_writer(target: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch's changed keys to ``batch_id=N``.
 
-    A replayed batch overwrites its own folder, so a failure between the
-    write and the checkpoint commit never duplicates rows.
+    A batch replayed after a failure adds the same rows to its folder again,
+    which :func:`latest_per_key` reads as one.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
     return write
 
 

@@ -38,13 +38,15 @@ def test_listing_csv_files_read_back_as_typed_table(spark, data_root, scratch):
     assert canonical(got.collect()) == canonical(want.collect())
 
 
-def test_export_writes_cleaned_rows_and_rerun_replaces(spark, data_root, scratch):
+def test_export_writes_cleaned_rows_and_rerun_leaves_earlier_files(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     csv_folder = os.path.join(scratch, "in")
     write_csv(read_listings(spark, folder), csv_folder)
     out = os.path.join(scratch, "out")
     report = export_cleaned_listings(spark, csv_folder, out)
-    export_cleaned_listings(spark, csv_folder, out)
+    again = export_cleaned_listings(spark, csv_folder, out)
+    assert again.output != report.output
+    assert canonical(read_cleaned_export(spark, again).collect()) == canonical(read_cleaned_export(spark, report).collect())
     back = read_cleaned_export(spark, report)
     want = cleaned(spark, folder).drop("line_no")
     assert back.schema.simpleString() == want.schema.simpleString()
