@@ -30,13 +30,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SPACES = re.compile(r"\s+")
 
 
-def fold_label(value: str | None) -> str | None:
-    """Fold one label (plain Python, used inside the UDF and in tests)."""
+def collate_label(value: str | None) -> str | None:
+    """One label without accents and in lower case, its spaces kept."""
     if value is None:
         return None
     decomposed = unicodedata.normalize("NFD", value)
-    unmarked = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return _SPACES.sub(" ", unmarked.lower()).strip()
+    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
+
+
+def fold_label(value: str | None) -> str | None:
+    """Fold one label (plain Python, used inside the UDF and in tests)."""
+    return None if value is None else _SPACES.sub(" ", collate_label(value)).strip()
 
 
 @F.pandas_udf(T.StringType())
@@ -48,3 +52,13 @@ def fold_text(col: Column | str) -> Column:
     """The folded form of a label; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
     return _fold_series(c)
+
+
+@F.pandas_udf(T.StringType())
+def _collate_series(values: pd.Series) -> pd.Series:
+    return values.map(collate_label, na_action="ignore")
+
+
+def collate_text(col: Column | str) -> Column:
+    """The label as an accent- and case-insensitive database compares it; null stays null."""
+    return _collate_series(F.col(col) if isinstance(col, str) else col)

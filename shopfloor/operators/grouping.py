@@ -10,7 +10,7 @@ the order in which partial results merge.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,15 +100,16 @@ def repeated_order_ids(lines: DataFrame) -> DataFrame:
             .where(F.col("duplicate_count") > 1))
 
 
-def folded_sales(lines: DataFrame, label: str, key_name: str) -> DataFrame:
+def folded_sales(lines: DataFrame, label: str, key_name: str,
+                 fold: Callable[[Column], Column] = fold_text) -> DataFrame:
     """Total sales per folded label (case, accents and spacing ignored).
 
-    Sales are first summed per raw spelling, so the Python fold runs once
+    ``fold`` can be ``collate_text`` to keep spacing apart, as databases do.  Sales are first summed per raw spelling, so the Python fold runs once
     per distinct spelling; the partial totals are then summed per folded
     key.  A null label stays one null group.
     """
     per_spelling = lines.groupBy(label).agg(F.sum("sales").alias("partial_sales"))
     return (per_spelling
-            .withColumn(key_name, fold_text(F.col(label)))
+            .withColumn(key_name, fold(F.col(label)))
             .groupBy(key_name)
             .agg(F.sum("partial_sales").cast("decimal(28,4)").alias("total_sales")))

@@ -23,7 +23,7 @@ column.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -137,33 +137,46 @@ def _exact_ranks(df: DataFrame, ranks: list[_Rank], found: dict[Span, dict], siz
         found = _measure(df, list(dict.fromkeys(t.span for t in ranks)), size)
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
-                    sketch_size: int = SKETCH_SIZE) -> dict[str, list[float | None]]:
-    """Exact interpolated quantiles of each column, as ``{column: [q_p, ...]}``.
+def values_at_ranks(df: DataFrame, columns: Sequence[str], ranks_of: Callable[[int], Iterable[int]],
+                    sketch_size: int = SKETCH_SIZE) -> dict[str, tuple[int, dict[int, float]]]:
+    """Exact values at positions of each column's sorted non-null values.
 
-    Nulls are ignored and NaN counts as the largest value; a column without
-    values gives ``None`` for every p.
+    ``ranks_of`` turns the number of values into the 0-based positions wanted.
+    Gives ``{column: (number of values, {position: value})}``; NaN sorts last.
     """
     cols = list(dict.fromkeys(columns))
     if not cols:
         return {}
     found = _measure(df, [(c, None, None) for c in cols], sketch_size)
-    ranks: dict[tuple[str, int], _Rank] = {}
-    positions = {}
+    totals, ranks = {}, {}
     for c in cols:
         whole = (c, None, None)
         numbers = found[whole]["inside"]
-        n = numbers + found[whole]["nan"]
-        positions[c] = [float(p) * (n - 1) for p in probabilities] if n else []
-        for r in {edge for pos in positions[c] for edge in (math.floor(pos), math.ceil(pos))}:
-            ranks[c, r] = _Rank(r, whole, whole, None if r < numbers else math.nan)
-    _exact_ranks(df, [t for t in ranks.values() if t.value is None], found, sketch_size)
-
-    def interpolated(c: str, pos: float) -> float:
-        low, high = ranks[c, math.floor(pos)].value, ranks[c, math.ceil(pos)].value
+        totals[c] = numbers + found[whole]["nan"]
+        ranks[c] = {r: _Rank(r, whole, whole, None if r < numbers else math.nan)
+                    for r in (ranks_of(totals[c]) if totals[c] else ())}
+    _exact_ranks(df, [t for c in cols for t in ranks[c].values() if t.value is None], found, sketch_size)
+    return {c: (totals[c], {r: t.value for r, t in ranks[c].items()}) for c in cols}
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
+                    sketch_size: int = SKETCH_SIZE) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles of each column, as ``{column: [q_p, ...]}``.
+
+    Nulls are ignored and NaN counts as the largest value; a column without
+    values gives ``None`` for every p.
+    """
+    def neighbours(n: int) -> set[int]:
+        return {edge for p in probabilities for edge in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}
+
+    def interpolated(p: float, n: int, values: dict[int, float]) -> float:
+        pos = p * (n - 1)
+        low, high = values[math.floor(pos)], values[math.ceil(pos)]
         return low if low == high else low + (high - low) * (pos - math.floor(pos))
 
-    return {c: [interpolated(c, pos) for pos in positions[c]] or [None] * len(probabilities) for c in cols}
+    found = values_at_ranks(df, columns, neighbours, sketch_size)
+    return {c: [interpolated(p, n, values) if n else None for p in probabilities]
+            for c, (n, values) in found.items()}
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
