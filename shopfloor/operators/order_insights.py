@@ -41,7 +41,7 @@ def clean_order_lines(lines: DataFrame, region_states: DataFrame) -> DataFrame:
     states = region_states.select("state", F.col("region").alias("state_region"))
     replaced = {c: F.coalesce(c, f"{c}_fill").alias(c) for c in GAP_SOURCES}
     replaced["region"] = F.coalesce("state_region", "region").alias("region")
-    return (dated.join(by_line, "row_id", "left").join(F.broadcast(states), "state", "left")
+    return (dated.join(by_line, "row_id", "left").join(states, "state", "left")
             .select(*[replaced.get(c, F.col(c)) for c in dated.columns]))
 
 
