@@ -1,12 +1,13 @@
-"""Worked examples of the customer, basket, revision, seller and correlation reports."""
+"""Worked examples of the order-line and listing reports, with expected rows written out."""
 
 import datetime as dt
 from decimal import Decimal
 
 import pytest
 
-from shopfloor.operators import listing_insights, order_insights
+from shopfloor.operators import filters, grouping, listing_insights, order_insights
 from shopfloor.operators.distributions import scatter_points
+from shopfloor.operators.ranking import by_total_then_key, top_k
 from shopfloor.schemas import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA
 
 
@@ -100,3 +101,25 @@ def test_binned_scatter_counts_every_point_once(spark):
     df = spark.createDataFrame([(0.0, 1.0), (10.0, 1.0), (10.0, 1.0), (5.0, 1.0), (None, 1.0)], "x double, y double")
     assert _rows(scatter_points(df, "x", "y", bins=(2, 1))) == [
         (0, 0, 0.0, 5.0, 0.5, 1.5, 1), (1, 0, 5.0, 10.0, 0.5, 1.5, 3)]
+
+
+def test_filters_and_grouped_totals_on_written_out_lines(spark):
+    desk = dict(row_id=1, order_id="o1", category="Furniture", product_name="Desk", customer_name="Ann",
+                sales=Decimal(600), quantity=2)
+    lines = _lines(spark, desk, desk,  # a copy, which these reports count
+                   dict(row_id=2, order_id="o2", category="Furniture", product_name="Lamp", customer_name="Bob",
+                        sales=Decimal(500), quantity=-1),
+                   dict(row_id=3, order_id="o3", category="Art", product_name="Pen", sales=None, quantity=None),
+                   dict(row_id=4, order_id="o4", product_name="Ink", customer_name="", sales=Decimal(500), quantity=3))
+
+    def ids(df):
+        return sorted(r["row_id"] for r in df.collect())
+
+    assert ids(filters.lines_in_category(lines, "Furniture")) == [1, 1, 2]
+    assert ids(filters.lines_with_sales_above(lines, 500)) == [1, 1]
+    assert ids(filters.lines_without_customer(lines)) == [3]
+    assert _rows(grouping.avg_sales_by_category(lines)) == [("Art", None), ("Furniture", 1700 / 3), (None, 500.0)]
+    assert _rows(grouping.quantity_by_category(lines)) == [("Art", None), ("Furniture", 3), (None, 3)]
+    assert _rows(grouping.repeated_order_ids(lines)) == [("o1", 2)]
+    best = top_k(grouping.sales_by(lines, ["product_name"]), 3, by_total_then_key("total_sales", "product_name"))
+    assert _rows(best) == [(1, "Desk", Decimal(1200)), (2, "Ink", Decimal(500)), (3, "Lamp", Decimal(500))]
