@@ -34,3 +34,24 @@ def test_notices_match_comparing_every_stretch():
             if 2 * shared / (len(template.bigrams) + size - 1) >= 0.8:
                 assert any(n["first_word"] < first + size and first < n["first_word"] + n["words"] for n in found)
     assert notices("", known) == [] and notices("the mit license", known) == []
+
+
+def test_variants_and_versions_of_licences_are_told_apart():
+    known = [Template(*t) for t in TEMPLATES]
+    work = "This work is licensed under "
+    for text, licence in {
+            work + "a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+            work + "a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+            work + "a Creative Commons Attribution-NoDerivatives 4.0 International License.": "CC-BY-ND-4.0",
+            work + "a Creative Commons Attribution 3.0 Unported License.": "CC-BY-3.0",
+            work + "the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+            work + "the GNU Genral Public License, version 3.": "GPL-3.0",
+            "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0", "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+            "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0", "Released under the GPLv2 or later.": "GPL-2.0-or-later",
+            "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0", "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+            "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+            "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later "
+            "version.": "LGPL-2.1-or-later"}.items():
+        assert [n["licence"] for n in notices("Some words. " + text + " More words.", known)] == [licence], text
+    both = notices("Licensed under the MIT license or the Apache License, Version 2.0.", known)
+    assert [n["licence"] for n in both] == ["MIT", "Apache-2.0"]
