@@ -29,6 +29,7 @@ from shopfloor.sources.tables import table_path
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECES = "array<struct<piece int, start bigint, tokens binary>>"
 
@@ -44,18 +45,18 @@ def _encoders(folder: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
     """
     with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tuple(tiktoken.Encoding(name, pat_str=_WORDS + spaces, mergeable_ranks=ranks, special_tokens={})
+    return tuple(tiktoken.Encoding(name, pat_str=_WORDS + spaces, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
                  for name, spaces in (("any", r"|\s+(?!\S)|\s+"), ("single", r"|\s")))
 
 
 def token_ids(text: str, folder: str, end_token: int = END_TOKEN) -> np.ndarray:
     """Token ids of a text and its end token, as little-endian unsigned 32-bit numbers.
 
-    Names of special tokens inside the text are ordinary text.
+    As with the tokenizer itself, the name of a special token inside the text is that token.
     """
     anywhere, single = _encoders(folder)
     encoder = anywhere if _SPACE_RUN.search(text) else single
-    return np.array([*encoder.encode_ordinary(text), end_token], dtype="<u4")
+    return np.array([*encoder.encode(text, allowed_special="all"), end_token], dtype="<u4")
 
 
 def token_pieces(tokenizer_folder: str | None = None, most: int = SEQUENCE_TOKENS):

@@ -1,6 +1,6 @@
 import os
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -40,10 +40,10 @@ def test_lengths_pack_as_best_fit_decreasing(lengths):
 
 @settings(max_examples=150, deadline=None)
 @given(st.text(max_size=60))
+@example("One <|endoftext|> two  <|endoftext|><|endoftext|>\n")
 def test_token_ids_match_the_tokenizer_file(text):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     assert token_ids(text, folder).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, END_TOKEN]
 
 
