@@ -7,6 +7,9 @@ document and a question are then lined up, and count only if the slots agree:
 wherever the question repeats a value, the document must repeat its own.  A
 document holds a question if enough of the question's windows are found.
 
+A question of fewer than eight words is one window of its own length, and has to
+stand in the document with its own words and values.
+
 Everything is built from Spark's own functions, so no text leaves the JVM.
 """
 
@@ -62,29 +65,54 @@ def template_words(words: Column) -> Column:
     return F.when(F.exists(words, _is_slot), typed).otherwise(words)
 
 
-def _windows(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys, at, words, window`` for every run of WINDOW_WORDS template words."""
+def _bare(word: Column) -> Column:
+    """A marked word without its mark."""
+    return F.translate(word, _UNIT + _NAME, "")
+
+
+def plain_words(words: Column) -> Column:
+    """Marked words as they stand in the text, in lower case."""
+    return F.when(F.exists(words, lambda w: w.between(_UNIT, _POINT)), F.transform(words, _bare)).otherwise(words)
+
+
+def _windows(texts: DataFrame, keys: list[str], plain_sizes: list[int]) -> DataFrame:
+    """``keys, at, words, window`` for every run of WINDOW_WORDS template words, and of so many plain words."""
     words = texts.select(*keys, marked_words(F.col("text")).alias("words"))
-    words = words.withColumn("template", template_words(F.col("words")))
-    windows = F.size("words") - (WINDOW_WORDS - 1)
-    placed = words.select(*keys, "words", "template", F.explode(
+    words = words.withColumns({"template": template_words(F.col("words")), "plain": plain_words(F.col("words"))})
+    windows = F.size("words") - (min([WINDOW_WORDS, *plain_sizes]) - 1)
+    placed = words.select(*keys, "words", "template", "plain", F.explode(
         F.when(windows > 0, F.sequence(F.lit(1), windows))).alias("at"))
-    return placed.select(*keys, "at", "words", F.xxhash64(F.slice("template", F.col("at"), WINDOW_WORDS)).alias("window"))
+
+    def window(column: str, size: int) -> Column:
+        return F.when(F.col("at") + (size - 1) <= F.size("words"), F.xxhash64(F.slice(column, F.col("at"), size)))
+    if not plain_sizes:
+        return placed.select(*keys, "at", "words", window("template", WINDOW_WORDS).alias("window"))
+    return placed.select(*keys, "at", "words", F.explode(F.array(
+        window("template", WINDOW_WORDS), *(window("plain", n) for n in plain_sizes))).alias("window")).where("window is not null")
+
+
+def _short_items(benchmark: DataFrame) -> DataFrame:
+    """Items of fewer than WINDOW_WORDS words, each as one window of plain words."""
+    items = benchmark.select("item_id", marked_words(F.col("text")).alias("item_words"))
+    return items.where((F.size("item_words") < WINDOW_WORDS) & (F.col("item_words")[0] != "")).select(
+        "item_id", F.lit(1).alias("item_at"), F.xxhash64(plain_words(F.col("item_words"))).alias("window"), "item_words")
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
     ``doc_id, text_hash, item_id``, the item's windows found and in all, and
-    whether any slot holds another value than in the item.  Items of fewer than
-    eight words do not identify a question and are never reported.  Null and
-    short texts hold nothing; repeated rows are reported once; documents with a
+    whether any slot holds another value than in the item.  Null and empty
+    texts hold nothing, and no text holds a null or empty item; repeated rows are reported once; documents with a
     null id are reported under it, told apart by ``text_hash``.
     """
-    items = _windows(benchmark.select("item_id", "text").distinct(), ["item_id"])
-    items = stage_table(items.select("item_id", F.col("at").alias("item_at"), "window", F.slice(
-        "words", F.col("at"), WINDOW_WORDS).alias("item_words")), "benchmark")
-    found = _windows(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), ["doc_id", "text_hash"])
+    benchmark = benchmark.select("item_id", "text").distinct()
+    items = _windows(benchmark, ["item_id"], []).select("item_id", F.col("at").alias("item_at"), "window", F.slice(
+        "words", F.col("at"), WINDOW_WORDS).alias("item_words"))
+    items = stage_table(items.unionByName(_short_items(benchmark)), "benchmark")
+    sizes = items.select(F.size("item_words").alias("size")).where(F.col("size") < WINDOW_WORDS).distinct()
+    found = _windows(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), ["doc_id", "text_hash"],
+                     sorted(r["size"] for r in sizes.collect()))
     if items.count() <= BROADCAST_WINDOWS:
         # The words stay in the row they came from until a window matches.
         matched = found.join(F.broadcast(items), "window").withColumn("own", F.slice("words", F.col("at"), WINDOW_WORDS))
@@ -92,8 +120,10 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         matched = found.withColumn("own", F.slice("words", F.col("at"), WINDOW_WORDS)).drop("words").join(items, "window")
     matched = matched.select("doc_id", "text_hash", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
                              F.arrays_zip(F.col("item_words").alias("asked"), F.col("own").alias("given")).alias("words"))
-    slots = F.filter("words", lambda w: _is_slot(w["asked"]))
-    changed = F.exists(slots, lambda w: w["asked"] != w["given"])
+    # A word can be marked on one side only, for its capital letter.
+    slots = F.transform(F.filter("words", lambda w: _is_slot(w["asked"])),
+                        lambda w: F.struct(w["asked"].alias("asked"), _bare(w["given"]).alias("given")))
+    changed = F.exists(slots, lambda w: _bare(w["asked"]) != w["given"])
     matched = matched.select("doc_id", "text_hash", "item_id", "item_at", "shift", slots.alias("slots"), changed.alias("changed"))
     telling = ~F.col("changed") | (F.size("slots") <= WINDOW_WORDS - LEAST_PLAIN_WORDS)
     # A group here is one place of one item in one text: no more rows than the item has windows.

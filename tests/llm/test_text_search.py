@@ -55,3 +55,12 @@ def test_variants_and_versions_of_licences_are_told_apart():
         assert [n["licence"] for n in notices("Some words. " + text + " More words.", known)] == [licence], text
     both = notices("Licensed under the MIT license or the Apache License, Version 2.0.", known)
     assert [n["licence"] for n in both] == ["MIT", "Apache-2.0"]
+
+
+def test_short_questions_are_found_word_for_word(spark):
+    documents = [(1, "Quiz: What is the capital of France? Paris."), (2, "What is the capital of Spain?"), (3, "what is 7 plus 5"),
+                 (4, "What is 7 plus 6?"), (5, "")]
+    benchmark = [(1, "What is the capital of France?"), (2, "What is 7 plus 5?"), (3, ""), (4, None), (5, "?")]
+    found = benchmark_leaks(spark.createDataFrame(documents, "doc_id long, text string"),
+                            spark.createDataFrame(benchmark, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.slots_changed) for r in found.collect()} == {(1, 1, False), (3, 2, False)}
