@@ -2,7 +2,9 @@
 
 Both sides are turned into templates: numbers, names and units of measure
 become typed placeholders ("slots"), everything else stays as lower-case words.
-Windows of eight template words are joined by hash.  Matching windows of a
+Windows of eight template words are joined by hash, and so are windows of the
+plain words: names are told by their capital letter, so a copy in other case
+gives other templates but the same plain words.  Matching windows of a
 document and a question are then lined up, and count only if the slots agree:
 wherever the question repeats a value, the document must repeat its own.  A
 document holds a question if enough of the question's windows are found.
@@ -75,20 +77,25 @@ def plain_words(words: Column) -> Column:
     return F.when(F.exists(words, lambda w: w.between(_UNIT, _POINT)), F.transform(words, _bare)).otherwise(words)
 
 
-def _windows(texts: DataFrame, keys: list[str], plain_sizes: list[int]) -> DataFrame:
-    """``keys, at, words, window`` for every run of WINDOW_WORDS template words, and of so many plain words."""
+def _windows(texts: DataFrame, keys: list[str], short_sizes: list[int]) -> DataFrame:
+    """``keys, at, words, window`` for every run of WINDOW_WORDS words, as template and plain.
+
+    Runs of ``short_sizes`` words are added as plain words only.
+    """
     words = texts.select(*keys, marked_words(F.col("text")).alias("words"))
     words = words.withColumns({"template": template_words(F.col("words")), "plain": plain_words(F.col("words"))})
-    windows = F.size("words") - (min([WINDOW_WORDS, *plain_sizes]) - 1)
+    windows = F.size("words") - (min([WINDOW_WORDS, *short_sizes]) - 1)
     placed = words.select(*keys, "words", "template", "plain", F.explode(
         F.when(windows > 0, F.sequence(F.lit(1), windows))).alias("at"))
 
     def window(column: str, size: int) -> Column:
         return F.when(F.col("at") + (size - 1) <= F.size("words"), F.xxhash64(F.slice(column, F.col("at"), size)))
-    if not plain_sizes:
-        return placed.select(*keys, "at", "words", window("template", WINDOW_WORDS).alias("window"))
-    return placed.select(*keys, "at", "words", F.explode(F.array(
-        window("template", WINDOW_WORDS), *(window("plain", n) for n in plain_sizes))).alias("window")).where("window is not null")
+    hashed = placed.select(*keys, "at", "words", window("template", WINDOW_WORDS).alias("typed"), window("plain", WINDOW_WORDS).alias("as_is"),
+                           *(window("plain", n).alias(f"short_{n}") for n in short_sizes))
+    # Without names, numbers and units both are the same.
+    as_is = F.when(F.col("as_is") != F.col("typed"), F.col("as_is"))
+    return hashed.select(*keys, "at", "words", F.explode(F.array(
+        "typed", as_is, *(f"short_{n}" for n in short_sizes))).alias("window")).where("window is not null")
 
 
 def _short_items(benchmark: DataFrame) -> DataFrame:

@@ -57,6 +57,15 @@ def test_variants_and_versions_of_licences_are_told_apart():
     assert [n["licence"] for n in both] == ["MIT", "Apache-2.0"]
 
 
+def test_questions_are_found_in_any_letter_case(spark):
+    german = "Der Bauer Franz verkauft dem Müller Otto am Markt drei Säcke Weizen und zwei Säcke Roggen, wie viel Korn bleibt?"
+    documents = [(i, "Intro. " + text) for i, text in enumerate(
+        change(question) for question in (QUESTION, german) for change in (str.lower, str.upper, str.title))]
+    found = benchmark_leaks(spark.createDataFrame(documents, "doc_id long, text string"),
+                            spark.createDataFrame([(1, QUESTION), (2, german)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.slots_changed) for r in found.collect()} == {(i, 1 + i // 3, False) for i in range(6)}
+
+
 def test_short_questions_are_found_word_for_word(spark):
     documents = [(1, "Quiz: What is the capital of France? Paris."), (2, "What is the capital of Spain?"), (3, "what is 7 plus 5"),
                  (4, "What is 7 plus 6?"), (5, "")]
