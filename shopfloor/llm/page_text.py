@@ -4,7 +4,9 @@ Pages of a site share their surroundings, so each page is compared with the
 page of the same host whose URL path is nearest in sorted order: their lines
 are aligned by longest common subsequence, and shared lines are deleted.
 
-Markup decides first where it is clear.  Menus, headers, footers, sidebars,
+Markup decides first where it is clear: by elements, and by whole names in
+class, id or role.  A name says nothing about an article or main element or what
+holds the page's only ones, and is not believed if no other text is there.  Menus, headers, footers, sidebars,
 notices, adverts, forms and reader comments that are marked as such are always
 left out, since neighbouring pages often show different ones.  Lines inside an
 article or main element always stay, since neighbouring articles may share
@@ -39,11 +41,14 @@ _BLOCKS = _AROUND | _MAIN | {
     "address", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
     "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "legend", "li", "ol", "p", "pre", "section", "summary", "table",
     "tbody", "tfoot", "thead", "tr", "ul"}
-# Words in a class, id or role that mark what surrounds an article.
+# Whole names in a class, id or role that mark what surrounds an article.
 _AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|nav\w*|"
-    r"newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|widget)"
-    r"(?:$|[\s_-])", re.IGNORECASE)
+    r"(?<!\S)(?:(?:site|page|main|global|top|primary|secondary)[_-])?(?:"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*)(?:[_-](?:slot|box|banner|unit|block|container|wrapper|content))?|banner|breadcrumbs?|"
+    r"comments?(?:[_-](?:list|section|area|form|thread|respond))?|(?:cookies?|consent)(?:[_-]\w+)*|disqus(?:_thread)?|footer|masthead|"
+    r"(?:nav|navbar|navigation|menu)(?:[_-](?:bar|menu|links|list|items?))?|newsletter(?:[_-]\w+)?|notice|popup|"
+    r"related(?:[_-](?:posts|articles|links|stories|content))?|(?:share|sharing|social)(?:[_-](?:buttons|bar|links|icons|media|share))?|"
+    r"sidebar|subscribe(?:[_-]\w+)?)(?!\S)|(?<!\S)site-header(?!\S)", re.IGNORECASE)
 _MAIN_PART, _OPEN_PART, _AROUND_PART, _SILENT_PART = range(4)
 
 
@@ -52,24 +57,43 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[int, str]] = []
-        self.parts = [("", _OPEN_PART)]
-        self.text: list[str] = []
+        # Open elements, each with its part of the page and the elements around it that have a telling name.
+        self.parts: list[tuple[str, int, frozenset[int]]] = [("", _OPEN_PART, frozenset())]
+        self.text: list[tuple[str, int, frozenset[int]]] = []
+        self.raw_lines: list[list[tuple[str, int, frozenset[int]]]] = []
+        self.named = 0
+        self.mains: list[frozenset[int]] = []
+        self.articles: list[frozenset[int]] = []
 
     def end_line(self) -> None:
-        line = " ".join("".join(self.text).split())
-        self.text.clear()
-        if line and self.parts[-1][1] < _AROUND_PART:
-            self.lines.append((self.parts[-1][1], line))
+        if self.text:
+            self.raw_lines.append(self.text)
+            self.text = []
+
+    def lines(self) -> list[tuple[int, str]]:
+        """The lines outside elements whose names mark them as surroundings."""
+        main = frozenset().union(*self.mains)
+        if all(names - main for names in self.articles):  # else those in named elements are comments or teasers
+            main = main.union(*self.articles)
+        return self._lines_outside(frozenset(range(self.named)) - main) or self._lines_outside(frozenset())
+
+    def _lines_outside(self, left_out: frozenset[int]) -> list[tuple[int, str]]:
+        found = []
+        for pieces in self.raw_lines:
+            kept = [(text, part) for text, part, names in pieces if not names or names.isdisjoint(left_out)]
+            line = " ".join("".join(text for text, _ in kept).split())
+            if line:
+                found.append((min(part for _, part in kept), line))
+        return found
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_line()
         elif tag in ("br", "td", "th"):
-            self.text.append(" ")
+            self.handle_data(" ")
         if tag in _VOID:
             return
-        part = self.parts[-1][1]
+        _, part, around = self.parts[-1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         if tag in _SILENT:
             part = _SILENT_PART
@@ -77,12 +101,14 @@ class _Blocks(HTMLParser):
             # An article's own header holds its headline.
             if tag in _AROUND and not (tag == "header" and part == _MAIN_PART):
                 part = _AROUND_PART
-            elif names and tag not in ("html", "body") and _AROUND_NAMES.search(names):
-                part = _AROUND_PART
             elif tag in _MAIN or names == "main":
                 part = _MAIN_PART
-        if part != self.parts[-1][1] or tag in _BLOCKS:
-            self.parts.append((tag, part))
+                (self.articles if tag == "article" else self.mains).append(around)
+            elif names and tag not in ("html", "body", "header") and _AROUND_NAMES.search(names):
+                around |= {self.named}
+                self.named += 1
+        if (part, around) != self.parts[-1][1:] or tag in _BLOCKS:
+            self.parts.append((tag, part, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -101,7 +127,7 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.parts[-1][1] < _AROUND_PART:
-            self.text.append(data)
+            self.text.append((data, *self.parts[-1][1:]))
 
 
 def page_lines(html: str) -> list[tuple[int, str]]:
@@ -110,7 +136,7 @@ def page_lines(html: str) -> list[tuple[int, str]]:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    return parser.lines
+    return parser.lines()
 
 
 def line_hashes(lines: list[tuple[int, str]]) -> list[int]:

@@ -4,7 +4,7 @@ import hashlib
 import zstandard
 from pyarrow import fs
 
-from shopfloor.llm.page_text import extract_main_text, nearest_pages, shared_lines
+from shopfloor.llm.page_text import extract_main_text, nearest_pages, page_lines, shared_lines
 from shopfloor.llm.web_archive import read_records, seek_table, write_bundles
 
 
@@ -29,6 +29,18 @@ def test_text_without_surroundings(spark):
     assert nearest_pages(pages.limit(0)).count() == 0
 
 
+def _lines(html):
+    return [line for _, line in page_lines(html)]
+
+
+def test_names_of_surroundings_do_not_drop_the_article():
+    for start, end in (("<div class='elementor-widget-container'>", "</div>"), ("<article class='post has-sidebar'>", "</article>"),
+                       ("<div class='content right-sidebar'>", "</div>"), ("<div class='sidebar'><article>", "</article></div>"),
+                       ("<article class='notice'>", "</article>")):
+        assert _lines(f"<body><nav>Home</nav>{start}<p>Text <span class='ad'>Buy</span> here</p>{end}<div class='ad'>Buy</div>") == ["Text here"]
+    assert _lines("<main><article>Text</article><div class='comments'><article>Nice!</article></div></main>") == ["Text"]
+
+
 def test_archive_round_trip(spark, scratch):
     rows = [(7, "http://a.org/1", "same"), (3, None, "same"), (9, "http://a.org/2", "é" * 10), (4, "u", None), (5, "u", ""), (4, "u", None)]
     index = write_bundles(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2), scratch)
