@@ -33,7 +33,7 @@ from xxhash import xxh64_intdigest
 from shopfloor.session import stage_table
 from shopfloor.sources.tables import table_path
 
-_SILENT = {"script", "style", "noscript", "template", "svg", "head", "iframe", "object", "select", "textarea", "button"}
+_SILENT = {"script", "style", "noscript", "template", "svg", "head", "title", "iframe", "object", "select", "textarea", "button"}
 _AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 _MAIN = {"article", "main"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -41,6 +41,16 @@ _BLOCKS = _AROUND | _MAIN | {
     "address", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
     "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "legend", "li", "ol", "p", "pre", "section", "summary", "table",
     "tbody", "tfoot", "thead", "tr", "ul"}
+_IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title", "head", "html"}
+# Elements whose end tag may be left out, with the elements whose start then ends them.
+_ENDED_BY = {
+    "p": _BLOCKS - {"body", "caption", "dd", "dt", "html", "legend", "li", "summary", "tbody", "tfoot", "thead", "tr"},
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option", "optgroup"}, "optgroup": {"optgroup"},
+    "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}, "tr": {"tr", "tbody", "tfoot"},
+    "thead": {"tbody", "tfoot"}, "tbody": {"tbody", "tfoot"}, "caption": {"thead", "tbody", "tfoot", "tr"}}
+_ENDING = frozenset().union(*_ENDED_BY.values())
+_STOPS = _BLOCKS - {"address", "div", "p"}
+_CELLS = {"td", "th", "tr", "thead", "tbody", "tfoot"}
 # Whole names in a class, id or role that mark what surrounds an article.
 _AROUND_NAMES = re.compile(
     r"(?<!\S)(?:(?:site|page|main|global|top|primary|secondary)[_-])?(?:"
@@ -86,7 +96,23 @@ class _Blocks(HTMLParser):
                 found.append((min(part for _, part in kept), line))
         return found
 
+    def end_implied(self, tag: str) -> None:
+        """Close what the start of this element ends."""
+        if self.parts[-1][0] == "head" and tag not in _IN_HEAD:
+            self.parts.pop()
+        if tag not in _ENDING:
+            return
+        for at in range(len(self.parts) - 1, 0, -1):
+            opened = self.parts[at][0]
+            if tag in _ENDED_BY.get(opened, ()):
+                del self.parts[at:]
+                if tag not in _CELLS:  # a new row ends both the cell and the row before
+                    break
+            elif opened in _SILENT or opened == "table" or tag not in _CELLS and opened in _STOPS:
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.end_implied(tag)
         if tag in _BLOCKS:
             self.end_line()
         elif tag in ("br", "td", "th"):
@@ -107,7 +133,7 @@ class _Blocks(HTMLParser):
             elif names and tag not in ("html", "body", "header") and _AROUND_NAMES.search(names):
                 around |= {self.named}
                 self.named += 1
-        if (part, around) != self.parts[-1][1:] or tag in _BLOCKS:
+        if (part, around) != self.parts[-1][1:] or tag in _BLOCKS or tag in _SILENT:
             self.parts.append((tag, part, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -126,6 +152,8 @@ class _Blocks(HTMLParser):
                 break  # a stray end tag does not close the part around it
 
     def handle_data(self, data: str) -> None:
+        if self.parts[-1][0] == "head" and not data.isspace():
+            self.parts.pop()
         if self.parts[-1][1] < _AROUND_PART:
             self.text.append((data, *self.parts[-1][1:]))
 

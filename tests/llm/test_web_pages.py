@@ -41,6 +41,15 @@ def test_names_of_surroundings_do_not_drop_the_article():
     assert _lines("<main><article>Text</article><div class='comments'><article>Nice!</article></div></main>") == ["Text"]
 
 
+def test_end_tags_can_be_left_out():
+    assert _lines("<html><head><title>t</title><noscript><img></noscript><style>p {}</style><body><p>One<p>Two") == ["One", "Two"]
+    assert _lines("<head><meta charset='utf-8'><title>t</title><p>One</p>") == ["One"]
+    assert _lines("<head><title>t</title>One") == ["One"]
+    assert _lines("<div><p class='notice'>Old<p>One<p class='notice'>Old<ul><li class='menu'>Home<li>Two</ul></div>") == ["One", "Two"]
+    assert _lines("<dl><dt class='ad'>Buy<dd>One</dl><table><tr class='ad'><td>Buy<tr><td class='ad'>Buy<td>Two</table>") == ["One", "Two"]
+    assert _lines("<ul><li>One<ul><li class='ad'>Buy</ul>Two<li>Three</ul>") == ["One", "Two", "Three"]
+
+
 def test_archive_round_trip(spark, scratch):
     rows = [(7, "http://a.org/1", "same"), (3, None, "same"), (9, "http://a.org/2", "é" * 10), (4, "u", None), (5, "u", ""), (4, "u", None)]
     index = write_bundles(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2), scratch)
