@@ -9,12 +9,13 @@ never takes staged data with it.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Stands in for the setting above, which Spark fixes when a session starts.
+WORK_KEY = "shopfloor.work.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "shopfloor",
@@ -52,24 +53,17 @@ def build_session(master: str | None = None, app_name: str = "shopfloor",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged data.
 
-    Read from ``spark.checkpoint.dir``; when the session has none, the
-    folder already registered with the SparkContext is used, and failing
-    that, and only with a local master, a folder under the warehouse
-    directory.  The chosen folder is registered for
-    ``DataFrame.checkpoint``.
+    Read from ``spark.checkpoint.dir``.  A session without that setting uses
+    ``shopfloor.work.dir``, and failing that, and only with a local master, a
+    folder under the warehouse directory.  The folder is registered for
+    ``DataFrame.checkpoint`` unless the SparkContext has one.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
     sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.conf.get(WORK_KEY, None)
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = os.path.dirname(current.rstrip("/"))
-        else:
-            if not sc.master.startswith("local["):
-                raise ValueError("Set spark.checkpoint.dir to a folder that all machines share")
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            root = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set(_CHECKPOINT_KEY, root)
+        if not sc.master.startswith("local"):
+            raise ValueError(f"Set {_CHECKPOINT_KEY} to a folder that all machines share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

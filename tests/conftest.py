@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from shopfloor.session import build_session
+from shopfloor.session import WORK_KEY, build_session
 
 
 @pytest.fixture(scope="session")
@@ -13,8 +13,7 @@ def spark() -> SparkSession:
         master="local[4]", app_name="shopfloor-tests", shuffle_partitions=8,
         extra_conf={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shopfloor-tests-"))
+    session.conf.set(WORK_KEY, tempfile.mkdtemp(prefix="shopfloor-tests-"))
     yield session
 
 
