@@ -13,6 +13,7 @@ names, and the query that runs it over a folder of tables:
 * ``page_text``       -- main text of web pages
 * ``web_archive``     -- seekable WARC bundles
 * ``packing``         -- token sequences of fixed length
+* ``ranked_search``   -- documents that best match the words of queries
 * ``manifest``        -- Merkle tree over a table, with proofs
 
 ``samples`` and ``components`` hold what several of them share.
