@@ -8,6 +8,7 @@ names, and the query that runs it over a folder of tables:
 * ``toxicity``        -- toxic text
 * ``near_copies``     -- near duplicates by SimHash fingerprint
 * ``vector_links``    -- near duplicates by embedding
+* ``nearest_vectors`` -- approximate nearest neighbours of embeddings
 * ``benchmark_leaks`` -- benchmark questions inside documents
 * ``licences``        -- licence notices inside documents
 * ``page_text``       -- main text of web pages
