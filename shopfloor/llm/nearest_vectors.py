@@ -6,7 +6,9 @@ one, so that a search need not look behind every boundary.  The centres of the
 lists form a graph in memory.  A search walks it from a few entries and selects the
 lists whose centres are not much further away than the nearest one.  How much
 further is measured on the sample, as the distance ratio that finds the wanted
-share of true neighbours there.  In the selected lists, inner products are exact.
+share of true neighbours there.  Queries that lie on a centre are treated like
+those at the usual distance from it, and every search selects enough lists for a
+full answer.  In the selected lists, inner products are exact.
 
 The largest inner product is the least distance once every vector has a further
 component that brings it to the length of the longest, and queries have that
@@ -37,7 +39,8 @@ WANTED_RECALL = 0.95
 BOUNDARY_RATIO = 1.01
 MOST_COPIES = 4
 GRAPH_NEIGHBOURS = 16
-GRAPH_ENTRIES = 8
+GRAPH_ENTRIES = 64
+GRAPH_BEAM = 8
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 8192
 SLICE = 256
@@ -71,13 +74,13 @@ class PostingLists:
     def __init__(self, sample: np.ndarray, longest: float, best: int = BEST) -> None:
         self.longest = longest
         points = self.stored(sample)
-        self.centres = np.stack([points[part].mean(axis=0) for part in balanced_lists(points, LIST_SAMPLE)])
+        self.centres = self._settled(points, np.stack([points[part].mean(axis=0) for part in balanced_lists(points, LIST_SAMPLE)]))
         apart = squared_distances(self.centres, self.centres)
         self.graph = np.argsort(apart, axis=1, kind="stable")[:, 1:1 + GRAPH_NEIGHBOURS]
         ring = np.arange(len(self.centres))  # neighbours in order keep the graph connected
         self.graph = np.hstack([self.graph, np.stack([ring - 1, (ring + 1) % len(ring)], axis=1)])
         self.entries = np.unique(np.linspace(0, len(ring) - 1, GRAPH_ENTRIES).astype(int))
-        self.reach = self._measured_reach(sample, points, best)
+        self.usual, self.reach = self._measured_reach(sample, points, best)
 
     def stored(self, vectors: np.ndarray) -> np.ndarray:
         """Vectors over the greatest length, with the component that brings each to length one."""
@@ -89,22 +92,54 @@ class PostingLists:
         queries = queries / np.abs(queries).max(axis=1, keepdims=True)
         return np.hstack([queries / np.linalg.norm(queries, axis=1)[:, None], np.zeros((len(queries), 1))])
 
-    def _measured_reach(self, sample: np.ndarray, points: np.ndarray, best: int) -> float:
-        some = slice(None, None, max(1, len(sample) // 500))
+    @staticmethod
+    def _settled(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """Centres moved to the middle of the points nearest to them, three times."""
+        for _ in range(3):
+            nearest = np.concatenate([squared_distances(points[i:i + 1024], centres).argmin(axis=1) for i in range(0, len(points), 1024)])
+            sums, many = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))[:, None]
+            np.add.at(sums, nearest, points)
+            centres = np.where(many > 0, sums / np.maximum(many, 1), centres)
+        return centres
+
+    def _measured_reach(self, sample: np.ndarray, points: np.ndarray, best: int) -> tuple[float, float]:
+        """The usual distance of queries from the nearest centre, and the ratio to it that finds enough neighbours."""
+        some = slice(None, None, max(1, len(sample) // 250))
         queries = self.asked(sample[some])
         products = queries @ points.T
         products[np.arange(len(queries)), np.arange(len(points))[some]] = -np.inf
         nearest = np.argsort(-products, axis=1, kind="stable")[:, :min(best, len(points) - 1)]
-        posted = self.lists(points, BOUNDARY_RATIO, MOST_COPIES)
+        wanted, places = np.unique(nearest, return_inverse=True)
+        posted = self.posted(points[wanted])
         distances = np.sqrt(squared_distances(queries, self.centres))
-        ratios = distances / distances.min(axis=1, keepdims=True)
-        needed = np.array([[ratios[q, posted[v]].min() for v in found] for q, found in enumerate(nearest)])
-        return float(np.quantile(needed, WANTED_RECALL)) if needed.size else 1.0
+        closest = distances.min(axis=1, keepdims=True)
+        usual = float(np.median(closest))
+        ratios = distances / np.maximum(np.maximum(closest, usual), 1e-9)
+        needed = np.array([[ratios[q, posted[v]].min() for v in found] for q, found in enumerate(places.reshape(nearest.shape))])
+        return usual, float(np.quantile(needed, WANTED_RECALL)) if needed.size else 1.0
 
-    def lists(self, points: np.ndarray, ratio: float, most: int | None = None) -> list[np.ndarray]:
-        """For each point the lists within ``ratio`` times the distance of the nearest, nearest first.
+    def posted(self, points: np.ndarray) -> list[np.ndarray]:
+        """The lists that each stored point belongs to, nearest first."""
+        return [near[:MOST_COPIES] for near in self._near(points, BOUNDARY_RATIO, 0.0)]
 
-        Walks the graph from its entries through all centres within that distance.
+    def selected(self, queries: np.ndarray, sizes: np.ndarray, least: int) -> list[np.ndarray]:
+        """The lists to search for each query, with at least ``least`` vectors if there are so many.
+
+        ``sizes`` holds how many vectors have each list as their nearest.
+        """
+        found = self._near(queries, self.reach, self.usual)
+        for at, near in enumerate(found):
+            if sizes[near].sum() < least:
+                order = np.argsort(squared_distances(queries[at:at + 1], self.centres)[0], kind="stable")
+                enough = order[:np.searchsorted(np.cumsum(sizes[order]), least) + 1]
+                found[at] = np.union1d(near, enough)
+        return found
+
+    def _near(self, points: np.ndarray, ratio: float, usual: float) -> list[np.ndarray]:
+        """For each point the lists within ``ratio`` times the distance of the nearest, or ``usual`` if that is more.
+
+        Walks the graph from its entries through all centres within that distance
+        and through the nearest ones found so far.
         """
         found = []
         for start in range(0, len(points), SLICE):
@@ -113,8 +148,10 @@ class PostingLists:
             distance[:, self.entries] = np.sqrt(squared_distances(part, self.centres[self.entries]))
             passed = np.zeros(distance.shape, dtype=bool)
             while True:
-                limit = distance.min(axis=1, keepdims=True) * ratio
-                rows, nodes = np.nonzero((distance <= limit) & ~passed)
+                limit = np.maximum(distance.min(axis=1, keepdims=True), usual) * ratio
+                beam = min(GRAPH_BEAM, distance.shape[1]) - 1
+                front = np.maximum(limit, np.partition(distance, beam, axis=1)[:, [beam]])
+                rows, nodes = np.nonzero((distance <= front) & np.isfinite(distance) & ~passed)
                 if not len(rows):
                     break
                 passed[rows, nodes] = True
@@ -125,7 +162,7 @@ class PostingLists:
                 distance[rows, nodes] = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
             for row, top in zip(distance, limit[:, 0]):
                 near = np.flatnonzero(row <= top)
-                found.append(near[np.argsort(row[near], kind="stable")][:most])
+                found.append(near[np.argsort(row[near], kind="stable")])
         return found
 
 
@@ -182,9 +219,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, best: int = BEST) ->
     """
     spark = vectors.sparkSession
     usable = _usable(vectors)
-    sizes = usable.groupBy(F.size("embedding").alias("size")).agg(
+    widths = usable.groupBy(F.size("embedding").alias("size")).agg(
         F.count(F.lit(1)).alias("rows"), F.max(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))).alias("longest"))
-    common = sizes.orderBy(F.desc("rows"), "size").first()
+    common = widths.orderBy(F.desc("rows"), "size").first()
     schema = "query_id long, rank int, vec_id long, score double"
     if common is None:
         return spark.createDataFrame([], schema)
@@ -199,29 +236,35 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, best: int = BEST) ->
     many = len(index.centres)
     groups = min(many, -(-common["rows"] * 2 // BLOCK_VECTORS))
 
-    def post(asking: bool):
-        """Rows of ``group, lists, vec_id, embedding`` for every group of lists that a vector belongs to."""
-        def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = _matrix(batch.column("embedding"))
-                found = index.lists(index.asked(rows), index.reach) if asking else index.lists(
-                    index.stored(rows), BOUNDARY_RATIO, MOST_COPIES)
-                group, lists, row = [], [], []
-                for at, near in enumerate(found):
-                    of = near * groups // many
-                    for one in np.unique(of):
-                        group.append(one)
-                        lists.append(near[of == one])
-                        row.append(at)
-                taken = batch.take(pa.array(row, pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(group, pa.int32()), pa.array(lists, pa.list_(pa.int32())), taken.column("vec_id"), taken.column("embedding")],
-                    ["group", "lists", "vec_id", "embedding"])
-        return spread
-
-    posting = "group int, lists array<int>, vec_id long, embedding array<double>"
-    posted = stage_table(stored.mapInArrow(post(False), posting), "posted_vectors")
-    asked = stage_table(_usable(queries).where(fits).mapInArrow(post(True), posting), "asked_vectors")
+    def grouped(rows: pa.RecordBatch, found: list[np.ndarray]) -> pa.RecordBatch:
+        """A row for every group of lists that a vector belongs to; the group of its nearest list names that list."""
+        group, lists, row, home = [], [], [], []
+        for at, near in enumerate(found):
+            of = near * groups // many
+            for one in np.unique(of):
+                group.append(one)
+                lists.append(near[of == one])
+                row.append(at)
+                home.append(near[0] if one == of[0] else None)
+        taken = rows.take(pa.array(row, pa.int64()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(group, pa.int32()), pa.array(lists, pa.list_(pa.int32())), pa.array(home, pa.int32()),
+             taken.column("vec_id"), taken.column("embedding")], ["group", "lists", "home", "vec_id", "embedding"])
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield grouped(batch, index.posted(index.stored(_matrix(batch.column("embedding")))))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield grouped(batch, index.selected(index.asked(_matrix(batch.column("embedding"))), sizes, best + 1))
+
+    posting = "group int, lists array<int>, home int, vec_id long, embedding array<double>"
+    posted = stage_table(stored.mapInArrow(post, posting), "posted_vectors")
+    sizes = np.zeros(many, dtype=np.int64)
+    for row in posted.where(F.col("home").isNotNull()).groupBy("home").agg(F.count(F.lit(1)).alias("rows")).collect():
+        sizes[row["home"]] = row["rows"]
+    asked = stage_table(_usable(queries).where(fits).mapInArrow(ask, posting), "asked_vectors")
 
     def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))

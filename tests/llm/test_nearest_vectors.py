@@ -47,12 +47,14 @@ def test_few_lists_find_nearly_all_neighbours():
     vectors = _clusters(8000, 24, 2)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)  # as most embeddings come
     index = near.PostingLists(vectors[::2], 1.0, 10)
-    posted = index.lists(index.stored(vectors), near.BOUNDARY_RATIO, near.MOST_COPIES)
-    selected = index.lists(index.asked(vectors[::50]), index.reach)
+    posted = index.posted(index.stored(vectors))
+    sizes = np.bincount([p[0] for p in posted], minlength=len(index.centres))
+    selected = index.selected(index.asked(vectors[::50]), sizes, 11)
+    assert min(sizes[s].sum() for s in selected) >= 11
     found = [bool(set(lists) & set(posted[other])) for query, lists in enumerate(selected)
              for other in np.argsort(-(vectors @ vectors[query * 50]))[:10]]
     assert np.mean(found) >= 0.9
-    assert np.mean([len(s) for s in selected]) < len(index.centres) / 3
+    assert np.mean([len(s) for s in selected]) < len(index.centres) / 10
     assert max(len(part) for part in near.balanced_lists(vectors, 40)) <= 40
 
 
@@ -60,6 +62,6 @@ def test_graph_search_finds_the_lists_in_reach():
     index = near.PostingLists(_clusters(4000, 8, 3), 10.0)
     points = index.asked(_clusters(400, 8, 4))
     distances = np.sqrt(near.squared_distances(points, index.centres))
-    found = index.lists(points, 1.2)
-    wanted = [set(np.flatnonzero(row <= row.min() * 1.2)) for row in distances]
+    found = index.selected(points, np.ones(len(index.centres), dtype=int), 1)
+    wanted = [set(np.flatnonzero(row <= max(row.min(), index.usual) * index.reach)) for row in distances]
     assert sum(len(w & set(f)) for w, f in zip(wanted, found)) >= 0.95 * sum(map(len, wanted))
