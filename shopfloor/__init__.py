@@ -22,4 +22,5 @@ Subpackages:
 * ``streaming``  -- Structured Streaming versions of the upkeep jobs.
 """
 
-__version__ = "0.1.0"
+# Stored results of earlier versions are not used: raise it when a stored table is computed differently.
+__version__ = "0.2.0"

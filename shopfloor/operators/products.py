@@ -21,7 +21,6 @@ whole-row shuffle of step 3 runs once and later stages never replay it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
@@ -66,25 +65,18 @@ def deduplicated_listings(typed: DataFrame, order_column: str = "line_no") -> Da
     return drop_duplicate_rows(fill_gaps(typed, order_column), order_column)
 
 
-def clean_products(typed: DataFrame, order_column: str = "line_no",
-                   keep: Sequence[str] | None = None) -> DataFrame:
-    """The cleaned feature table: every input column, then the derived ones.
-
-    ``keep`` names the text columns that the caller needs besides the order
-    column, prices and ratings; the others then decide which rows are copies,
-    but are not written to the staged table.
-    """
-    return clean_filled(fill_gaps(typed, order_column), order_column, keep)
+def clean_products(typed: DataFrame, order_column: str = "line_no") -> DataFrame:
+    """The cleaned feature table: every input column, then the derived ones."""
+    return clean_filled(fill_gaps(typed, order_column), order_column)
 
 
-def clean_filled(filled: DataFrame, order_column: str = "line_no",
-                 keep: Sequence[str] | None = None) -> DataFrame:
+def clean_filled(filled: DataFrame, order_column: str = "line_no") -> DataFrame:
     """Stages 3-7 on listings whose gaps are already filled."""
-    deduped = drop_duplicate_rows(filled, order_column)
-    if keep is not None:
-        needed = {order_column, *PRICE_COLUMNS, *RATING_COLUMNS, *keep}
-        deduped = deduped.select(*[F.col(f"`{c}`") for c in deduped.columns if c in needed])
-    deduped = stage_table(deduped, "deduplicated_listings")
+    return clean_deduplicated(stage_table(drop_duplicate_rows(filled, order_column), "deduplicated_listings"))
+
+
+def clean_deduplicated(deduped: DataFrame) -> DataFrame:
+    """Stages 4-7 on a stored table of filled listings without repeated lines."""
     types = {f.name: f.dataType for f in deduped.schema.fields}
 
     parsed = deduped

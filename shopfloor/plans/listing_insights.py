@@ -45,12 +45,12 @@ def seller_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Correlations between the numeric features of the cleaned listings."""
-    return listing_insights.feature_correlations(cleaned(spark, folder, []), FEATURES)
+    return listing_insights.feature_correlations(cleaned(spark, folder), FEATURES)
 
 
 def binned_scatter_plots(spark: SparkSession, folder: str) -> DataFrame:
     """Both listing scatter plots as counts per grid cell."""
-    clean = cleaned(spark, folder, [])
+    clean = cleaned(spark, folder)
     charts = [distributions.scatter_points(clean, x, y, SCATTER_BINS).select(F.lit(chart).alias("chart"), "*")
               for chart, (x, y) in SCATTERS.items()]
     return charts[0].union(charts[1])

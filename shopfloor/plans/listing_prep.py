@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopfloor import __version__
 from shopfloor.functions.missing import MISSING_TOKENS, null_if_missing
 from shopfloor.functions.numbers import plain_decimal_number, price_number
 from shopfloor.operators import cleaning, products, profiling
 from shopfloor.schemas import LISTING_DATA_COLUMNS
-from shopfloor.sources.tables import read_listings
+from shopfloor.session import files_version, input_tag, stored_table
+from shopfloor.sources.tables import read_listings, table_path
 from shopfloor.sources.text_types import typed_listings
 
 # --- the same results as SQL statements (DuckDB) ----------------------------
@@ -159,9 +161,19 @@ def typed(spark: SparkSession, folder: str) -> DataFrame:
     return typed_listings(read_listings(spark, folder))
 
 
-def cleaned(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
-    """The cleaned product feature table, with only the text columns in ``keep`` when given."""
-    return products.clean_products(typed(spark, folder), keep=keep)
+def _stored(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
+    version = input_tag(__version__, files_version(spark, table_path(folder, "listings")))
+    return stored_table(spark, name, version, build)
+
+
+def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-filled listings without repeated lines; built once for each state of the listing files."""
+    return _stored(spark, folder, "deduplicated_listings", lambda: products.deduplicated_listings(typed(spark, folder)))
+
+
+def cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned product feature table; built once for each state of the listing files."""
+    return _stored(spark, folder, "cleaned_listings", lambda: products.clean_deduplicated(deduplicated(spark, folder)))
 
 
 def listings_head(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,13 +224,12 @@ def listings_impute_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 def listings_drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-filled listings without repeated lines, first occurrences kept."""
-    return products.deduplicated_listings(typed(spark, folder))
+    return deduplicated(spark, folder)
 
 
 def title_price_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Title and price text of the first five de-duplicated lines."""
-    deduped = products.deduplicated_listings(typed(spark, folder))
-    return products.first_rows(deduped.select("line_no", "title", "final_price"), 5)
+    return products.first_rows(deduplicated(spark, folder).select("line_no", "title", "final_price"), 5)
 
 
 def listing_price_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +252,7 @@ def clean_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaned_feature_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The eight-column feature view of the first five cleaned rows."""
-    view = cleaned(spark, folder, ["title"]).select(
+    view = cleaned(spark, folder).select(
         "line_no", "title", "initial_price", "final_price", "price_difference", "rating",
         "ratings_count", "popularity_score", "total_amount")
     return products.first_rows(view, 5)
@@ -254,12 +265,12 @@ def cleaned_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_avg_price(spark: SparkSession, folder: str) -> DataFrame:
     """Mean cleaned final price per category, highest first."""
-    return products.category_avg_price(cleaned(spark, folder, ["category"]))
+    return products.category_avg_price(cleaned(spark, folder))
 
 
 def top_categories_by_price(spark: SparkSession, folder: str) -> DataFrame:
     """The ten categories with the highest mean cleaned final price."""
-    return products.top_categories_by_price(cleaned(spark, folder, ["category"]), 10)
+    return products.top_categories_by_price(cleaned(spark, folder), 10)
 
 
 def folded_category_avg_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +282,7 @@ def folded_category_avg_price(spark: SparkSession, folder: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
     from shopfloor.functions.text import fold_text
-    per_label = (cleaned(spark, folder, ["category"]).where(F.col("category").isNotNull())
+    per_label = (cleaned(spark, folder).where(F.col("category").isNotNull())
                  .groupBy("category").agg(F.sum("final_price").alias("price_sum"),
                                           F.count("final_price").alias("prices")))
     merged = (per_label.withColumn("category_key", fold_text(F.col("category")))

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Stands in for the setting above, which Spark fixes when a session starts.
@@ -91,3 +93,30 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, "staged", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def files_version(spark: SparkSession, path: str) -> str:
+    """Changes when a file under ``path`` is added, removed or replaced.
+
+    Only names, sizes and times are read, by Spark's own file listing.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return input_tag(path, *map(str, state))
+
+
+def stored_table(spark: SparkSession, name: str, version: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``build`` returned when it was first called for this name and version.
+
+    It is kept as Parquet in the shared folder and serves every later session.
+    Each build writes a folder of its own, and only finished ones are read, so
+    sessions that build at the same time, or fail, do not disturb each other.
+    """
+    folder = work_path(spark, "stored", f"{name}-{version}")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    finished = sorted(str(s.getPath().getParent()) for s in files.globStatus(hadoop.Path(folder, "*/_SUCCESS")) or ())
+    if not finished:
+        finished = [f"{folder}/{uuid.uuid4().hex}"]
+        build().write.parquet(finished[0])
+    return spark.read.parquet(finished[0])
