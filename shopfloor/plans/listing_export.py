@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shopfloor.operators import products, profiling
-from shopfloor.session import stage_table
-from shopfloor.sources.csv_files import read_csv_text, read_listing_csv, write_csv
+from shopfloor.sources.csv_files import read_csv_text, write_csv
+from shopfloor.sources.quoted_csv import read_listing_csv, read_quoted_csv
 from shopfloor.sources.text_types import typed_listings
 
 
@@ -42,8 +42,7 @@ def export_cleaned_listings(spark: SparkSession, input_folder: str, output_folde
     until their owner removes them.  Rows are written in file order, without the
     order column and without an index.  The CSV files are parsed once.
     """
-    raw = stage_table(read_csv_text(spark, input_folder), "listing_text")
-    typed = typed_listings(raw, order_column)
+    typed = typed_listings(read_quoted_csv(spark, input_folder), order_column)
     info = profiling.column_info(typed, exclude=[order_column]).collect()
     rows = typed.count()
     duplicates = profiling.duplicate_row_count(typed, exclude=[order_column]).first()

@@ -2,10 +2,9 @@
 writing the cleaned table back out.
 
 Listing files quote fields with double quotes, double the quotes inside
-them and may break lines inside quoted fields.  Reading them therefore
-needs ``multiLine``, which makes each file one unsplittable task: the read
-parallelism is the number of files, so large inputs should arrive as many
-files.  Values are read as text and typed afterwards
+them and may break lines inside quoted fields.  Spark's own reader needs
+``multiLine`` for that, which makes each file one unsplittable task;
+:mod:`shopfloor.sources.quoted_csv` splits large files.  Values are read as text and typed afterwards
 (:mod:`shopfloor.sources.text_types`), so a stray ``NA`` never turns a numeric
 column into text or back.
 """
@@ -16,9 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.sources.text_types import typed_listings
-
-_READ_OPTIONS = {
+READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "quote": '"',
@@ -43,7 +40,7 @@ _WRITE_OPTIONS = {
 def read_csv_text(spark: SparkSession, folder: str, multiline: bool = True,
                   schema: T.StructType | None = None) -> DataFrame:
     """Every CSV file of ``folder`` with its header; all values as text unless ``schema``."""
-    reader = spark.read.options(**_READ_OPTIONS).option("multiLine", str(multiline).lower())
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(folder)
@@ -61,12 +58,6 @@ def with_file_order(df: DataFrame, column: str = "_row_id") -> DataFrame:
                                           F.monotonically_increasing_id().alias("position")))
 
 
-def read_listing_csv(spark: SparkSession, folder: str, multiline: bool = True,
-                     order_column: str = "line_no") -> DataFrame:
-    """Listing CSV files typed column by column; ``order_column`` becomes bigint."""
-    return typed_listings(read_csv_text(spark, folder, multiline), order_column)
-
-
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write ``df`` to a new folder as UTF-8 CSV with a header, doubled quotes and untrimmed values.
 

@@ -8,7 +8,8 @@ from shopfloor.plans.listing_export import export_cleaned_listings, read_cleaned
 from shopfloor.plans.listing_prep import cleaned
 from shopfloor.schemas import ORDER_LINES_SCHEMA
 from shopfloor.sources.catalog import SchemaMismatch, load_table
-from shopfloor.sources.csv_files import read_csv_text, read_listing_csv, write_csv
+from shopfloor.sources.csv_files import read_csv_text, write_csv
+from shopfloor.sources.quoted_csv import read_listing_csv
 from shopfloor.sources.tables import read_listings, read_order_lines
 from shopfloor.sources.text_types import typed_listings
 
