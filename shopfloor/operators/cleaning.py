@@ -8,13 +8,21 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.functions.digests import row_digest
 from shopfloor.operators.quantiles import exact_medians
+from shopfloor.session import stage_table
+
+# Leading values written into a query; more are joined.
+MOST_LISTED_DIGESTS = 1000
+# Order values of repeated rows sent to every task; more are joined.
+MOST_SENT_COPIES = 500_000
 
 
 def _col(name: str):
@@ -24,21 +32,37 @@ def _col(name: str):
 def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
     """Most frequent non-null value of each column; ties go to the smallest.
 
-    Values are counted per (column, value) with map-side partial counts, so
-    no task ever holds a whole column; the winner per column is picked with
-    ``min_by`` over ``(-count, value)``.
+    Digests are counted first, so the shuffle does not grow with the length of the
+    texts; then only the texts of the leading digests are read.  Where every
+    value is a leading one, its smallest is simply the smallest of the column.
     """
     cols = list(columns)
     if not cols:
         return {}
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _col(c).cast("string").alias("value"))
-                      for c in cols])
-    long = df.select(F.explode(pairs).alias("kv")).select("kv.*").where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy("column_name").agg(
-        F.min_by("value", F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("mode"))
-    found = {r["column_name"]: r["mode"] for r in best.collect()}
-    return {c: found.get(c) for c in cols}
+    texts = df.select(*[_col(c).cast("string").alias(f"c{i}") for i, c in enumerate(cols)])
+    digests = [row_digest(texts, [c]) for c in texts.columns]
+    pairs = F.array(*[F.struct(F.lit(i).alias("column"), F.when(_col(c).isNotNull(), d).alias("digest"), _col(c).alias("value"))
+                      for i, (c, d) in enumerate(zip(texts.columns, digests))])
+    long = texts.select(F.inline(pairs)).where(F.col("digest").isNotNull())
+    counts = stage_table(long.groupBy("column", "digest").agg(F.count(F.lit(1)).alias("n")), "value_counts")
+    most = {r["column"]: r["n"] for r in counts.groupBy("column").agg(F.max("n").alias("n")).collect()}
+    leading = counts.where(F.lit(False) if not most else functools.reduce(
+        Column.__or__, [(F.col("column") == i) & (F.col("n") == n) & (F.lit(n) > 1) for i, n in most.items()]))
+    few = leading.limit(MOST_LISTED_DIGESTS + 1).collect()
+    if len(few) > MOST_LISTED_DIGESTS:
+        found = {r["column"]: r["value"] for r in long.join(leading, ["column", "digest"]).groupBy("column").agg(
+            F.min("value").alias("value")).collect()}
+    else:
+        listed: dict[int, list[bytes]] = {}
+        for r in few:
+            listed.setdefault(r["column"], []).append(bytes(r["digest"]))
+        found = texts.agg(F.lit(0), *[F.min(F.when(digests[i].isin(keys), _col(f"c{i}"))).alias(str(i))
+                                      for i, keys in listed.items()]).first().asDict()
+        found = {int(i): value for i, value in found.items() if i.isdigit() and int(i) in listed}
+    single = [i for i, n in most.items() if n == 1]
+    if single:
+        found |= zip(single, texts.agg(*[F.min(f"c{i}") for i in single]).first())
+    return {c: found.get(i) for i, c in enumerate(cols)}
 
 
 def columns_with_gaps(df: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -97,11 +121,20 @@ def drop_duplicate_rows(df: DataFrame, order_column: str = "line_no") -> DataFra
     """One row per group of rows equal in every other column, nulls equal.
 
     The kept row is the one with the smallest ``order_column`` (the first
-    occurrence).  Running it twice changes nothing.
+    occurrence), whose values must differ from row to row.  Running it twice
+    changes nothing.
+
+    Rows are compared by their digests, so only those and the order column are
+    shuffled.  The later copies are then left out of a second scan; their list
+    is sent to every task while it is short, and joined otherwise.
     """
     data = [c for c in df.columns if c != order_column]
-    kept = df.groupBy(*[_col(c) for c in data]).agg(F.min(order_column).alias(order_column))
-    return kept.select(*[_col(c) for c in df.columns])
+    rows = stage_table(df.select(_col(order_column).alias("place"), row_digest(df, data).alias("digest")), "row_digests")
+    repeated = rows.groupBy("digest").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    later = stage_table(rows.join(repeated, "digest").where(F.col("place") != F.col("first")).select("place"), "later_copies")
+    if later.count() <= MOST_SENT_COPIES:
+        later = F.broadcast(later)
+    return df.join(later, _col(order_column) == F.col("place"), "left_anti")
 
 
 def drop_repeated_deliveries(df: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.functions.digests import row_digest
 from shopfloor.functions.missing import is_missing
 from shopfloor.operators.quantiles import approx_quantiles, exact_quantiles
 
@@ -135,11 +136,10 @@ def duplicate_row_count(df: DataFrame, columns: Sequence[str] | None = None,
                         exclude: Sequence[str] = ()) -> DataFrame:
     """``duplicate_rows``: rows equal (nulls equal) to an earlier row.
 
-    Equivalent to rows minus distinct rows over the compared columns; the
-    grouping pre-aggregates in every task, so a heavily repeated row costs
-    one partial row per task.
+    Rows are grouped by digest, so whole rows are not shuffled, and every task
+    counts its copies first.
     """
     names = list(columns) if columns is not None else [f.name for f in _data_columns(df, exclude)]
-    groups = df.groupBy(*[_col(n) for n in names]).agg(F.count(F.lit(1)).alias("copies"))
+    groups = df.select(row_digest(df, names).alias("digest")).groupBy("digest").agg(F.count(F.lit(1)).alias("copies"))
     return groups.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint")
                       .alias("duplicate_rows"))
