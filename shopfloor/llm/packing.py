@@ -35,18 +35,21 @@ PIECES = "array<struct<piece int, start bigint, tokens binary>>"
 
 _WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 _SPACE_RUN = re.compile(r"\s\s")
+# Unicode white space in runs that the look-ahead of the word pattern could not step back through.
+_LONG_SPACE_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @functools.cache
-def _encoders(folder: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
-    """The byte-level tokenizer twice: for any text, and for texts without runs of white space.
+def _encoders(folder: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, tiktoken.Encoding]:
+    """The byte-level tokenizer for any text, for texts without runs of white space, and for single words.
 
     The second needs no look-ahead, which makes it faster.
     """
     with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tuple(tiktoken.Encoding(name, pat_str=_WORDS + spaces, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
-                 for name, spaces in (("any", r"|\s+(?!\S)|\s+"), ("single", r"|\s")))
+    patterns = {"any": _WORDS + r"|\s+(?!\S)|\s+", "single": _WORDS + r"|\s", "word": r"[\s\S]+"}
+    return tuple(tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+                 for name, pattern in patterns.items())
 
 
 def token_ids(text: str, folder: str, end_token: int = END_TOKEN) -> np.ndarray:
@@ -54,9 +57,22 @@ def token_ids(text: str, folder: str, end_token: int = END_TOKEN) -> np.ndarray:
 
     As with the tokenizer itself, the name of a special token inside the text is that token.
     """
-    anywhere, single = _encoders(folder)
-    encoder = anywhere if _SPACE_RUN.search(text) else single
-    return np.array([*encoder.encode(text, allowed_special="all"), end_token], dtype="<u4")
+    anywhere, single, word = _encoders(folder)
+    ids, start = [], 0
+
+    def encode(part: str) -> None:
+        encoder = anywhere if _SPACE_RUN.search(part) else single
+        ids.extend(encoder.encode(part, allowed_special="all"))
+
+    for run in _LONG_SPACE_RUN.finditer(text):
+        # A run is one word, but leaves its last character to text that follows.
+        ends = run.end() == len(text) or text.startswith(tuple(SPECIAL_TOKENS), run.end())
+        end = run.end() - (not ends)
+        encode(text[start:run.start()])
+        ids.extend(word.encode_ordinary(text[run.start():end]))
+        start = end
+    encode(text[start:])
+    return np.array([*ids, end_token], dtype="<u4")
 
 
 def token_pieces(tokenizer_folder: str | None = None, most: int = SEQUENCE_TOKENS):

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -47,6 +48,15 @@ def test_token_ids_match_the_tokenizer_file(text):
     assert token_ids(text, folder).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, END_TOKEN]
 
 
+@pytest.mark.parametrize("text", [
+    "a" + " " * 2_000_000 + "b", "\n" * 12_000, "x  " + " \n" * 9000 + "\tword" + "\u3000" * 10_000 + "<|endoftext|>  y",
+    " " * 10_000 + "\n." + " " * 30_000 + "\x1c" + "\r\n" * 8000 + "7"])
+def test_long_white_space_has_the_ids_of_the_tokenizer_file(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert token_ids(text, folder).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, END_TOKEN]
+
+
 def test_pieces_and_sequences_of_odd_rows(spark):
     texts = [(1, None, "x"), (1, None, "x"), (2, "", "x"), (3, "word " * 50, "x"), (None, "a b c", "x")]
     rows = spark.createDataFrame(texts, "doc_id long, text string, sequence string")
