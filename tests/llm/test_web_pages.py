@@ -1,9 +1,14 @@
 import base64
 import hashlib
+import time
+from unittest import mock
 
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyarrow import fs
 
+from shopfloor.llm import page_text
 from shopfloor.llm.page_text import extract_main_text, nearest_pages, page_lines, shared_lines
 from shopfloor.llm.web_archive import read_records, seek_table, write_bundles
 
@@ -50,6 +55,53 @@ def test_end_tags_can_be_left_out():
     assert _lines("<ul><li>One<ul><li class='ad'>Buy</ul>Two<li>Three</ul>") == ["One", "Two", "Three"]
 
 
+def test_forms_go_unless_they_hold_the_page():
+    search = "<form><input>Search</form>"
+    assert _lines(f"<body><form id='aspnetForm'>{search}<nav>Home</nav><article><p>Text</p>{search}</article></form></body>") == ["Text"]
+    assert _lines(f"<body><form><h1>Head</h1><p>Text</p></form></body>") == ["Head", "Text"]
+    assert _lines(f"<body><p>Text</p><form><p>Your name</p></form></body>") == ["Text"]
+    assert _lines(f"<body>{search}</body>") == []
+
+
+def test_broken_declarations_and_comments_are_left_out():
+    assert _lines("<p>One<![foo[x]]>Two</p><![CDATA[x]]><p>Three<!-- rest <p>x</p>") == ["OneTwo", "Three"]
+    assert _lines("<p>One</p><!-- <p>x</p> --><p>Two</p><![if !IE]><p>Three</p><![endif]><!DOCTYPE") == ["One", "Two", "Three"]
+    assert _lines("<p>One</p><![") == ["One"]
+
+
+def test_large_pages_take_seconds():
+    started = time.perf_counter()
+    assert len(shared_lines([1] * 50_000, [1] * 49_999)) == 49_999
+    assert len(_lines("<div>x" * 20_000 + "<p>y" * 20_000)) == 40_000
+    assert time.perf_counter() - started < 30
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(0, 4), max_size=25), st.lists(st.integers(0, 4), max_size=25))
+def test_shared_lines_match_a_plain_table(own, other):
+    sizes = [[0] * (len(other) + 1) for _ in range(len(own) + 1)]
+    for i, a in enumerate(own):
+        for j, b in enumerate(other):
+            sizes[i + 1][j + 1] = sizes[i][j] + 1 if a == b else max(sizes[i][j + 1], sizes[i + 1][j])
+    with mock.patch.object(page_text, "_KEPT_EVERY", 4):
+        found = sorted(shared_lines(own, other))
+    assert len(found) == sizes[-1][-1]
+    rest = iter(other)
+    assert all(own[at] in rest for at in found)
+
+
+def test_neighbouring_copies_keep_their_article(spark):
+    def page(*lines):
+        return "<body><div>Slogan</div>" + "".join(f"<p>{line}</p>" for line in lines) + "<div>Contact</div>"
+    rows = [(1, "http://a.org/a", page("One", "Two", "Three")), (2, "http://a.org/a-print", page("One", "Two", "Three!")),
+            (3, "http://a.org/b", page("Other")), (4, "http://b.org/a", page("Alone")), (5, "http://b.org/b", page("Second"))]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'x' AS text", "1 AS page_key", "2 AS host")
+    found = extract_main_text(table)
+    assert found.columns == ["page_id", "url", "html", "page_key", "host", "text"]
+    assert {r.page_id: r.text for r in found.collect()} == {
+        1: "One\nTwo\nThree", 2: "One\nTwo\nThree!", 3: "Other", 4: "Slogan\nAlone\nContact", 5: "Slogan\nSecond\nContact"}
+
+
 def test_archive_round_trip(spark, scratch):
     rows = [(7, "http://a.org/1", "same"), (3, None, "same"), (9, "http://a.org/2", "é" * 10), (4, "u", None), (5, "u", ""), (4, "u", None)]
     index = write_bundles(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2), scratch)
