@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.llm.columns import unused_name
 from shopfloor.session import stage_table
 from shopfloor.sources.tables import table_path
 
@@ -135,11 +136,14 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     telling = ~F.col("changed") | (F.size("slots") <= WINDOW_WORDS - LEAST_PLAIN_WORDS)
     # A group here is one place of one item in one text: no more rows than the item has windows.
     lined_up = matched.groupBy("doc_id", "text_hash", "item_id", "shift").agg(
-        F.collect_set(F.when(telling, F.col("item_at"))).alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
+        F.collect_set(F.when(telling, F.col("item_at"))).alias("places"),
+        F.collect_set(F.when(~F.col("changed"), F.col("item_at"))).alias("unchanged"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
         F.max("changed").alias("changed"))
     asked = F.array_distinct(F.transform("slots", lambda s: s["asked"]))
-    consistent = lined_up.where(F.size(asked) == F.size("slots"))
-    shared = (consistent.select("doc_id", "text_hash", "item_id", "changed", F.explode("places").alias("place"))
+    consistent = F.size(asked) == F.size("slots")
+    # Where a slot holds several values, only the windows that hold the item's own still count.
+    shared = (lined_up.select("doc_id", "text_hash", "item_id", (F.col("changed") & consistent).alias("changed"),
+                              F.explode(F.when(consistent, F.col("places")).otherwise(F.col("unchanged"))).alias("place"))
               .groupBy("doc_id", "text_hash", "item_id")
               .agg(F.count_distinct("place").alias("windows_found"), F.max("changed").alias("slots_changed")))
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("item_windows"))
@@ -157,7 +161,6 @@ def documents_without_leaks(spark: SparkSession, documents: DataFrame, folder: s
     """The documents that hold no benchmark item; all columns stay."""
     leaks = benchmark_leaks(documents, spark.read.parquet(table_path(folder, "benchmark")))
     # Written first: Spark then knows its size, and broadcasts it only if that is small.
-    leaks = stage_table(leaks.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct(), "leaks")
-    rows = documents.withColumn("_text_hash", F.xxhash64("text"))
-    return rows.join(leaks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")),
-                     "left_anti").select(documents.columns)
+    leak_id, leak_hash = (unused_name(documents, n) for n in ("leak_id", "leak_hash"))
+    leaks = stage_table(leaks.select(F.col("doc_id").alias(leak_id), F.col("text_hash").alias(leak_hash)).distinct(), "leaks")
+    return documents.join(leaks, F.col("doc_id").eqNullSafe(F.col(leak_id)) & (F.xxhash64("text") == F.col(leak_hash)), "left_anti")

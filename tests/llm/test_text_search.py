@@ -19,6 +19,13 @@ def test_questions_are_found_with_other_values(spark):
     assert found.count() == 3
 
 
+def test_one_changed_name_does_not_hide_a_copy(spark):
+    changed = QUESTION.replace("later Anna", "later Maria")
+    found = benchmark_leaks(spark.createDataFrame([(1, changed)], "doc_id long, text string"),
+                            spark.createDataFrame([(9, QUESTION)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, r.slots_changed) for r in found.collect()] == [(1, 9, False)]
+
+
 def test_notices_match_comparing_every_stretch():
     known = [Template(*t) for t in TEMPLATES]
     text = ("Some words. Released under the MIT License. More words, then: this work is licensed under the GNU General\n"
