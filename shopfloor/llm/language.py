@@ -15,13 +15,13 @@ close flags the text as ambiguous; mixed texts often are.
 from __future__ import annotations
 
 import itertools
-import re
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.llm.columns import unused_name
 from shopfloor.llm.samples import class_sample, held_out, utf8_texts
 from shopfloor.sources.tables import table_path
 
@@ -34,7 +34,6 @@ _TRIGRAMS = 1 << 18
 _CHUNK = 1 << 18
 # Trigrams beyond this many add no certainty: neighbours in a text overlap.
 _EVIDENCE = 50
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII letters fold to one case and everything else in ASCII to a space; bytes
 # of other letters keep their low five bits, which also folds most accents' case.
 _FOLD = bytes(0x40 + (b & 31) if chr(b).isalpha() else 0x20 for b in range(128)) + bytes(
@@ -93,7 +92,7 @@ class LanguageModel:
         return total * min(1, _EVIDENCE / max(1, len(found)))
 
     def predict(self, text: bytes) -> tuple[str, float, bool]:
-        if not self.names or not _LETTER.search(text.decode("utf-8", "replace")):
+        if not self.names or not any(map(str.isalpha, text.decode("utf-8", "replace"))):
             return UNDETERMINED, 0.0, False
         losses = np.logaddexp(0, -self.code * self.margins(text)) @ self.reliability
         chances = np.exp(losses.min() - losses)
@@ -137,5 +136,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def identified_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The documents written in a language that can be told; all columns stay."""
     model = train(documents.where(~_hold_out(F.col("doc_id"))))
-    found = documents.withColumn("_language", predictor(model)("text"))
-    return found.where(F.col("_language.lang") != UNDETERMINED).select(documents.columns)
+    name = unused_name(documents, "language_found")
+    found = documents.withColumn(name, predictor(model)("text"))
+    return found.where(F.col(name)["lang"] != UNDETERMINED).drop(name)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from shopfloor.llm.columns import unused_name
 from shopfloor.llm.components import connected_components
 from shopfloor.llm.samples import utf8_texts
 from shopfloor.session import stage_table
@@ -114,7 +115,8 @@ def distinct_documents(spark: SparkSession, documents: DataFrame, folder: str) -
     Of rows that repeat an id and its text one stays.
     """
     first = near_copies(documents).groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept"))
-    kept = stage_table(first.select(F.col("kept.doc_id").alias("_id"), F.col("kept.text_hash").alias("_hash")), "kept")
-    rows = documents.withColumn("_text_hash", F.xxhash64("text"))
-    chosen = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
-    return chosen.dropDuplicates(["doc_id", "_text_hash"]).select(documents.columns)
+    kept_id, kept_hash, text_hash = (unused_name(documents, n) for n in ("kept_id", "kept_hash", "text_hash"))
+    kept = stage_table(first.select(F.col("kept.doc_id").alias(kept_id), F.col("kept.text_hash").alias(kept_hash)), "kept")
+    rows = documents.withColumn(text_hash, F.xxhash64("text"))
+    chosen = rows.join(kept, F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(text_hash) == F.col(kept_hash)), "left_semi")
+    return chosen.dropDuplicates(["doc_id", text_hash]).drop(text_hash)

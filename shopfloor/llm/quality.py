@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.llm.columns import unused_name
 from shopfloor.llm.samples import held_out, labelled_texts, utf8_texts
 from shopfloor.sources.tables import table_path
 
@@ -172,4 +173,5 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def good_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The documents of good quality; all columns stay."""
     score = scorer(_learnt(spark, documents, folder))
-    return documents.withColumn("_quality", score("text")).where(F.col("_quality") >= GOOD_FROM).select(documents.columns)
+    name = unused_name(documents, "quality_found")
+    return documents.withColumn(name, score("text")).where(F.col(name) >= GOOD_FROM).drop(name)

@@ -1,10 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopfloor.llm import language, quality, toxicity
 
-ODD_TEXTS = [None, "", " \n ", "12345 !!", "�\u0000x", "word " * 200_000]
+ODD_TEXTS = [None, "", " \n ", "12345 !! ½ ²", "�\u0000x", "word " * 200_000]
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +36,22 @@ def test_toxicity_of_unseen_documents(spark, folder):
     assert sum(a == b for a, b, _ in rows) >= 0.9 * len(rows)
 
 
+@pytest.mark.parametrize("query, table, column, parts, part", [
+    (language.document_languages, "documents", "lang", 3, 1), (quality.document_quality, "labels", "quality", 3, 1),
+    (toxicity.document_toxicity, "labels", "toxic", 5, 0)])
+def test_labels_of_held_out_documents_have_no_influence(spark, data_root, scratch, query, table, column, parts, part):
+    given = os.path.join(data_root, "sf0.001")
+    held_out = f"crc32(cast(cast(doc_id AS string) AS binary)) % {parts} = {part}"
+    other = "'xx'" if column == "lang" else f"1 - {column}"
+    for name in ("documents", "labels"):
+        rows = spark.read.parquet(f"{given}/{name}.parquet")
+        if name == table:
+            rows = rows.withColumn(column, F.expr(f"CASE WHEN {held_out} THEN {other} ELSE {column} END"))
+        rows.coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+    before, after = ({r["doc_id"]: (r[2], r[3]) for r in query(spark, folder).collect()} for folder in (given, scratch))
+    assert before == after
+
+
 def test_odd_texts_get_defined_results(spark):
     rows = spark.createDataFrame([(t,) for t in ODD_TEXTS], "text string")
     model = language.LanguageModel([b"the and of to in", b"der und die das ein"], ["en", "de"])
