@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor import __version__
 from shopfloor.functions.dates import parse_month_day_year
 from shopfloor.operators import filters, grouping, profiling, quality, ranking
 from shopfloor.schemas import ORDER_LINE_COLUMNS, ORDER_LINE_MEASURES, ORDER_LINES_SCHEMA
-from shopfloor.sources.tables import read_order_lines, read_region_states
+from shopfloor.session import files_version, input_tag, stored_table
+from shopfloor.sources.tables import read_order_lines, read_region_states, table_path
 
 # --- the same results as SQL statements (DuckDB) ----------------------------
 
@@ -260,9 +262,26 @@ def null_customer_lines(spark: SparkSession, folder: str) -> DataFrame:
     return filters.lines_without_customer(read_order_lines(spark, folder))
 
 
+def lines_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with ``order_month``, the first day of the month, stored by month.
+
+    Built once for each state of the order-line files.  Reports on a range of dates
+    read only its months.  Lines without a valid date lie under a null month.
+    """
+    version = input_tag(__version__, files_version(spark, table_path(folder, "order_lines")))
+    return stored_table(spark, "order_lines_by_month", version, lambda: read_order_lines(spark, folder).withColumn(
+        "order_month", F.trunc(parse_month_day_year("order_date"), "month")).hint("rebalance", "order_month"), ["order_month"])
+
+
+def lines_dated(spark: SparkSession, folder: str, start: str, end: str) -> DataFrame:
+    """Order lines with a date from ``start`` to ``end``, from the months between."""
+    months = F.col("order_month").between(F.trunc(F.lit(start).cast("date"), "month"), F.lit(end).cast("date"))
+    return filters.lines_in_date_range(lines_by_month(spark, folder).where(months), start, end).drop("order_month")
+
+
 def orders_in_2016(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines dated in 2016."""
-    return filters.lines_in_date_range(read_order_lines(spark, folder), "2016-01-01", "2016-12-31")
+    return lines_dated(spark, folder, "2016-01-01", "2016-12-31")
 
 
 def order_lines_row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,8 +311,7 @@ def monthly_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_2016_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Total 2016 sales per region."""
-    lines = filters.lines_in_date_range(read_order_lines(spark, folder), "2016-01-01", "2016-12-31")
-    return grouping.sales_by(lines, ["region"])
+    return grouping.sales_by(lines_dated(spark, folder, "2016-01-01", "2016-12-31"), ["region"])
 
 
 def parse_order_dates(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,12 +105,14 @@ def files_version(spark: SparkSession, path: str) -> str:
     return input_tag(path, *map(str, state))
 
 
-def stored_table(spark: SparkSession, name: str, version: str, build: Callable[[], DataFrame]) -> DataFrame:
+def stored_table(spark: SparkSession, name: str, version: str, build: Callable[[], DataFrame],
+                 partition_by: Sequence[str] = ()) -> DataFrame:
     """The table that ``build`` returned when it was first called for this name and version.
 
     It is kept as Parquet in the shared folder and serves every later session.
     Each build writes a folder of its own, and only finished ones are read, so
     sessions that build at the same time, or fail, do not disturb each other.
+    ``partition_by`` names columns whose values get folders of their own.
     """
     folder = work_path(spark, "stored", f"{name}-{version}")
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
@@ -118,5 +120,5 @@ def stored_table(spark: SparkSession, name: str, version: str, build: Callable[[
     finished = sorted(str(s.getPath().getParent()) for s in files.globStatus(hadoop.Path(folder, "*/_SUCCESS")) or ())
     if not finished:
         finished = [f"{folder}/{uuid.uuid4().hex}"]
-        build().write.parquet(finished[0])
+        build().write.partitionBy(*partition_by).parquet(finished[0])
     return spark.read.parquet(finished[0])

@@ -55,3 +55,12 @@ def test_state_list_is_broadcast(spark, folder):
 def test_report_projections_stay_in_generated_code(spark, folder):
     text = _formatted(order_reports.parse_order_dates(spark, folder))
     assert "codegen id" in text and "ArrowEvalPython" not in text
+
+
+def test_a_year_of_orders_reads_twelve_months(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    leaves = order_reports.orders_in_2016(spark, folder)._jdf.queryExecution().sparkPlan().collectLeaves()
+    assert leaves.apply(0).selectedPartitions().partitionCount() == 12
+    stored = order_reports.lines_by_month(spark, folder)
+    assert stored.count() == order_reports.order_lines_row_count(spark, folder).first()[0]
+    assert stored.where("order_month IS NULL").count() > 0
