@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shopfloor.operators import products, profiling
-from shopfloor.sources.csv_files import read_csv_text, write_csv
+from shopfloor.sources.catalog import check_schema, database_location, point_table
+from shopfloor.sources.csv_files import READ_OPTIONS, read_csv_text, write_csv
 from shopfloor.sources.quoted_csv import read_listing_csv, read_quoted_csv
 from shopfloor.sources.text_types import typed_listings
 
@@ -34,13 +35,17 @@ def read_typed_listing_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_cleaned_listings(spark: SparkSession, input_folder: str, output_folder: str,
-                            order_column: str = "line_no") -> ExportReport:
+                            order_column: str = "line_no", table: tuple[str, str] | None = None) -> ExportReport:
     """Read, profile, clean and write the listings.
 
     Every run writes its own new folder inside ``output_folder``, and the report
     names it: readers switch to the new export as a whole, and earlier ones stay
     until their owner removes them.  Rows are written in file order, without the
     order column and without an index.  The CSV files are parsed once.
+
+    ``table`` is a database and a table name in the catalog that always show the
+    newest complete export.  If the table exists with other columns or types,
+    :class:`~shopfloor.sources.catalog.SchemaMismatch` is raised and nothing written.
     """
     typed = typed_listings(read_quoted_csv(spark, input_folder), order_column)
     info = profiling.column_info(typed, exclude=[order_column]).collect()
@@ -49,8 +54,14 @@ def export_cleaned_listings(spark: SparkSession, input_folder: str, output_folde
     filled = products.fill_gaps(typed, order_column)
     nulls_after = profiling.null_counts(filled, exclude=[order_column], with_percent=False).collect()
     out = products.clean_filled(filled, order_column).orderBy(order_column).drop(order_column)
+    if table:
+        database_location(spark, table[0])
+        if spark.catalog.tableExists(".".join(table)):
+            check_schema(out, spark.table(".".join(table)).schema)
     output = f"{output_folder.rstrip('/')}/export-{uuid.uuid4().hex}"
     write_csv(out, output)
+    if table:
+        point_table(spark, *table, output, "csv", out.schema, READ_OPTIONS)
     return ExportReport(
         output=output, schema=out.schema, shape=(rows, len(info)),
         column_types=[(r["column_name"], r["data_type"]) for r in info],

@@ -54,6 +54,21 @@ def database_location(spark: SparkSession, database: str, location: str | None =
     return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
+def point_table(spark: SparkSession, database: str, table: str, location: str, source: str = "parquet",
+                schema: T.StructType | None = None, options: dict[str, str] | None = None) -> None:
+    """Make ``database.table`` show the finished files at ``location``.
+
+    Its name switches from the earlier files to these at once, so a reader sees
+    either all of the old content or all of the new.
+    """
+    name = f"{_quote(database)}.{_quote(table)}"
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.sql(f"REFRESH TABLE {name}")
+    else:
+        spark.catalog.createTable(f"{database}.{table}", path=location, source=source, schema=schema, **(options or {}))
+
+
 def load_table(df: DataFrame, database: str, table: str,
                expected: T.StructType | None = None,
                database_folder: str | None = None) -> LoadReport:
@@ -69,12 +84,8 @@ def load_table(df: DataFrame, database: str, table: str,
     root = database_location(spark, database, database_folder)
     location = f"{root}/{table}/load-{uuid.uuid4().hex}"
     df.write.parquet(location)
+    point_table(spark, database, table, location)
     name = f"{_quote(database)}.{_quote(table)}"
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.catalog.createTable(f"{database}.{table}", path=location, source="parquet")
     loaded = spark.table(name)
     return LoadReport(
         table=f"{database}.{table}",

@@ -56,6 +56,26 @@ def test_export_writes_cleaned_rows_and_rerun_leaves_earlier_files(spark, data_r
     assert all(v == 0 for k, v in report.nulls_after_fill.items() if report.nulls_before[k] < report.shape[0])
 
 
+def test_one_name_shows_the_newest_complete_export(spark, data_root, scratch, monkeypatch):
+    from shopfloor.plans import listing_export
+    listings = read_listings(spark, os.path.join(data_root, "sf0.001"))
+    name = ("shopfloor_exports", f"cleaned_{os.path.basename(scratch)}")
+    for part, rows in (("a", listings.where("line_no <= 60")), ("b", listings)):
+        write_csv(rows, f"{scratch}/{part}")
+        report = export_cleaned_listings(spark, f"{scratch}/{part}", f"{scratch}/out", table=name)
+        shown = spark.table(".".join(name))
+        assert canonical(shown.collect()) == canonical(read_cleaned_export(spark, report).collect())
+
+    def fail(df, folder):
+        write_csv(df.limit(1), folder)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(listing_export, "write_csv", fail)
+    with pytest.raises(OSError):
+        export_cleaned_listings(spark, f"{scratch}/a", f"{scratch}/out", table=name)
+    assert spark.table(".".join(name)).count() == read_cleaned_export(spark, report).count()
+
+
 def test_table_load_replaces_content_and_checks_schema(spark, data_root):
     lines = read_order_lines(spark, os.path.join(data_root, "sf0.001"))
     first = load_table(lines, "shopfloor_test", "lines", ORDER_LINES_SCHEMA)
