@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,22 @@ def _col(name: str):
     return F.col(f"`{name}`")
 
 
+class ValueCounts(NamedTuple):
+    """Non-null values of a column, different ones, and the most frequent one with its count."""
+
+    count: int
+    n_distinct: int
+    top_value: str | None
+    top_count: int
+
+
 def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
-    """Most frequent non-null value of each column; ties go to the smallest.
+    """Most frequent non-null value of each column; ties go to the smallest."""
+    return {c: found.top_value for c, found in value_counts(df, columns).items()}
+
+
+def value_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, ValueCounts]:
+    """How many values each column has, and its most frequent one; ties go to the smallest.
 
     Digests are counted first, so the shuffle does not grow with the length of the
     texts; then only the texts of the leading digests are read.  Where every
@@ -45,7 +60,9 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]
                       for i, (c, d) in enumerate(zip(texts.columns, digests))])
     long = texts.select(F.inline(pairs)).where(F.col("digest").isNotNull())
     counts = stage_table(long.groupBy("column", "digest").agg(F.count(F.lit(1)).alias("n")), "value_counts")
-    most = {r["column"]: r["n"] for r in counts.groupBy("column").agg(F.max("n").alias("n")).collect()}
+    totals = {r["column"]: r for r in counts.groupBy("column").agg(
+        F.max("n").alias("most"), F.sum("n").alias("values"), F.count(F.lit(1)).alias("different")).collect()}
+    most = {i: r["most"] for i, r in totals.items()}
     leading = counts.where(F.lit(False) if not most else functools.reduce(
         Column.__or__, [(F.col("column") == i) & (F.col("n") == n) & (F.lit(n) > 1) for i, n in most.items()]))
     few = leading.limit(MOST_LISTED_DIGESTS + 1).collect()
@@ -62,7 +79,8 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]
     single = [i for i, n in most.items() if n == 1]
     if single:
         found |= zip(single, texts.agg(*[F.min(f"c{i}") for i in single]).first())
-    return {c: found.get(i) for i, c in enumerate(cols)}
+    return {c: ValueCounts(totals[i]["values"], totals[i]["different"], found[i], most[i]) if i in totals
+            else ValueCounts(0, 0, None, 0) for i, c in enumerate(cols)}
 
 
 def columns_with_gaps(df: DataFrame, columns: Sequence[str]) -> list[str]:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from shopfloor.functions.digests import row_digest
 from shopfloor.functions.missing import is_missing
+from shopfloor.operators.cleaning import value_counts
 from shopfloor.operators.quantiles import approx_quantiles, exact_quantiles
 
 
@@ -92,6 +93,17 @@ def select_by_type(df: DataFrame, kind: str, exclude: Sequence[str] = ()) -> Dat
                        if isinstance(f.dataType, wanted)])
 
 
+def text_summary(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+    """``column_name, count, n_distinct, top_value, top_count`` per text column.
+
+    Values compare exactly; of equally frequent ones the smallest is the top value.
+    """
+    found = value_counts(df, select_by_type(df, "text", exclude).columns)
+    return df.sparkSession.createDataFrame(
+        [(name, *counts) for name, counts in found.items()],
+        "column_name string, count long, n_distinct long, top_value string, top_count long")
+
+
 def _exact_mean(f: T.StructField) -> Column:
     c = _col(f.name)
     if isinstance(f.dataType, (T.DecimalType, T.ByteType, T.ShortType, T.IntegerType, T.LongType)):

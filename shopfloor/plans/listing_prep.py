@@ -100,6 +100,11 @@ LISTINGS_NUMERIC_SUMMARY_SQL = " UNION ALL ".join(
     f"min({c}) AS min, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, "
     f"quantile_cont({c}, 0.75) AS q3, max({c}) AS max FROM ({TYPED_LISTINGS_SQL})" for c in _NUMERIC_SQL)
 
+LISTINGS_TEXT_SUMMARY_SQL = " UNION ALL ".join(
+    f"(SELECT '{c}' AS column_name, CAST(sum(n) OVER () AS BIGINT) AS count, count(*) OVER () AS n_distinct, v AS top_value, n AS top_count "
+    f"FROM (SELECT {c} AS v, count(*) AS n FROM ({TYPED_LISTINGS_SQL}) WHERE {c} IS NOT NULL GROUP BY 1) ORDER BY n DESC, v LIMIT 1)"
+    for c in _TEXT_SQL)
+
 LISTINGS_NULL_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR {c} IN ({MISSING_TOKENS_SQL})) AS null_count, "
     f"100.0 * count(*) FILTER (WHERE {c} IS NULL OR {c} IN ({MISSING_TOKENS_SQL})) / nullif(count(*), 0) AS null_percent "
@@ -201,6 +206,11 @@ def listings_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.numeric_summary(typed(spark, folder), exclude=["line_no"])
 
 
+def listings_text_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Present values, different values and the most frequent value of every text listing column."""
+    return profiling.text_summary(typed(spark, folder), exclude=["line_no"])
+
+
 def listings_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values (nulls and missing-value tokens) per listing column."""
     return profiling.null_counts(read_listings(spark, folder), exclude=["line_no"],

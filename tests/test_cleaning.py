@@ -84,3 +84,13 @@ def test_gaps_remain_only_in_empty_columns(spark):
     nulls = {r["column_name"]: r["null_count"] for r in profiling.null_counts(cleaned).collect()}
     assert nulls.pop("seller_information") == 3
     assert set(nulls.values()) == {0}
+
+
+def test_category_prices_and_last_rows_on_written_out_lines(spark):
+    rows = [(1, "Toys", 10.0), (2, "Toys", 20.0), (3, "Books", 15.0), (4, None, 99.0), (5, "Games", 7.5), (6, "toys", 40.0)]
+    df = spark.createDataFrame(rows, "line_no long, category string, final_price double").repartition(3)
+    means = [("toys", 40.0), ("Books", 15.0), ("Toys", 15.0), ("Games", 7.5)]
+    assert [tuple(r) for r in products.category_avg_price(df).collect()] == means
+    assert [tuple(r) for r in products.top_categories_by_price(df, 3).collect()] == [(i, *m) for i, m in enumerate(means[:3], 1)]
+    assert [r["line_no"] for r in products.last_rows(df, 2).collect()] == [5, 6]
+    assert [r["line_no"] for r in products.last_rows(df, 9).collect()] == [1, 2, 3, 4, 5, 6]
