@@ -29,6 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.operators.ranking import running_totals
+
 # Values a sketch keeps for exact quantiles; rank error about 0.1% of the span.
 SKETCH_SIZE = 4096
 # The same for approximate quantiles; rank error about 0.04%, 0.1% is never reached in practice.
@@ -159,6 +161,17 @@ def values_at_ranks(df: DataFrame, columns: Sequence[str], ranks_of: Callable[[i
     return {c: (totals[c], {r: t.value for r, t in ranks[c].items()}) for c in cols}
 
 
+def _neighbours(n: int, probabilities: Sequence[float]) -> set[int]:
+    """Positions between which the quantiles of ``n`` sorted values lie."""
+    return {edge for p in probabilities for edge in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}
+
+
+def _interpolated(p: float, n: int, values: dict[int, float]) -> float:
+    pos = p * (n - 1)
+    low, high = values[math.floor(pos)], values[math.ceil(pos)]
+    return low if low == high else low + (high - low) * (pos - math.floor(pos))
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
                     sketch_size: int = SKETCH_SIZE) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles of each column, as ``{column: [q_p, ...]}``.
@@ -166,17 +179,22 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequen
     Nulls are ignored and NaN counts as the largest value; a column without
     values gives ``None`` for every p.
     """
-    def neighbours(n: int) -> set[int]:
-        return {edge for p in probabilities for edge in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}
+    found = values_at_ranks(df, columns, lambda n: _neighbours(n, probabilities), sketch_size)
+    return {c: [_interpolated(p, n, values) if n else None for p in probabilities]
+            for c, (n, values) in found.items()}
 
-    def interpolated(p: float, n: int, values: dict[int, float]) -> float:
-        pos = p * (n - 1)
-        low, high = values[math.floor(pos)], values[math.ceil(pos)]
-        return low if low == high else low + (high - low) * (pos - math.floor(pos))
 
-    found = values_at_ranks(df, columns, neighbours, sketch_size)
-    return {c: [interpolated(p, n, values) if n else None for p in probabilities]
-            for c, (n, values) in found.items()}
+def counted_quantiles(counts: DataFrame, column: str, weight: str, probabilities: Sequence[float]) -> list[float | None]:
+    """Exact interpolated quantiles of values that stand in ``column`` once each, with how often they occur."""
+    values = counts.where(F.col(column).isNotNull()).select(_value(column).alias("value"), F.col(weight).alias("times"))
+    upto = running_totals(values, [F.asc("value")], {"upto": F.col("times")})
+    n = upto.agg(F.max("upto")).first()[0]
+    if not n:
+        return [None for _ in probabilities]
+    wanted = _neighbours(n, probabilities)
+    holds = [(F.col("upto") > position) & (F.col("upto") - F.col("times") <= position) for position in wanted]
+    found = upto.agg(*[F.max(F.when(test, F.col("value"))) for test in holds]).first()
+    return [_interpolated(p, n, dict(zip(wanted, found))) for p in probabilities]
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

@@ -2,8 +2,12 @@ import math
 import os
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from shopfloor.functions.text import fold_label
+from shopfloor.operators import distributions
 from shopfloor.plans import listing_eda, listing_prep
+from shopfloor.plans.listing_eda import chart_statistics
 
 
 def test_folded_category_means_match_brute_force(spark, data_root):
@@ -41,8 +45,43 @@ def test_eda_run_holds_every_chart(spark, data_root):
     assert charts["price_rating_scatter"] > 0 and charts["difference_popularity_scatter"] > 0
 
 
+def test_all_charts_take_two_scans_and_agree_with_single_ones(spark):
+    rows = [(float(p), r, p - 5.0, 2.0 * p if p % 3 else None, "a" if p % 2 else None)
+            for p, r in [(1, 4.0), (1, 4.0), (2, None), (3, 5.0), (3, 1.0), (90, 4.0), (7, 2.0)]]
+    rows.append((None, 3.0, None, None, "b"))
+    table = spark.createDataFrame(rows, "price double, rating double, price_difference double, popularity_score double, category string")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(price):
+        read.add(1)
+        return price
+
+    clean = table.withColumn("final_price", counted.asNondeterministic()("price")).drop("price")
+    got = chart_statistics(clean).collect()
+    assert read.value == 2 * len(rows)
+    plain = table.withColumnRenamed("price", "final_price")
+
+    def chart(name, *columns):
+        return sorted((tuple(r[c] for c in columns) for r in got if r["chart"] == name), key=repr)
+
+    def direct(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    for column, bins in (("final_price", 30), ("rating", 20)):
+        assert chart(f"{column}_histogram", "item", "a", "b", "value") == direct(distributions.histogram(plain, column, bins))
+        curve = distributions.density_curve(plain, column, bins).orderBy("grid_index").collect()
+        drawn = sorted((r for r in got if r["chart"] == f"{column}_density"), key=lambda r: r["item"])
+        assert all(math.isclose(d["b"], c["density"], rel_tol=1e-9) for d, c in zip(drawn, curve, strict=True))
+    assert chart("price_rating_scatter", "a", "b", "value") == direct(distributions.scatter_points(plain, "final_price", "rating"))
+    assert chart("difference_popularity_scatter", "a", "b", "value") == direct(
+        distributions.scatter_points(plain, "price_difference", "popularity_score"))
+    assert {r["label"]: r["value"] for r in got if r["chart"] == "final_price_box"} == \
+        distributions.box_stats(plain, "final_price").first().asDict()
+    assert chart("top_categories_by_price", "item", "label", "value") == [(1, "a", 3.0), (2, "b", None)]
+
+
 def test_approx_listing_price_medians_within_rank_error(spark, data_root):
-    from pyspark.sql import functions as F
     from shopfloor.functions.numbers import price_number
     from shopfloor.operators.products import deduplicated_listings
     folder = os.path.join(data_root, "sf0.01")
