@@ -269,8 +269,9 @@ def lines_by_month(spark: SparkSession, folder: str) -> DataFrame:
     read only its months.  Lines without a valid date lie under a null month.
     """
     version = input_tag(__version__, files_version(spark, table_path(folder, "order_lines")))
-    return stored_table(spark, "order_lines_by_month", version, lambda: read_order_lines(spark, folder).withColumn(
-        "order_month", F.trunc(parse_month_day_year("order_date"), "month")).hint("rebalance", "order_month"), ["order_month"])
+    lines = read_order_lines(spark, folder).withColumn("order_month", F.trunc(parse_month_day_year("order_date"), "month"))
+    return stored_table(spark, "order_lines_by_month", version, lambda: lines.hint("rebalance", "order_month"),
+                        ["order_month"], lines.schema)
 
 
 def lines_dated(spark: SparkSession, folder: str, start: str, end: str) -> DataFrame:

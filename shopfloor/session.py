@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Stands in for the setting above, which Spark fixes when a session starts.
@@ -106,13 +107,14 @@ def files_version(spark: SparkSession, path: str) -> str:
 
 
 def stored_table(spark: SparkSession, name: str, version: str, build: Callable[[], DataFrame],
-                 partition_by: Sequence[str] = ()) -> DataFrame:
+                 partition_by: Sequence[str] = (), schema: StructType | None = None) -> DataFrame:
     """The table that ``build`` returned when it was first called for this name and version.
 
     It is kept as Parquet in the shared folder and serves every later session.
     Each build writes a folder of its own, and only finished ones are read, so
     sessions that build at the same time, or fail, do not disturb each other.
-    ``partition_by`` names columns whose values get folders of their own.
+    ``partition_by`` names columns whose values get folders of their own; it needs
+    the ``schema``, since an empty table then has no file to read it from.
     """
     folder = work_path(spark, "stored", f"{name}-{version}")
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
@@ -121,4 +123,4 @@ def stored_table(spark: SparkSession, name: str, version: str, build: Callable[[
     if not finished:
         finished = [f"{folder}/{uuid.uuid4().hex}"]
         build().write.partitionBy(*partition_by).parquet(finished[0])
-    return spark.read.parquet(finished[0])
+    return (spark.read.schema(schema) if schema else spark.read).parquet(finished[0])
