@@ -1,5 +1,6 @@
-"""Deeper reports on order lines: a clean table, customer scores, products bought
-together, late revisions of monthly totals and a sales forecast.
+"""Deeper reports on order lines: a clean table, customer scores and cohorts, products
+bought together, product classes, losses by discount, late revisions of monthly totals
+and a sales forecast.
 
 All take raw order lines, in which a line can be delivered more than once.
 """
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import parse_month_day_year
 from shopfloor.operators.quantiles import values_at_ranks
+from shopfloor.operators.ranking import running_totals
 
 # Column with gaps -> identifier whose other lines show the missing value.
 GAP_SOURCES = {"order_day": "order_id", "customer_name": "customer_id", "category": "product_id"}
 MONEY = "decimal(28,4)"
+# A product belongs to class A or B if the better ones hold less than this many twentieths of all sales.
+CLASS_LIMITS = {"A": 16, "B": 19}
 
 
 def clean_order_lines(lines: DataFrame, region_states: DataFrame) -> DataFrame:
@@ -76,6 +80,64 @@ def customer_scores(lines: DataFrame) -> DataFrame:
     return customers.select("customer_id", "recency_days", "n_orders", "total_sales", *map(score, merits))
 
 
+def customer_cohorts(lines: DataFrame) -> DataFrame:
+    """How many customers won in a month buy again in each later month, and their sales.
+
+    Lines are summed per customer and month first, so the largest customer is a few
+    rows when the months of a customer meet.  Lines without a readable date are left out.
+    """
+    once = lines.select("row_id", "customer_id", "order_date", "sales").distinct()
+    monthly = (once.select("customer_id", F.trunc(parse_month_day_year("order_date"), "month").alias("month"), "sales")
+               .where(F.col("month").isNotNull()).groupBy("customer_id", "month").agg(F.sum("sales").alias("sales")))
+    joined = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    cohorts = joined.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("n_customers"), F.sum("sales").cast(MONEY).alias("total_sales"))
+    # Everyone buys in the month that they are won in.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "n_customers",
+        (F.col("n_customers") / F.col("cohort_size")).alias("retention"), "total_sales")
+
+
+def discount_profitability(lines: DataFrame) -> DataFrame:
+    """Sales and profit per sub-category and discount, and the profit of all lines with at least that discount.
+
+    Where ``profit_at_or_above`` is negative, the sub-category would have earned more
+    without these lines.  Lines without a discount form one row, which has no such profit.
+    """
+    once = lines.select("row_id", "sub_category", F.nanvl("discount", F.lit(None)).alias("discount"), "sales", "profit").distinct()
+    by_discount = once.groupBy("sub_category", "discount").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("sales").cast(MONEY).alias("total_sales"),
+        F.sum("profit").cast(MONEY).alias("total_profit"))
+    higher = (Window.partitionBy("sub_category").orderBy(F.desc_nulls_last("discount"))
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return by_discount.select(
+        "*", F.try_divide(F.col("total_profit").cast("double"), F.col("total_sales").cast("double")).alias("profit_margin"),
+        F.when(F.col("discount").isNotNull(), F.sum("total_profit").over(higher)).cast(MONEY).alias("profit_at_or_above"))
+
+
+def product_classes(lines: DataFrame) -> DataFrame:
+    """Products ranked by sales and sorted into classes A, B and C by their part in all sales.
+
+    The product that crosses a limit still belongs to the better class.  Products
+    without sales above 0 are in class C and have no share.
+    """
+    products = (lines.select("row_id", "product_id", "sales").distinct()
+                .groupBy("product_id").agg(F.sum("sales").cast(MONEY).alias("total_sales")))
+    gained = F.when(F.col("total_sales") > 0, F.col("total_sales")).otherwise(0)
+    ranked = running_totals(products, [F.desc_nulls_last("total_sales"), F.asc("product_id")], {"rank": F.lit(1), "upto": gained})
+    total = F.lit(ranked.agg(F.max("upto")).first()[0])
+    better = F.col("upto") - F.col("total_sales")
+    sold = F.col("total_sales") > 0
+    classes = F.lit("C")
+    for name, limit in reversed(CLASS_LIMITS.items()):
+        classes = F.when(sold & (better * 20 < total * limit), name).otherwise(classes)
+    return ranked.select("product_id", "total_sales", F.col("rank").cast("int").alias("rank"),
+                         F.when(sold, F.col("upto").cast("double") / total.cast("double")).alias("cumulative_share"),
+                         classes.alias("abc_class"))
+
+
 def products_bought_together(lines: DataFrame) -> DataFrame:
     """Pairs of products that share an order, how many orders do, and the lift over chance.
 

@@ -1,5 +1,6 @@
-"""Deeper reports on the order lines: the clean table, customer scores, baskets,
-late revisions, the sales forecast and totals grouped as the database groups names."""
+"""Deeper reports on the order lines: the clean table, customer scores and cohorts, baskets,
+product classes, losses by discount, late revisions, the sales forecast and totals grouped
+as the database groups names."""
 
 from __future__ import annotations
 
@@ -88,6 +89,42 @@ SELECT *, CAST(sum(added_sales) OVER (PARTITION BY order_month ORDER BY months_l
 FROM m
 """
 
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {_DATED_SQL}, m AS (
+  SELECT customer_id, sales, CAST(date_trunc('month', order_day) AS DATE) AS month,
+         CAST(date_trunc('month', min(order_day) OVER (PARTITION BY customer_id)) AS DATE) AS cohort_month
+  FROM dated WHERE order_day IS NOT NULL),
+s AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM m GROUP BY 1)
+SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_size,
+       count(DISTINCT customer_id) AS n_customers, count(DISTINCT customer_id) / cohort_size AS retention,
+       CAST(sum(sales) AS DECIMAL(28,4)) AS total_sales
+FROM m JOIN s USING (cohort_month) GROUP BY cohort_month, month, cohort_size
+"""
+
+DISCOUNT_PROFITABILITY_SQL = """
+WITH l AS (SELECT DISTINCT row_id, sub_category, CASE WHEN NOT isnan(discount) THEN discount END AS discount, sales, profit
+           FROM order_lines)
+SELECT sub_category, discount, count(*) AS n_lines, CAST(sum(sales) AS DECIMAL(28,4)) AS total_sales,
+       CAST(sum(profit) AS DECIMAL(28,4)) AS total_profit,
+       CAST(sum(profit) AS DOUBLE) / nullif(CAST(sum(sales) AS DOUBLE), 0) AS profit_margin,
+       (SELECT CAST(sum(h.profit) AS DECIMAL(28,4)) FROM l h
+        WHERE h.sub_category IS NOT DISTINCT FROM l.sub_category AND h.discount >= l.discount) AS profit_at_or_above
+FROM l GROUP BY sub_category, discount
+"""
+
+PRODUCT_ABC_CLASSES_SQL = """
+WITH p AS (SELECT product_id, CAST(sum(sales) AS DECIMAL(28,4)) AS total_sales
+           FROM (SELECT DISTINCT row_id, product_id, sales FROM order_lines) GROUP BY 1),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY total_sales DESC NULLS LAST, product_id) AS INTEGER) AS rank,
+             sum(total_sales) FILTER (total_sales > 0) OVER (ORDER BY total_sales DESC NULLS LAST, product_id) AS upto,
+             sum(total_sales) FILTER (total_sales > 0) OVER () AS total FROM p)
+SELECT product_id, total_sales, rank,
+       CASE WHEN total_sales > 0 THEN CAST(upto AS DOUBLE) / CAST(total AS DOUBLE) END AS cumulative_share,
+       CASE WHEN total_sales > 0 AND (upto - total_sales) * 5 < total * 4 THEN 'A'
+            WHEN total_sales > 0 AND (upto - total_sales) * 20 < total * 19 THEN 'B' ELSE 'C' END AS abc_class
+FROM r
+"""
+
 # --- queries -----------------------------------------------------------------
 
 
@@ -128,3 +165,18 @@ def monthly_sales_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales per sub-category: the last year as a test, and the next one."""
     return order_insights.monthly_sales_forecast(read_order_lines(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers won in each month come back in later months, and what they spend."""
+    return order_insights.customer_cohorts(read_order_lines(spark, folder))
+
+
+def discount_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """From which discount on each sub-category loses money."""
+    return order_insights.discount_profitability(read_order_lines(spark, folder))
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """All products in classes A, B and C, to see which few carry the business."""
+    return order_insights.product_classes(read_order_lines(spark, folder))

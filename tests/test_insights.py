@@ -47,6 +47,37 @@ def test_customer_scores_share_ties_and_skip_nulls(spark):
                    ("c6", None, None, 1, None)]
 
 
+def test_cohorts_follow_customers_from_their_first_month(spark):
+    lines = _lines(spark, dict(row_id=1, order_date="1/31/2016", sales=Decimal(10)),
+                   dict(row_id=2, order_date="1/1/2016", sales=Decimal(5), customer_id="c2"),
+                   dict(row_id=3, order_date="2/1/2017", sales=Decimal(7)), dict(row_id=4, order_date="2/9/2017"),
+                   dict(row_id=5, order_date="2/9/2017", customer_id="c3"), dict(row_id=6, order_date="TBD"))
+    january, february = dt.date(2016, 1, 1), dt.date(2017, 2, 1)
+    assert _rows(order_insights.customer_cohorts(lines)) == [
+        (january, 0, 2, 2, 1.0, Decimal(15)), (january, 13, 2, 1, 0.5, Decimal(7)), (february, 0, 1, 1, 1.0, None)]
+
+
+def test_profit_counts_lines_with_a_higher_discount(spark):
+    lines = _lines(spark, dict(row_id=1, discount=0.0, sales=Decimal(10), profit=Decimal(4)),
+                   dict(row_id=2, discount=-0.0, sales=Decimal(10), profit=Decimal(1)),
+                   dict(row_id=3, discount=0.5, sales=Decimal(4), profit=Decimal(-3)), dict(row_id=4, discount=0.7),
+                   dict(row_id=5, discount=float("nan"), sales=Decimal(0), profit=Decimal(1)), dict(row_id=6))
+    got = _rows(order_insights.discount_profitability(lines).drop("sub_category"))
+    assert got == [(0.0, 2, Decimal(20), Decimal(5), 0.25, Decimal(2)), (0.5, 1, Decimal(4), Decimal(-3), -0.75, Decimal(-3)),
+                   (0.7, 1, None, None, None, None), (None, 2, Decimal(0), Decimal(1), None, None)]
+
+
+def test_product_that_crosses_a_limit_stays_in_the_better_class(spark):
+    sales = {"a": 50, "b": 30, "c": 10, "d": 5, "e": 5, "f": 0, "g": -4, "h": None}
+    lines = _lines(spark, *[dict(row_id=i, product_id=p, sales=None if s is None else Decimal(s))
+                            for i, (p, s) in enumerate(sales.items())])
+    got = [(r["product_id"], r["rank"], r["cumulative_share"], r["abc_class"]) for r in
+           order_insights.product_classes(lines).orderBy("rank").collect()]
+    # Before c lie exactly 80% of sales, before e exactly 95%.
+    assert got == [("a", 1, 0.5, "A"), ("b", 2, 0.8, "A"), ("c", 3, 0.9, "B"), ("d", 4, 0.95, "B"), ("e", 5, 1.0, "C"),
+                   ("f", 6, None, "C"), ("g", 7, None, "C"), ("h", 8, None, "C")]
+
+
 def test_products_bought_together_count_orders_not_lines(spark):
     lines = _lines(spark, dict(row_id=1, product_id="a"), dict(row_id=2, product_id="b"), dict(row_id=3, product_id="b"),
                    dict(row_id=4, order_id="o2", product_id="a"), dict(row_id=5, order_id="o3", product_id="c"))
