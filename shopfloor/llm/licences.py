@@ -2,12 +2,16 @@
 
 A notice is found in one of two ways.  Names of licences, with their version and
 terms in every usual writing, are looked up word for word, and count where words
-like "licensed under the" lead up to them.  Wordings of notices and of short
+like "licensed under the" lead up to them and the phrase doesn't go on to name
+something else ("the MIT OpenCourseWare programme").  Wordings of notices and of short
 licences are templates: both sides are reduced to lower-case words and compared
 by the Dice coefficient of their word bigrams, in every stretch of the text that
 is as long as the template, so a notice is found wherever it stands, also over
 several lines.  Words that tell licences apart, such as version numbers and
 ShareAlike, must be the template's own however similar the rest is.
+
+The whole text of a licence is told by its heading and is one notice, whatever other
+licences it speaks of.
 """
 
 from __future__ import annotations
@@ -107,6 +111,22 @@ TEMPLATES = (
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 )
 
+_TERMS_END, _ALL_THERE_IS = "END OF TERMS AND CONDITIONS", "That's all there is to it!"
+# Headings of whole licence texts, by SPDX name, with words that end the text or its appendix.
+WHOLE_TEXTS = (
+    ("GPL-1.0", "GNU General Public License Version 1, February 1989", _TERMS_END, _ALL_THERE_IS),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991", _TERMS_END,
+     "use the GNU Lesser General Public License instead of this License", "use the GNU Library General Public License instead of this License"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007", _TERMS_END, "licenses/why-not-lgpl.html"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991", _TERMS_END, _ALL_THERE_IS),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999", _TERMS_END, _ALL_THERE_IS),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007", "authorization for you to choose that version for the Library"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007", _TERMS_END, "how to apply and follow the GNU AGPL"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004", _TERMS_END, "limitations under the License"),
+    ("Artistic-1.0", "The \"Artistic License\" Preamble", "The End"),
+    ("Artistic-2.0", "The Artistic License 2.0 Copyright (c) 2000-2006, The Perl Foundation", "even if advised of the possibility of such damage"),
+)
+
 # Names of licences that have versions, by the SPDX name without its version.
 _VERSIONED = {
     "Apache": (("Apache License", "Apache Software License", "Apache"), ("1.0", "1.1", "2.0")),
@@ -138,8 +158,8 @@ _VERSIONED = {
 _UNVERSIONED = {
     "MIT": ("MIT", "Expat"), "MIT-0": ("MIT-0", "MIT No Attribution"), "ISC": ("ISC",), "Zlib": ("zlib", "zlib/libpng"), "WTFPL": ("WTFPL",),
     "Unlicense": ("Unlicense",), "0BSD": ("0BSD", "Zero-Clause BSD", "BSD Zero Clause"), "BSD": ("BSD", "BSD-style"),
-    "BSD-2-Clause": ("BSD-2-Clause", "2-Clause BSD", "BSD 2-Clause", "Two-Clause BSD", "Simplified BSD", "FreeBSD"),
-    "BSD-3-Clause": ("BSD-3-Clause", "3-Clause BSD", "Three-Clause BSD", "New BSD", "Modified BSD", "Revised BSD"),
+    "BSD-2-Clause": ("BSD-2-Clause", "2-Clause BSD", "BSD 2-Clause", "Two-Clause BSD", "BSD Two-Clause", "Simplified BSD", "FreeBSD"),
+    "BSD-3-Clause": ("BSD-3-Clause", "3-Clause BSD", "Three-Clause BSD", "BSD Three-Clause", "New BSD", "Modified BSD", "Revised BSD"),
     "BSD-4-Clause": ("BSD-4-Clause", "4-Clause BSD", "Four-Clause BSD", "Original BSD"),
     "PostgreSQL": ("PostgreSQL",), "NCSA": ("NCSA", "University of Illinois/NCSA Open Source"), "Ruby": ("Ruby",), "Vim": ("Vim",),
     "MS-PL": ("MS-PL", "Microsoft Public"), "MS-RL": ("MS-RL", "Microsoft Reciprocal"),
@@ -152,8 +172,12 @@ _WORD = re.compile(r"\w+")
 _NUMBER = re.compile(r"v?(\d+)")
 
 
+def _plain(text: str) -> str:
+    return text.lower().replace("licence", "license")
+
+
 def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower().replace("licence", "license"))
+    return _WORD.findall(_plain(text))
 
 
 def _with_version(name: str, version: str):
@@ -230,12 +254,23 @@ LEADS = frozenset(tuple(_words(" ".join(lead))) for lead in (
     ("SPDX-License-Identifier:",), ("License:",)))
 # What may follow a name and belongs to it.
 _ENDINGS = frozenset({"license", "international", "unported", "generic"})
+# Words after a name that do not go on to name something else.
+_GOES_ON = _ENDINGS | {"licenses", "terms", "or", "and", "with", "by", "for", "in", "on", "at", "from", "to", "see", "as", "unless", "which",
+                       "is", "are", "but", "version", "v"}
 _MOST_LEAD = max(map(len, LEADS))
 _JOINED = frozenset({("or",), ("and",), ("or", "the"), ("and", "the"), ("or", "under", "the"), ("and", "under", "the")})
 
 
-def named_licences(words: list[str]) -> list[tuple[str, int, int]]:
+def _phrase_ends(text: str) -> list[bool]:
+    """For each word whether more than spaces or a hyphen lie between it and the next."""
+    text = _plain(text)
+    places = [m.span() for m in _WORD.finditer(text)]
+    return [bool(text[end:start].strip(" -")) for (_, end), (start, _) in zip(places, places[1:])] + [True]
+
+
+def named_licences(text: str) -> list[tuple[str, int, int]]:
     """``(licence, first word, words)`` of names that a notice leads up to, or that are joined to such a name."""
+    words, ends = _words(text), None
     names, longest = licence_names()
     found, end = [], -1  # where the last name of a notice ends
     at = 0
@@ -247,9 +282,17 @@ def named_licences(words: list[str]) -> list[tuple[str, int, int]]:
             continue
         licence = names[tuple(words[first:first + size])]
         lead = next((n for n in range(min(_MOST_LEAD, first), 0, -1) if tuple(words[first - n:first]) in LEADS), 0)
+        if not lead and (end < 0 or tuple(words[end:first]) not in _JOINED):
+            continue
+        name, labelled = words[first:first + size], lead and words[first - 1] in ("identifier", "license")
+        complete = (labelled or name[-1] == "license" or any(c.isdigit() for word in name for c in word)
+                    or first + size == len(words) or words[first + size] in _GOES_ON)
+        if not complete:
+            ends = ends or _phrase_ends(text)
+            complete = ends[first + size - 1]
         while words[first + size:first + size + 1] and words[first + size] in _ENDINGS:
             size += 1
-        if lead or end >= 0 and tuple(words[end:first]) in _JOINED:
+        if complete:
             found.append((licence, first - lead, lead + size))
             at = end = first + size
     return found
@@ -257,8 +300,11 @@ def named_licences(words: list[str]) -> list[tuple[str, int, int]]:
 
 @dataclass(frozen=True)
 class Template:
+    """Wording of a notice; for the heading of a whole text, also the ``endings`` of that text."""
+
     licence: str
     text: str
+    endings: tuple[str, ...] = ()
 
     @cached_property
     def words(self) -> list[str]:
@@ -316,20 +362,43 @@ def _telling(words: list[str]) -> tuple[list[str], list[str]]:
 def notices(text: str, templates: list[Template], least: float = LEAST_SIMILARITY) -> list[dict]:
     """Licence notices of a text in order; of overlapping ones the most similar, then the longest.
 
-    A licence family without a version gives way to any other licence.
+    A licence family without a version gives way to any other licence.  A whole
+    licence text is one notice from its heading to its end.
     """
     words = _words(text)
     known = _all_bigrams(tuple(templates))
     pairs = [(i, pair) for i, pair in enumerate(zip(words, words[1:])) if pair in known]
     present = {pair for _, pair in pairs}
-    found = [(t.licence not in _FAMILIES, similarity, size, -first, t.licence) for t in templates if t.can_match(present, least)
+    found = [(t.licence not in _FAMILIES, similarity, size, -first, t.licence, t.endings) for t in templates if t.can_match(present, least)
              for similarity, first, size in t.matches(words, pairs, least)]
-    found += [(licence not in _FAMILIES, 1.0, size, -first, licence) for licence, first, size in named_licences(words)]
+    found += [(licence not in _FAMILIES, 1.0, size, -first, licence, ()) for licence, first, size in named_licences(text)]
     kept: list[dict] = []
-    for _, similarity, size, first, licence in sorted(found, reverse=True):
+    endings: dict[int, tuple[str, ...]] = {}
+    for _, similarity, size, first, licence, ends in sorted(found, reverse=True):
         if all(-first >= k["first_word"] + k["words"] or -first + size <= k["first_word"] for k in kept):
             kept.append({"licence": licence, "similarity": similarity, "first_word": -first, "words": size})
-    return sorted(kept, key=lambda k: k["first_word"])
+            if ends:
+                endings[-first] = ends
+    return _whole_texts(sorted(kept, key=lambda k: k["first_word"]), words, endings)
+
+
+def _whole_texts(found: list[dict], words: list[str], endings: dict[int, tuple[str, ...]]) -> list[dict]:
+    """Notices in which each heading, a key of ``endings``, reaches to the end of its text and covers what lies between."""
+    headings = sorted(endings)
+    following = dict(zip(headings, [*headings[1:], len(words)]))
+    kept, end = [], 0
+    for notice in found:
+        first = notice["first_word"]
+        if first < end:
+            continue
+        if first in endings:
+            text = f" {' '.join(words[first:following[first]])} "
+            places = [(text.find(f" {ending} "), ending) for ending in (" ".join(_words(e)) for e in endings[first])]
+            size = max((text.count(" ", 0, at + 1) + ending.count(" ") for at, ending in places if at >= 0), default=0)
+            notice["words"] = max(notice["words"], size)
+            end = first + notice["words"]
+        kept.append(notice)
+    return kept
 
 
 @functools.lru_cache(maxsize=8)
@@ -337,9 +406,13 @@ def _all_bigrams(templates: tuple[Template, ...]) -> frozenset[tuple[str, str]]:
     return frozenset().union(*(t.bigrams for t in templates))
 
 
-def notice_finder(templates=TEMPLATES, least: float = LEAST_SIMILARITY):
+def known_templates(templates=TEMPLATES, whole_texts=WHOLE_TEXTS) -> list[Template]:
+    return [Template(*t) for t in templates] + [Template(licence, heading, tuple(ends)) for licence, heading, *ends in whole_texts]
+
+
+def notice_finder(templates=TEMPLATES, whole_texts=WHOLE_TEXTS, least: float = LEAST_SIMILARITY):
     """A column function: text to its licence notices; none for null and empty texts."""
-    known = [Template(*t) for t in templates]
+    known = known_templates(templates, whole_texts)
 
     @F.arrow_udf(NOTICES)
     def find(texts: pa.Array) -> pa.Array:

@@ -1,5 +1,8 @@
+import random
+import re
+
 from shopfloor.llm.benchmark_leaks import benchmark_leaks
-from shopfloor.llm.licences import TEMPLATES, Template, notices
+from shopfloor.llm.licences import known_templates, notices
 
 QUESTION = ("If the baker Anna sells 12 cakes of 3 kg each, and later Anna sells 7 more cakes to Paul, "
             "how much does she earn?")
@@ -27,7 +30,7 @@ def test_one_changed_name_does_not_hide_a_copy(spark):
 
 
 def test_notices_match_comparing_every_stretch():
-    known = [Template(*t) for t in TEMPLATES]
+    known = known_templates()
     text = ("Some words. Released under the MIT License. More words, then: this work is licensed under the GNU General\n"
             "Public License, version 3. The end of the text is licensed to nobody.")
     found = notices(text, known)
@@ -44,7 +47,7 @@ def test_notices_match_comparing_every_stretch():
 
 
 def test_variants_and_versions_of_licences_are_told_apart():
-    known = [Template(*t) for t in TEMPLATES]
+    known = known_templates()
     work = "This work is licensed under "
     for text, licence in {
             work + "a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
@@ -80,3 +83,45 @@ def test_short_questions_are_found_word_for_word(spark):
     found = benchmark_leaks(spark.createDataFrame(documents, "doc_id long, text string"),
                             spark.createDataFrame(benchmark, "item_id long, text string"))
     assert {(r.doc_id, r.item_id, r.slots_changed) for r in found.collect()} == {(1, 1, False), (3, 2, False)}
+
+
+def test_windows_in_common_match_comparing_all_texts(spark):
+    # Made-up texts of few different words, so that many windows repeat.
+    chance = random.Random(7)
+    words = [chr(ord("a") + i) * 3 for i in range(3)]
+    items = {i: [chance.choice(words) for _ in range(chance.choice([9, 12, 16]))] for i in range(12)}
+    texts = {i: [chance.choice(words) for _ in range(120)] for i in range(30)}
+    for i in range(0, 30, 3):
+        texts[i][50:50] = items[i % 12][:13]
+    found = benchmark_leaks(spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string"),
+                            spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string"))
+
+    def windows(text):
+        return [tuple(text[i:i + 8]) for i in range(len(text) - 7)]
+
+    expected = {(d, i, shared) for d, text in texts.items() for i, item in items.items()
+                if (shared := sum(w in windows(text) for w in windows(item))) >= min(6, len(windows(item)))}
+    assert expected and {(r.doc_id, r.item_id, r.windows_found) for r in found.collect()} == expected
+
+
+def test_names_that_go_on_are_no_notices():
+    known = known_templates()
+    for text in ("available under the MIT OpenCourseWare programme", "provided under the Ruby hotel brand", "published under ISC rules"):
+        assert notices(text, known) == []
+    for text in ("Released under MIT.", "released under MIT (see below)", "released under MIT by Ann", "licensed under the MIT licence"):
+        assert [n["licence"] for n in notices(text, known)] == ["MIT"]
+
+
+def test_a_whole_licence_text_is_one_notice():
+    known = known_templates()
+    # A made-up short form: heading, a word on another licence, the end of the terms, and the appendix.
+    licence = ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n You may combine it with a work licensed under version 3 of the GNU "
+               "Affero General Public License. END OF TERMS AND CONDITIONS\n How to apply: This program is free software: you can "
+               "redistribute it under the terms of the GNU General Public License. "
+               "Read <https://www.gnu.org/licenses/why-not-lgpl.html>.")
+    found = notices(f"Intro. {licence} Pictures are released under the MIT License. {licence}", known)
+    size = len(re.findall(r"\w+", licence))
+    assert [(n["licence"], n["first_word"], n["words"]) for n in found] == [
+        ("GPL-3.0", 1, size), ("MIT", 1 + size + 2, 5), ("GPL-3.0", 1 + size + 7, size)]
+    heading = licence[:licence.index(" You")]
+    assert [(n["licence"], n["words"]) for n in notices(heading + " and more", known)] == [("GPL-3.0", 9)]
