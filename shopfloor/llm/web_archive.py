@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -83,12 +84,17 @@ def parse_record(record: bytes) -> dict:
             "refers_to": _page_id(fields["WARC-Refers-To"]) if revisits else None, "payload": None if revisits else payload}
 
 
+def arrow_address(path: str) -> str:
+    """A file's address as Arrow names it; Hadoop has names of its own for S3."""
+    return re.sub(r"^s3[an]://", "s3://", path)
+
+
 class Bundle:
     """Writes records into one file of independent frames and a seek table."""
 
     def __init__(self, path: str) -> None:
         self.path = path
-        files, place = fs.FileSystem.from_uri(path)
+        files, place = fs.FileSystem.from_uri(arrow_address(path))
         files.create_dir(place.rpartition("/")[0], recursive=True)
         self.file = files.open_output_stream(place, compression=None)
         self.frames: list[tuple[int, int]] = []
@@ -189,7 +195,7 @@ def read_records(index: DataFrame) -> DataFrame:
         for batch in batches:
             for bundle, start, size, first, length in zip(*(c.to_pylist() for c in batch.columns)):
                 if at != (bundle, start):
-                    files, place = fs.FileSystem.from_uri(bundle)
+                    files, place = fs.FileSystem.from_uri(arrow_address(bundle))
                     with files.open_input_file(place) as file:
                         frame = zstandard.ZstdDecompressor().decompress(file.read_at(size, start))
                     at = (bundle, start)

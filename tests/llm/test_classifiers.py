@@ -1,5 +1,7 @@
 import os
+from itertools import pairwise, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +68,24 @@ def test_odd_texts_get_defined_results(spark):
     assert toxicity.ToxicWords([], []).score("text") == 0.5
 
 
+def test_line_chances_match_weighing_all_labellings():
+    random = np.random.default_rng(3)
+    chain = quality.LineChain(4)
+    chain.weights, chain.persistence = random.normal(size=4), np.array([0.7, -0.4])
+    counts = np.array([3, 0, 1, 5])
+    features = random.normal(size=(counts.sum(), 4))
+    _, before, after = chain.messages(features, counts)
+    expected = []
+    for lines in np.split(features @ chain.weights, np.cumsum(counts)[:-1]):
+        weights = {}
+        for labels in product((0, 1), repeat=len(lines)):
+            kept = sum(chain.persistence[a] for a, b in pairwise(labels) if a == b)
+            weights[labels] = np.exp(np.dot(lines, labels) + kept)
+        total = sum(weights.values())
+        expected += [sum(w for labels, w in weights.items() if labels[i]) / total for i in range(len(lines))]
+    assert np.allclose(1 / (1 + np.exp(-(before + after))), expected)
+
+
 def test_codewords_differ_in_many_bits():
     for many in (2, 4, 7, 12):
         code = language.codewords(many)

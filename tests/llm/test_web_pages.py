@@ -10,7 +10,7 @@ from pyarrow import fs
 
 from shopfloor.llm import page_text
 from shopfloor.llm.page_text import extract_main_text, nearest_pages, page_lines, shared_lines
-from shopfloor.llm.web_archive import read_records, seek_table, write_bundles
+from shopfloor.llm.web_archive import arrow_address, read_records, seek_table, write_bundles
 
 
 def test_shared_lines_are_a_longest_common_subsequence():
@@ -117,3 +117,8 @@ def test_archive_round_trip(spark, scratch):
         assert set(seek_table(data)) == frames
         whole = zstandard.ZstdDecompressor().decompressobj().decompress(data)
         assert whole.startswith(b"WARC/1.1")
+
+
+def test_bundles_can_lie_in_any_folder_that_spark_names():
+    assert [arrow_address(f"{scheme}://pages/a.warc.zst") for scheme in ("s3a", "s3n", "s3", "hdfs")] == [
+        f"{scheme}://pages/a.warc.zst" for scheme in ("s3", "s3", "s3", "hdfs")]
