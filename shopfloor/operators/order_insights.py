@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.dates import parse_month_day_year
 from shopfloor.operators.quantiles import values_at_ranks
 from shopfloor.operators.ranking import running_totals
+from shopfloor.session import stage_table
 
 # Column with gaps -> identifier whose other lines show the missing value.
 GAP_SOURCES = {"order_day": "order_id", "customer_name": "customer_id", "category": "product_id"}
@@ -27,11 +28,12 @@ def clean_order_lines(lines: DataFrame, region_states: DataFrame) -> DataFrame:
     A gap takes the most frequent value among lines with the same identifier,
     ties going to the smallest.  The few rows with gaps are looked up apart and
     joined back by ``row_id``, so a customer with a large share of the lines
-    never gathers them in one task.
+    never gathers them in one task.  The distinct lines are written once, and each
+    look-up reads only its own columns of them.
     """
-    dated = lines.distinct().select(*[
+    dated = stage_table(lines.distinct().select(*[
         parse_month_day_year(c).alias(c.replace("_date", "_day")) if c in ("order_date", "ship_date") else F.col(c)
-        for c in lines.columns])
+        for c in lines.columns]), "distinct_lines")
     fills = []
     for column, key in GAP_SOURCES.items():
         gaps = dated.where(F.col(column).isNull()).select("row_id", key)
