@@ -29,7 +29,8 @@ from shopfloor.session import stage_table
 from shopfloor.sources.tables import table_path
 
 LEAST_COSINE = 0.93
-BLOCK_VECTORS = 2048
+# Every block meets nearly all others of its label where vectors are spread evenly, so few large ones are sent less often.
+BLOCK_VECTORS = 8192
 SMALLEST_INTERVAL = 256
 GRID_DIRECTIONS = 4
 # Vectors that fit the grid's directions; these decide how much can be skipped, never what is found.
