@@ -68,7 +68,9 @@ def close_fingerprints(fingerprints: DataFrame) -> DataFrame:
     # The number of the blanked bit fills the upper half of the key.
     variants = variants.withColumn("variant", half.bitwiseAND(F.expr("~shiftleft(1L, blank % 32)")).bitwiseOR(
         F.shiftleft(F.col("blank").cast("long"), 32)))
-    a, b = variants.alias("a"), variants.select("fingerprint", "variant").alias("b")
+    # Spark takes this table for as small as the fingerprints that it is made of, though
+    # it has 64 times their rows.  The hint keeps it from being sent whole to every machine.
+    a, b = variants.alias("a"), variants.select("fingerprint", "variant").hint("merge").alias("b")
     differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     low = F.bit_count(differing.bitwiseAND(0xFFFFFFFF))
     high = F.bit_count(F.shiftrightunsigned(differing, 32))

@@ -29,6 +29,11 @@ def test_close_fingerprints_match_brute_force(spark):
     assert len(found) == len(want) and {tuple(r) for r in found} == want
 
 
+def test_variants_of_fingerprints_are_never_broadcast(spark):
+    few = spark.range(100).toDF("fingerprint")
+    assert "Broadcast" not in close_fingerprints(few)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 200), (None, 5)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "node long, other long")).collect()}
