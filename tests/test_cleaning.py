@@ -94,3 +94,17 @@ def test_category_prices_and_last_rows_on_written_out_lines(spark):
     assert [tuple(r) for r in products.top_categories_by_price(df, 3).collect()] == [(i, *m) for i, m in enumerate(means[:3], 1)]
     assert [r["line_no"] for r in products.last_rows(df, 2).collect()] == [5, 6]
     assert [r["line_no"] for r in products.last_rows(df, 9).collect()] == [1, 2, 3, 4, 5, 6]
+
+
+def test_only_rows_with_repeated_keys_are_shuffled(spark, monkeypatch):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "d"), (None, "e"), (None, "e"), (None, None)]
+    df = spark.createDataFrame(rows, "row_id long, name string")
+    want = sorted(set(rows), key=repr)
+    found = cleaning.drop_repeated_deliveries(df)
+    assert sorted(map(tuple, found.collect()), key=repr) == want
+    single = found._jdf.queryExecution().optimizedPlan().children().head()
+    assert "LeftAnti" in single.toString() and "Aggregate" not in single.toString()
+    monkeypatch.setattr(cleaning, "MOST_SENT_KEYS", 1)
+    found = cleaning.drop_repeated_deliveries(df)
+    assert sorted(map(tuple, found.collect()), key=repr) == want
+    assert "RepartitionByExpression" in found._jdf.queryExecution().optimizedPlan().toString()
