@@ -7,10 +7,13 @@ All take raw order lines, in which a line can be delivered more than once.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import parse_month_day_year
+from shopfloor.operators.cleaning import drop_repeated_deliveries
 from shopfloor.operators.quantiles import values_at_ranks
 from shopfloor.operators.ranking import running_totals
 from shopfloor.session import stage_table
@@ -29,9 +32,10 @@ def clean_order_lines(lines: DataFrame, region_states: DataFrame) -> DataFrame:
     ties going to the smallest.  The few rows with gaps are looked up apart and
     joined back by ``row_id``, so a customer with a large share of the lines
     never gathers them in one task.  The distinct lines are written once, and each
-    look-up reads only its own columns of them.
+    look-up reads only its own columns of them.  Lines without gaps take no part in
+    that join, so they are never shuffled for it.
     """
-    dated = stage_table(lines.distinct().select(*[
+    dated = stage_table(drop_repeated_deliveries(lines).select(*[
         parse_month_day_year(c).alias(c.replace("_date", "_day")) if c in ("order_date", "ship_date") else F.col(c)
         for c in lines.columns]), "distinct_lines")
     fills = []
@@ -46,9 +50,12 @@ def clean_order_lines(lines: DataFrame, region_states: DataFrame) -> DataFrame:
                .agg(*[F.max(f"{c}_fill").alias(f"{c}_fill") for c in GAP_SOURCES]))
     states = region_states.select("state", F.col("region").alias("state_region"))
     replaced = {c: F.coalesce(c, f"{c}_fill").alias(c) for c in GAP_SOURCES}
-    replaced["region"] = F.coalesce("state_region", "region").alias("region")
-    return (dated.join(by_line, "row_id", "left").join(states, "state", "left")
-            .select(*[replaced.get(c, F.col(c)) for c in dated.columns]))
+    region = F.coalesce("state_region", "region").alias("region")
+    has_gap = functools.reduce(Column.__or__, [F.col(c).isNull() for c in GAP_SOURCES])
+    mended = dated.where(has_gap).join(by_line, "row_id", "left").select(
+        *[replaced.get(c, F.col(c)) for c in dated.columns])
+    return (mended.union(dated.where(~has_gap)).join(states, "state", "left")
+            .select(*[region if c == "region" else F.col(c) for c in dated.columns]))
 
 
 def customer_scores(lines: DataFrame) -> DataFrame:

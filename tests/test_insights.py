@@ -37,6 +37,14 @@ def test_clean_lines_fill_gaps_from_related_lines(spark):
         (3, day, "Ann", "Art", "Central"), (4, None, None, None, "Wést")]
 
 
+def test_clean_lines_join_fills_only_to_lines_with_gaps(spark):
+    states = spark.createDataFrame([("Ohio", "Central")], "state string, region string")
+    cleaned = order_insights.clean_order_lines(_lines(spark, dict(row_id=1)), states)
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    joined = next(i for i, line in enumerate(plan) if "Join LeftOuter, (row_id" in line)
+    assert any("Filter" in line and "isnull(order_day" in line and " OR " in line for line in plan[joined + 1:joined + 3])
+
+
 def test_customer_scores_share_ties_and_skip_nulls(spark):
     lines = _lines(spark, *[
         dict(row_id=i, order_id=f"o{i}", customer_id=f"c{i}", order_date=f"1/{i}/2016", sales=Decimal(10 if i < 4 else i))
