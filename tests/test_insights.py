@@ -8,6 +8,7 @@ import pytest
 from shopfloor.operators import filters, grouping, listing_insights, order_insights
 from shopfloor.operators.distributions import scatter_points
 from shopfloor.operators.ranking import by_total_then_key, top_k
+from shopfloor.plans import order_reports
 from shopfloor.schemas import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA
 
 
@@ -45,6 +46,16 @@ def test_clean_lines_join_fills_only_to_lines_with_gaps(spark):
     assert any("Filter" in line and "isnull(order_day" in line and " OR " in line for line in plan[joined + 1:joined + 3])
 
 
+def test_ship_delays_count_copies_once(spark, scratch):
+    line = dict(row_id=1, ship_mode="Air", order_date="1/5/2016", ship_date="1/7/2016")
+    lines = _lines(spark, line, line, line | dict(row_id=2, ship_date="1/11/2016"), line | dict(row_id=3, ship_date="TBD"))
+    lines.write.parquet(f"{scratch}/order_lines.parquet")
+    delays = order_reports.ship_delay_by_mode(spark, scratch)
+    assert _rows(delays) == [("Air", 2, 4.0, 2, 3.0, 4.0, 5.0, 6)]
+    # Lines delivered once reach the report without being shuffled for the comparison.
+    assert "LeftAnti" in delays._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_customer_scores_share_ties_and_skip_nulls(spark):
     lines = _lines(spark, *[
         dict(row_id=i, order_id=f"o{i}", customer_id=f"c{i}", order_date=f"1/{i}/2016", sales=Decimal(10 if i < 4 else i))
