@@ -44,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = state
         for larger in (True, False):
-            links = _towards_smallest(links, larger).where(F.col("node") != F.col("other")).distinct()
-        links = stage_table(links, "links")
+            # Written after each step: a plan of both would join, and broadcast, the first one's links many times over.
+            links = stage_table(_towards_smallest(links, larger).where(F.col("node") != F.col("other")).distinct(), "links")
     members = links.select("node", F.col("other").alias("component"))
     return members.union(links.select("other", "other").distinct())

@@ -4,8 +4,10 @@ import random
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from shopfloor.llm import components
 from shopfloor.llm.components import connected_components
 from shopfloor.llm.near_copies import close_fingerprints, distinct_documents, near_copies, simhash
+from shopfloor.session import stage_table
 
 
 def test_fingerprint_is_a_majority_vote():
@@ -41,6 +43,18 @@ def test_components_of_chains_stars_and_loops(spark):
     assert connected_components(spark.createDataFrame([], "node long, other long")).count() == 0
 
 
+def test_each_step_towards_components_is_written(spark, monkeypatch):
+    joins = []
+
+    def stage(df, name):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return stage_table(df, name)
+
+    monkeypatch.setattr(components, "stage_table", stage)
+    assert connected_components(spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "node long, other long")).count() == 4
+    assert max(joins) == 1
+
+
 def test_one_document_of_each_group_stays(spark):
     base = " ".join(f"word{i}" for i in range(400))
     rows = [(5, base), (3, base + " more"), (3, base + " more"), (9, "other text entirely"), (9, base), (None, None), (None, ""), (11, "x")]
