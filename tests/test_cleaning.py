@@ -108,3 +108,13 @@ def test_only_rows_with_repeated_keys_are_shuffled(spark, monkeypatch):
     found = cleaning.drop_repeated_deliveries(df)
     assert sorted(map(tuple, found.collect()), key=repr) == want
     assert "RepartitionByExpression" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_many_repeated_keys_leave_other_rows_unshuffled(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "MOST_SENT_KEYS", 50)
+    rows = [(i, f"line {i}") for i in range(1000)]
+    df = spark.createDataFrame(rows + rows[::10] + [(5, "other"), (None, "a"), (None, "a")], "row_id long, name string")
+    found = cleaning.drop_repeated_deliveries(df)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([*rows, (5, "other"), (None, "a")], key=repr)
+    single = found._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "LeftAnti" in single and "Repartition" not in single and "Aggregate" not in single
