@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.digests import row_digest
 from shopfloor.operators import cleaning
 from shopfloor.operators.profiling import duplicate_row_count
+from shopfloor.session import stage_table
 
 ROWS = [(1, "a", None, 0.0), (2, None, "a", 0.0), (3, "a", None, -0.0), (4, "1:a", "", 1.0), (5, "", "1:a", 1.0), (6, None, None, None),
         (7, "-", None, None), (8, None, None, None), (9, "", "", float("nan")), (10, "", "", float("nan")), (11, "ab", "c", 2.0), (12, "a", "bc", 2.0)]
@@ -28,6 +29,17 @@ def test_rows_with_equal_digests_are_equal(spark, monkeypatch, sent):
     assert all(a != b for a, b in combinations(digests, 2))
 
 
+def test_only_rows_that_may_have_copies_are_joined(spark, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(cleaning, "stage_table", lambda df, name: plans.update(
+        {name: df._jdf.queryExecution().optimizedPlan().toString()}) or stage_table(df, name))
+    cleaning.drop_duplicate_rows(spark.createDataFrame(ROWS, SCHEMA))
+    assert plans["later_copies"].count("Join LeftSemi") == 2
+    # The pass over all rows shuffles a hash of each, without its digest and place.
+    keys = [line for line in plans["repeated_keys"].splitlines() if "Aggregate" in line]
+    assert keys and all("min(" not in line for line in keys)
+
+
 def test_whole_rows_are_no_shuffle_keys(spark, capsys):
     df = spark.createDataFrame(ROWS, SCHEMA)
     duplicate_row_count(df, exclude=["line_no"]).explain()
