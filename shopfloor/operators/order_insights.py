Sum up order lines once in customer_rfm_scores

Symptom: customer_rfm_scores shuffled about five times as much as it read.
Evidence: The customers' totals were worked out from the order lines again for the latest date, for each of two passes over the order statistics, and for the result. On 1,983,163 lines (0.08 GB) three of these runs shuffled 131 MB each, the fourth 26 MB.
Fix: Write the totals once, one row per customer, and take the date, the order statistics and the scores from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 798 -> 319 s, shuffle 6.12 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.67 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 537 -> 218 MB; at 6 GB of input CPU 3554 -> 1032 s, shuffle 39.29 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 4.00 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 789 -> 293 s, shuffle 5.99 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.66 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 537 -> 252 MB.

@@ -63,12 +63,14 @@ def customer_scores(lines: DataFrame) -> DataFrame:
 
     A score is 1 plus the whole part of ``5 * worse / customers``, so it rises
     by one at each of four exact order statistics and needs no global ranking.
+    The customers' totals are written once; the latest date, the order statistics
+    and the scores are all taken from them.
     """
     once = lines.select("row_id", "order_id", "order_date", "customer_id", "sales").distinct()
     per_order = once.groupBy("customer_id", "order_id").agg(
         F.max(parse_month_day_year("order_date")).alias("day"), F.sum("sales").alias("sales"))
-    customers = per_order.groupBy("customer_id").agg(
-        F.max("day").alias("day"), F.count(F.lit(1)).alias("n_orders"), F.sum("sales").cast(MONEY).alias("total_sales"))
+    customers = stage_table(per_order.groupBy("customer_id").agg(
+        F.max("day").alias("day"), F.count(F.lit(1)).alias("n_orders"), F.sum("sales").cast(MONEY).alias("total_sales")), "customer_totals")
     latest = customers.agg(F.max("day")).first()[0]
     customers = customers.withColumn("recency_days", F.datediff(F.lit(latest).cast("date"), "day"))
 

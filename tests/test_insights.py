@@ -66,6 +66,16 @@ def test_customer_scores_share_ties_and_skip_nulls(spark):
                    ("c6", None, None, 1, None)]
 
 
+def test_customer_scores_sum_up_the_lines_once(spark):
+    first = dict(row_id=1, order_date="1/5/2016", sales=Decimal(3))
+    lines = _lines(spark, first, first, dict(row_id=2, order_id="o2"), dict(row_id=2, order_id="o2", order_date="1/6/2016"),
+                   dict(row_id=3, order_id=None, customer_id=None, sales=Decimal(1)))
+    scores = order_insights.customer_scores(lines)
+    assert _rows(scores) == [("c1", 0, 2, Decimal(3), 1, 3, 3), (None, None, 1, Decimal(1), None, 1, 1)]
+    assert "Aggregate" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    assert order_insights.customer_scores(lines.limit(0)).collect() == []
+
+
 def test_cohorts_follow_customers_from_their_first_month(spark):
     lines = _lines(spark, dict(row_id=1, order_date="1/31/2016", sales=Decimal(10)),
                    dict(row_id=2, order_date="1/1/2016", sales=Decimal(5), customer_id="c2"),
