Leave lines without copies unshuffled in customer_rfm_scores

Symptom: customer_rfm_scores still shuffled more than it read, because every order line was shuffled with five columns just to drop repeated deliveries.
Evidence: On 1,983,163 lines this took 61 MB of 131 MB shuffled, though only 29,694 lines had a copy. Another 57 MB went into the sums per order, as that shuffle had scattered the lines of an order.
Fix: Drop copies with drop_repeated_deliveries, as the other order reports do. It shuffles a hash of each row_id and compares only lines whose hash occurs more than once. The list of these that every task gets has a fixed largest size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 798 -> 319 s, shuffle 6.12 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.67 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 537 -> 218 MB; at 6 GB of input CPU 3554 -> 1032 s, shuffle 39.29 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 4.00 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 789 -> 293 s, shuffle 5.99 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.66 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 537 -> 252 MB.

@@ -66,7 +66,7 @@ def customer_scores(lines: DataFrame) -> DataFrame:
     The customers' totals are written once; the latest date, the order statistics
     and the scores are all taken from them.
     """
-    once = lines.select("row_id", "order_id", "order_date", "customer_id", "sales").distinct()
+    once = drop_repeated_deliveries(lines.select("row_id", "order_id", "order_date", "customer_id", "sales"))
     per_order = once.groupBy("customer_id", "order_id").agg(
         F.max(parse_month_day_year("order_date")).alias("day"), F.sum("sales").alias("sales"))
     customers = stage_table(per_order.groupBy("customer_id").agg(

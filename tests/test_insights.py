@@ -10,6 +10,7 @@ from shopfloor.operators.distributions import scatter_points
 from shopfloor.operators.ranking import by_total_then_key, top_k
 from shopfloor.plans import order_reports
 from shopfloor.schemas import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA
+from shopfloor.session import stage_table
 
 
 def _lines(spark, *rows):
@@ -76,6 +77,14 @@ def test_customer_scores_sum_up_the_lines_once(spark):
     assert order_insights.customer_scores(lines.limit(0)).collect() == []
 
 
+def test_customer_scores_leave_lines_without_copies_unshuffled(spark, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(order_insights, "stage_table", lambda df, name: plans.update(
+        {name: df._jdf.queryExecution().optimizedPlan().toString()}) or stage_table(df, name))
+    order_insights.customer_scores(_lines(spark, dict(row_id=1)))
+    assert "LeftAnti" in plans["customer_totals"]
+
+
 def test_cohorts_follow_customers_from_their_first_month(spark):
     lines = _lines(spark, dict(row_id=1, order_date="1/31/2016", sales=Decimal(10)),
                    dict(row_id=2, order_date="1/1/2016", sales=Decimal(5), customer_id="c2"),
